@@ -12,9 +12,9 @@ def two_decimals_half_up(x: Column) -> Column:
     NaN renders as ``NaN`` and null as ``null``. The value goes through
     ``decimal`` first so the rounding is decimal, not binary.
     """
-    rounded = F.round(x.try_cast("decimal(38,10)"), 2)
+    rounded = F.round(x.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)")
     return (
         F.when(x.isNull(), F.lit("null"))
         .when(F.isnan(x), F.lit("NaN"))
-        .otherwise(F.format_string("%.2f", rounded))
+        .otherwise(rounded.cast("string"))
     )

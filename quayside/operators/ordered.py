@@ -15,8 +15,8 @@ same key" in two levels instead:
    by the time span divided by the bucket width, not by the row count) is
    scanned across buckets and joined back as the carry-in of each segment.
 
-Supported aggregates are associative: ``last`` (last non-null value) and
-``max``.
+Supported aggregates are associative: ``last`` (last non-null value),
+``max`` and ``sum`` (0 when there is no earlier row).
 """
 
 from __future__ import annotations
@@ -47,11 +47,13 @@ def scan_earlier(
     order: Sequence[str],
     specs: Sequence[tuple[str, str, Column]],
     bucket: str,
+    descending: bool = False,
 ) -> DataFrame:
     """Add one column per spec: the aggregate over strictly earlier rows.
 
     ``specs`` holds ``(name, kind, value)`` with kind ``"last"`` (the value of
-    the latest earlier row whose value is not null) or ``"max"``. ``bucket``
+    the latest earlier row whose value is not null), ``"max"`` or ``"sum"``.
+    With ``descending`` the order is reversed, so "earlier" means later. ``bucket``
     names a column that is non-decreasing in ``order`` within each key (see
     :func:`time_segment`); rows tied in ``order`` must not occur.
 
@@ -60,7 +62,8 @@ def scan_earlier(
     partitioning and the rows themselves are shuffled only once.
     """
     keys = list(keys)
-    order_cols = [F.col(c) for c in order]
+    order_cols = [F.col(c).desc() if descending else F.col(c) for c in order]
+    bucket_order = F.col(_B).desc() if descending else F.col(_B)
     d = df.withColumnRenamed(bucket, _B)
     for name, _kind, value in specs:
         d = d.withColumn(f"_val_{name}", value)
@@ -68,31 +71,42 @@ def scan_earlier(
     seg = Window.partitionBy(*keys, _B).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     for name, kind, _ in specs:
         v = F.col(f"_val_{name}")
-        inner = F.last(v, ignorenulls=True) if kind == "last" else F.max(v)
+        inner = {"last": F.last(v, ignorenulls=True), "max": F.max(v), "sum": F.sum(v)}[kind]
         d = d.withColumn(f"_in_{name}", inner.over(seg))
 
     aggs = []
     for name, kind, _ in specs:
         v = F.col(f"_val_{name}")
         if kind == "last":
-            aggs.append(F.max_by(v, F.when(v.isNotNull(), F.struct(*order_cols))).alias(f"_seg_{name}"))
+            pick = F.min_by if descending else F.max_by
+            key = F.struct(*[F.col(c) for c in order])
+            aggs.append(pick(v, F.when(v.isNotNull(), key)).alias(f"_seg_{name}"))
         elif kind == "max":
             aggs.append(F.max(v).alias(f"_seg_{name}"))
+        elif kind == "sum":
+            aggs.append(F.sum(v).alias(f"_seg_{name}"))
         else:
             raise ValueError(f"unknown scan kind {kind!r}")
     summary = d.groupBy(*keys, _B).agg(*aggs)
-    across = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    # With no keys this window runs in one task, over one row per bucket.
+    across_spec = Window.partitionBy(*keys) if keys else Window
+    across = across_spec.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for name, kind, _ in specs:
         s = F.col(f"_seg_{name}")
-        carry = F.last(s, ignorenulls=True) if kind == "last" else F.max(s)
+        carry = {"last": F.last(s, ignorenulls=True), "max": F.max(s), "sum": F.sum(s)}[kind]
         carry_cols.append(carry.over(across).alias(f"_carry_{name}"))
     carry = summary.select(*keys, _B, *carry_cols)
 
     out = _null_safe_join(d, carry, [*keys, _B])
     for name, kind, _ in specs:
         inner, carried = F.col(f"_in_{name}"), F.col(f"_carry_{name}")
-        merged = F.coalesce(inner, carried) if kind == "last" else F.greatest(inner, carried)
+        if kind == "last":
+            merged = F.coalesce(inner, carried)
+        elif kind == "max":
+            merged = F.greatest(inner, carried)
+        else:
+            merged = F.coalesce(inner, F.lit(0)) + F.coalesce(carried, F.lit(0))
         out = out.withColumn(name, merged)
     drop = []
     for name, _, _ in specs:

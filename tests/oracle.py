@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -18,13 +19,15 @@ def sql_text(name: str) -> str:
         return fh.read()
 
 
-def duck(base_dir: str, sql: str) -> pd.DataFrame:
+def duck(base_dir: str, sql: str) -> list[dict]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(base_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return [dict(zip(names, row)) for row in cur.fetchall()]
 
 
 def _norm(v):
@@ -32,7 +35,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if isinstance(v, pd.Timestamp) or hasattr(v, "timestamp"):
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
@@ -55,11 +58,8 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+def rows_of(records: list[dict], cols: list[str]) -> list[tuple]:
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in records), key=repr)
 
 
 def spark_rows(df, cols: list[str]) -> list[tuple]:
