@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
+
 from quayside.functions.text import two_decimals_half_up
-from quayside.operators import windows
+from quayside.functions.time import iso_utc_ms, utc_format
+from quayside.operators import payloads, routing, windows
+from quayside.session import new_run_dir
+from quayside.sinks import delivery, files, tables
 from quayside.sources.tables import read_table
 
 WATERMARK_DELAY = "10 seconds"
@@ -62,3 +68,198 @@ def text_line_export(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(", end="), F.unix_millis("window_end").cast("string"), F.lit("}"),
     )
     return mins.select("ticker", "window_start", line.alias("line"))
+
+
+# --- exports and file sinks -------------------------------------------------
+
+PRICE_FILE_SCHEMA = StructType([
+    StructField("symbol", StringType()),
+    StructField("price", FloatType()),
+    StructField("volume", IntegerType()),
+    StructField("timestamp_ms", LongType()),
+    StructField("year", StringType()),
+    StructField("month", StringType()),
+    StructField("day", StringType()),
+    StructField("hour", StringType()),
+])
+
+
+def json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every price tick as one JSON document; nulls written, timestamps ISO-8601 UTC."""
+    ticks = _ticks(spark, base_dir)
+    cols = ["seq", "shard", "arrival_ts", "event_time", "ticker", "price", "volume"]
+    return payloads.encode_json(ticks.select(*cols), "json").select("seq", "json")
+
+
+def price_filter_partitioned_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks above 50 written as JSON under ``dt=/hr=`` of event time, read back."""
+    ticks = _ticks(spark, base_dir)
+    kept = routing.above_limit(ticks, 50.0, "price").select(
+        "event_time", "ticker", "price",
+        utc_format("event_time", "yyyy-MM-dd").alias("dt"), utc_format("event_time", "HH").alias("hr"))
+    out = new_run_dir(spark, "price_filter_json")
+    files.write_partitioned(kept, out, ["dt", "hr"], fmt="json", options=payloads.JSON_OPTIONS)
+    schema = StructType([StructField("event_time", TimestampType()), StructField("ticker", StringType()),
+                         StructField("price", DoubleType()), StructField("dt", StringType()),
+                         StructField("hr", StringType())])
+    return files.read_partitioned(spark, out, schema, fmt="json", options={"timeZone": "UTC"})
+
+
+def hourly_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON lines of ticks in ``bucket=yyyy-MM-dd--HH`` folders of event time, read back."""
+    ticks = _ticks(spark, base_dir)
+    lines = ticks.select(
+        utc_format("event_time", "yyyy-MM-dd--HH").alias("bucket"),
+        payloads.to_json_text([F.unix_millis("event_time").alias("event_time"), F.col("ticker"),
+                               F.col("price")]).alias("value"),
+    )
+    out = new_run_dir(spark, "hourly_json_lines")
+    files.write_json_lines(lines, out)
+    back = files.read_partitioned(spark, out, StructType([StructField("value", StringType()),
+                                                          StructField("bucket", StringType())]), fmt="text")
+    doc = StructType([StructField("event_time", LongType()), StructField("ticker", StringType()),
+                      StructField("price", DoubleType())])
+    parsed = back.select("bucket", F.from_json("value", doc).alias("d"))
+    return parsed.select("bucket", F.col("d.event_time").alias("event_time_ms"), "d.ticker", "d.price")
+
+
+def _price_records(ticks: DataFrame) -> DataFrame:
+    return files.time_bucket_columns(ticks, "event_time").select(
+        F.col("ticker").alias("symbol"), F.col("price").cast("float").alias("price"), "volume",
+        F.unix_millis("event_time").alias("timestamp_ms"), "year", "month", "day", "hour")
+
+
+def parquet_time_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price records as Parquet under ``year=/month=/day=/hour=`` of event time, read back."""
+    out = new_run_dir(spark, "parquet_buckets")
+    files.write_partitioned(_price_records(_ticks(spark, base_dir)), out, ["year", "month", "day", "hour"],
+                            fmt="parquet")
+    return files.read_partitioned(spark, out, PRICE_FILE_SCHEMA, fmt="parquet")
+
+
+def write_avro_time_buckets(ticks: DataFrame, out: str) -> None:
+    """Avro record files (symbol, price, volume, timestamp) under event-time hour folders."""
+    recs = _price_records(ticks).withColumnRenamed("timestamp_ms", "timestamp")
+    files.write_partitioned(recs, out, ["year", "month", "day", "hour"], fmt=files.AVRO,
+                            options={"recordName": "StockPrice"})
+
+
+def avro_time_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price records as Avro files under ``year=/month=/day=/hour=`` of event time, read back."""
+    out = new_run_dir(spark, "avro_buckets")
+    write_avro_time_buckets(_ticks(spark, base_dir), out)
+    schema = StructType([f if f.name != "timestamp_ms" else StructField("timestamp", LongType())
+                         for f in PRICE_FILE_SCHEMA.fields])
+    back = files.read_partitioned(spark, out, schema, fmt=files.AVRO)
+    return back.withColumnRenamed("timestamp", "timestamp_ms").select(*PRICE_FILE_SCHEMA.fieldNames())
+
+
+# --- delivery ---------------------------------------------------------------
+
+def stock_json_delivery(spark: SparkSession, base_dir: str, batch_size: int = 500) -> DataFrame:
+    """Each tick as one unkeyed JSON record, sent in bounded batches; returns what was sent."""
+    ticks = _ticks(spark, base_dir)
+    body = payloads.to_json_text([F.unix_millis("event_time").alias("event_time"), F.col("ticker"),
+                                  F.col("price")])
+    folder = new_run_dir(spark, "stock_json_delivery")
+    receipts = delivery.deliver(ticks.select(body.alias("body")), "body",
+                                lambda: delivery.DirectoryClient(folder), batch_size)
+    sent = _persist_receipts(spark, receipts, folder + "-receipts")
+    doc = StructType([StructField("event_time", LongType()), StructField("ticker", StringType()),
+                      StructField("price", DoubleType())])
+    d = sent.select(F.from_json("body", doc).alias("d"))
+    return d.select(F.col("d.event_time").alias("event_time_ms"), "d.ticker", "d.price")
+
+
+def stock_queue_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One queue message per tick with a stable message id, sent synchronously by one client per task."""
+    ticks = _ticks(spark, base_dir)
+    msgs = ticks.select(
+        "shard", "seq", delivery.message_id("shard", "seq").alias("message_id"),
+        payloads.to_json_text([F.unix_millis("event_time").alias("event_time"), F.col("ticker"),
+                               F.col("price")]).alias("body"),
+    )
+    folder = new_run_dir(spark, "stock_queue")
+    # Each message is sent on its own; a send call carries up to 10 of them, as queue batch APIs allow.
+    receipts = delivery.deliver(msgs, "body", lambda: delivery.DirectoryClient(folder), batch_size=10)
+    return _persist_receipts(spark, receipts, folder + "-receipts").select("shard", "seq", "message_id", "body")
+
+
+def keyed_partition_assignment(spark: SparkSession, base_dir: str, shards: int = 8,
+                               batch_size: int = 100) -> DataFrame:
+    """Partition key from the ticker, shard from the key; sent per shard in seq order."""
+    ticks = _ticks(spark, base_dir)
+    keyed = ticks.select("seq", F.col("ticker").alias("partition_key")).withColumn(
+        "shard", delivery.shard_of(F.col("partition_key"), shards))
+    ordered_ = keyed.repartition(shards, "shard").sortWithinPartitions("shard", "seq")
+    body = F.to_json(F.struct("seq", "partition_key"))
+    folder = new_run_dir(spark, "keyed_stream")
+    receipts = delivery.deliver(ordered_.withColumn("body", body), "body",
+                                lambda: delivery.DirectoryClient(folder), batch_size)
+    return _persist_receipts(spark, receipts, folder + "-receipts").select("seq", "partition_key", "shard")
+
+
+def _persist_receipts(spark: SparkSession, receipts: DataFrame, path: str) -> DataFrame:
+    """Run the delivery once and keep its receipts, so later actions do not send again."""
+    receipts.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def price_record_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks packed per ticker and 100 ms of arrival time into records of at most 500."""
+    return payloads.pack_records(
+        _ticks(spark, base_dir), key="ticker", time_col="arrival_ts", order=["arrival_ts", "seq"],
+        fields=["event_time", "ticker", "price", "volume"], linger_ms=100, max_records=500)
+
+
+# --- tables -----------------------------------------------------------------
+
+def price_table_rows(ticks: DataFrame) -> DataFrame:
+    """Ticks in the price table's record shape: timestamp text, symbol, price, volumes."""
+    return ticks.select(
+        iso_utc_ms("event_time").alias("timestamp"), F.col("ticker").alias("symbol"),
+        F.col("price").cast("float").alias("price"), F.col("volume").alias("volumes"))
+
+
+TABLE_COLUMNS = ["timestamp", "symbol", "price", "volumes"]
+
+
+def price_table_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append ticks to a table partitioned by symbol, created when absent; read back."""
+    path = new_run_dir(spark, "price_table")
+    tables.write_table(price_table_rows(_ticks(spark, base_dir)), path, ["symbol"], mode="append")
+    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+
+
+def price_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert ticks keyed by symbol: each symbol keeps its last record in arrival order."""
+    ticks = _ticks(spark, base_dir)
+    rows = ticks.select(
+        iso_utc_ms("event_time").alias("timestamp"), F.col("ticker").alias("symbol"),
+        F.col("price").cast("float").alias("price"), F.col("volume").alias("volumes"),
+        F.col("arrival_ts").alias("_arrival_ts"), F.col("seq").alias("_seq"))
+    path = new_run_dir(spark, "price_upsert")
+    tables.write_table(rows, path, ["symbol"], mode="upsert", keys=["symbol"], order_by=["_arrival_ts", "_seq"])
+    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+
+
+def multi_sink_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Several independent branches over one scan of the ticks, each written to its own sink.
+
+    The source is read and checkpointed once; every branch reads the
+    checkpoint. Returns, per branch, the number of rows its sink holds.
+    """
+    src = _ticks(spark, base_dir).checkpoint(eager=True)
+    run = new_run_dir(spark, "fan_out")
+    branches = {
+        "above_50": routing.above_limit(src, 50.0, "price").select("seq", "event_time", "ticker", "price"),
+        "minute_minimum": windows.min_price(src, "event_time", "60 seconds"),
+        "ticks_per_ticker": src.groupBy("ticker").agg(F.count(F.lit(1)).alias("ticks")),
+    }
+    out = None
+    for name, df in branches.items():
+        df.write.parquet(f"{run}/{name}")
+        counted = spark.read.parquet(f"{run}/{name}").agg(F.lit(name).alias("branch"),
+                                                           F.count(F.lit(1)).alias("rows"))
+        out = counted if out is None else out.unionByName(counted)
+    return out

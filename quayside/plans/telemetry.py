@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import driving, envelopes, telemetry
-from quayside.sources.tables import read_table
+from quayside.session import new_run_dir
+from quayside.sources import streams
+from quayside.sources.tables import read_table, stream_files, table_path
+from quayside.streaming import runner
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,3 +64,27 @@ def telemetry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def envelope_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Telemetry envelopes with redelivered copies removed."""
     return envelopes.dedup_records(_raw(spark, base_dir)).select("seq", "shard", "partition_key", "arrival_ts", "payload")
+
+
+#: Default start of the positioned scan: 2026-05-04 01:00:00 UTC.
+DEFAULT_SCAN_START = dt.datetime(2026, 5, 4, 1, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def stream_scan_from_position(spark: SparkSession, base_dir: str, start: str = "AT_TIMESTAMP",
+                              at: dt.datetime | None = DEFAULT_SCAN_START) -> DataFrame:
+    """Telemetry envelopes from a start position: oldest, latest, or a timestamp."""
+    return streams.from_position(_raw(spark, base_dir), start, at).select(
+        "seq", "shard", "partition_key", "arrival_ts", "payload")
+
+
+def relay(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+    """Copy envelope payloads from one stream folder to another, unchanged, with a checkpoint."""
+    src = stream_files(spark, source).select("payload")
+    runner.run_to_end(runner.start_to_files(src, sink, checkpoint, fmt="parquet"))
+
+
+def stream_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw telemetry payloads relayed to another stream; returns the sink's records."""
+    run = new_run_dir(spark, "stream_relay")
+    relay(spark, table_path(base_dir, "telemetry_records"), f"{run}/sink", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/sink").select("payload")

@@ -62,3 +62,35 @@ def is_local_fs(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_fs(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Python stages (``mapInPandas``, ``applyInPandas``) pickle functions of this
+    package by reference, so the executors must be able to import it. The
+    package is zipped once per application and added with ``addPyFile``.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    folder = local_path(root) if is_local_fs(root) else tempfile.mkdtemp(prefix="quayside-pkg-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, f"quayside-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, names in os.walk(pkg_dir):
+            if "__pycache__" in base:
+                continue
+            for n in names:
+                if n.endswith((".py", ".sql")):
+                    full = os.path.join(base, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

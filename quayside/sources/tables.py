@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,11 +20,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read the same folder as a file stream with the batch table's schema."""
-    path = table_path(base_dir, name)
+def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Read a Parquet folder (or one Parquet file) as a file stream with its batch schema.
+
+    The file stream source watches folders; a single file is watched through
+    its folder with a name filter.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        reader = reader.option("pathGlobFilter", os.path.basename(local))
+        path = os.path.dirname(local)
     return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read table ``name`` as a file stream."""
+    return stream_files(spark, table_path(base_dir, name), max_files)
