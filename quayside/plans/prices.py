@@ -14,6 +14,7 @@ from quayside.operators import payloads, routing, windows
 from quayside.session import new_run_dir
 from quayside.sinks import delivery, files, tables
 from quayside.sources.tables import read_table
+from quayside.streaming import runner
 
 WATERMARK_DELAY = "10 seconds"
 
@@ -263,3 +264,73 @@ def multi_sink_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
                                                            F.count(F.lit(1)).alias("rows"))
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+# --- streams over files and tables ---------------------------------------------
+
+AVRO_READER_SCHEMA = StructType([
+    StructField("symbol", StringType()),
+    StructField("price", FloatType()),
+    StructField("volume", IntegerType()),
+    StructField("timestamp", LongType()),
+])
+
+
+def avro_files_to_json(spark: SparkSession, folder: str, sink: str, checkpoint: str,
+                       available_now: bool = True, every: str = "10 seconds") -> None:
+    """Pick up new Avro price files under ``folder`` and write each record as JSON text.
+
+    Files are discovered recursively every ``every`` (or all at once with
+    ``available_now``); the checkpoint remembers which files were read, so a
+    restart does not read a file again.
+    """
+    stream = (spark.readStream.format(files.AVRO).schema(AVRO_READER_SCHEMA)
+              .option("recursiveFileLookup", "true").load(folder))
+    out = stream.select(payloads.to_json_text([F.col(c) for c in AVRO_READER_SCHEMA.fieldNames()]).alias("json"))
+    query = runner.start_to_files(out, sink, checkpoint, fmt="parquet", available_now=available_now, every=every)
+    if available_now:
+        runner.run_to_end(query)
+
+
+def stream_table_rows(spark: SparkSession, table: str, sink: str, checkpoint: str,
+                      available_now: bool = True, every: str = "60 seconds") -> None:
+    """Stream the rows appended to an append-only table folder into ``sink``.
+
+    Each poll picks up the files committed since the last one; the checkpoint
+    keeps the position across restarts. Only appends are supported: a
+    rewritten partition would be read again.
+    """
+    schema = spark.read.parquet(table).schema
+    stream = spark.readStream.schema(schema).parquet(table)
+    query = runner.start_to_files(stream.select(*TABLE_COLUMNS), sink, checkpoint, fmt="parquet",
+                                  available_now=available_now, every=every)
+    if available_now:
+        runner.run_to_end(query)
+
+
+def overwrite_recent(table: str, batch: DataFrame) -> None:
+    """Replace the symbol partitions the batch writes; other partitions stay as they are."""
+    tables.write_table(batch, table, ["symbol"], mode="overwrite")
+
+
+STOCK_MESSAGE = StructType([
+    StructField("event_time", StringType()),
+    StructField("ticker", StringType()),
+    StructField("price", FloatType()),
+])
+
+
+def relay_stock_messages(messages: DataFrame) -> DataFrame:
+    """Decode stock topic messages and encode them again, with a stable record id.
+
+    ``record_id`` hashes the source position ``(shard, seq)``, so a redelivered
+    message keeps its id and a downstream reader can drop repeats.
+    """
+    d = messages.select("shard", "seq", F.from_json("value", STOCK_MESSAGE).alias("m"))
+    return d.select(delivery.message_id("shard", "seq").alias("record_id"),
+                    "m.event_time", "m.ticker", "m.price")
+
+
+def encode_stock_messages(df: DataFrame) -> DataFrame:
+    """Stock records as topic values, the message text of the relay's sink topic."""
+    return df.select(F.to_json(F.struct("record_id", "event_time", "ticker", "price")).alias("value"))

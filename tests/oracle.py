@@ -14,6 +14,12 @@ import pandas as pd
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "quayside", "plans", "sql")
 
 
+def sql_text_from(folder: str, name: str) -> str:
+    root = os.path.join(os.path.dirname(__file__), "..")
+    with open(os.path.join(root, folder, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
 def sql_text(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
