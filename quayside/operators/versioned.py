@@ -15,9 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from quayside.functions import json as J
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -52,16 +50,25 @@ def _is_integral(kind: Column, sub: Column) -> Column:
     return kind.isin(*_INTEGRAL) | dec_integral
 
 
-def field_columns(df: DataFrame, v: Column, names: list[str]) -> DataFrame:
-    """Extract each named field's variant and JSON type once, as columns.
+_CORRUPT = "_corrupt_payload"
+
+
+def field_columns(df: DataFrame, payload: str, names: list[str]) -> DataFrame:
+    """Parse the payload once and expose each named field's value and JSON type as columns.
 
-    Every version branch then reads these columns instead of walking the
-    payload again, which keeps the generated code small.
+    ``from_json`` with one variant field per name keeps each field's exact
+    JSON value while skipping all other fields. Every version branch then
+    reads these columns, which keeps the generated code small. Adds ``_obj``:
+    the payload is a JSON object.
     """
+    schema = StructType([StructField(n, VariantType()) for n in names] + [StructField(_CORRUPT, StringType())])
+    parsed = F.from_json(F.col(payload), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    df = df.withColumn("_fields", parsed)
     for name in names:
-        df = df.withColumn(f"_s_{name}", F.try_variant_get(v, f"$['{name}']", "variant"))
+        df = df.withColumn(f"_s_{name}", F.col("_fields")[name])
         df = df.withColumn(f"_k_{name}", _kind(F.col(f"_s_{name}")))
-    return df
+    obj = F.coalesce(F.col("_fields").isNotNull() & F.col("_fields")[_CORRUPT].isNull(), F.lit(False))
+    return df.withColumn("_obj", obj)
 
 
 def decode_field(spec: FieldSpec) -> tuple[Column, Column]:
@@ -142,8 +149,7 @@ def decode_versioned(df: DataFrame, registry: DataFrame, subject: str, reader_ve
     id_of_version = {int(r.version): int(r.schema_id) for r in by_version}
     reader = versions[id_of_version[reader_version]]
     names = sorted({f.name for fields in versions.values() for f in fields})
-    d = df.withColumn("_v", J.parse(F.col("payload")))
-    d = field_columns(d, F.col("_v"), names).withColumn("_obj", J.is_object(F.col("_v")))
+    d = field_columns(df, "payload", names)
     decoded = None
     for sid, writer in sorted(versions.items()):
         branch = resolve(writer, reader, rename)
