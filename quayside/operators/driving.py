@@ -13,8 +13,9 @@ and each record can raise, in this order:
 * ``OVERSPEED``: velocity ``>= limit`` (inclusive).
 * ``INVASION``: the ``invasion`` field is a non-empty JSON array or object.
 
-Batch plan: one hash exchange on ``(drive_id, time segment)`` carries the
-de-duplication, the previous-record lookup and the run detection (see
+Batch plan: decoded, slim records are de-duplicated with a map-side partial
+aggregate, then hash-partitioned once on ``(drive_id, time segment)``; that
+partitioning carries the previous-record lookup and the run detection (see
 :mod:`quayside.operators.ordered`), so a drive holding a large share of all
 rows is still spread over every task. Idle anchors are a recurrence, solved
 by folding each idle run (a maximal stretch of zero-velocity records) with
@@ -48,18 +49,20 @@ SEGMENT = "_segment"
 ORDER = ["arrival_ts", "seq"]
 
 
-def decoded_records(raw: DataFrame, segment_ms: int = 60_000) -> DataFrame:
+def decoded_records(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
     """Decodable telemetry, copies of a ``(shard, seq)`` removed, clustered by drive segment.
 
     Decoding happens before the shuffle so only the needed fields travel.
     """
     fields = ["velocity", "drive_id", "gnss_x", "gnss_y", "has_invasion"]
     d = telemetry.decode_lenient(raw.select("shard", "seq", "arrival_ts", "payload"), fields=fields)
-    d = d.withColumn(SEGMENT, ordered.time_segment("arrival_ts", segment_ms))
-    d = ordered.cluster_segments(d, ["drive_id"], SEGMENT)
-    # Copies are identical, so they share drive and segment: de-duplicating on
-    # the wider key is exact and reuses the partitioning above.
-    return d.dropDuplicates(["drive_id", SEGMENT, "shard", "seq"])
+    # De-duplicate before clustering: the partial aggregate collapses copies on
+    # the map side, so even one record redelivered a huge number of times
+    # reaches the shuffle at most once per input task.
+    d = d.dropDuplicates(["shard", "seq"])
+    width = segment_ms or ordered.segment_width(raw.sparkSession, 60_000)
+    d = d.withColumn(SEGMENT, ordered.time_segment("arrival_ts", width))
+    return ordered.cluster_segments(d, ["drive_id"], SEGMENT)
 
 
 def with_history(records: DataFrame) -> DataFrame:
@@ -170,7 +173,7 @@ def detect_driving_events(
     idle_ms: int = 10_000,
     delta: float = 10.0,
     limit: float = 50.0,
-    segment_ms: int = 60_000,
+    segment_ms: int | None = None,
 ) -> DataFrame:
     """All driving events of raw telemetry envelopes, one row per event.
 
@@ -192,12 +195,12 @@ def detect_driving_events(
     )
 
 
-def detect_idle(raw: DataFrame, idle_ms: int = 10_000, segment_ms: int = 60_000) -> DataFrame:
+def detect_idle(raw: DataFrame, idle_ms: int = 10_000, segment_ms: int | None = None) -> DataFrame:
     hist = with_history(decoded_records(raw, segment_ms))
     return idle_events(hist, idle_ms).select("drive_id", "shard", "seq", "event_ts", "anchor_ts")
 
 
-def detect_speed_change(raw: DataFrame, delta: float = 10.0, segment_ms: int = 60_000) -> DataFrame:
+def detect_speed_change(raw: DataFrame, delta: float = 10.0, segment_ms: int | None = None) -> DataFrame:
     d = decoded_records(raw, segment_ms)
     hist = ordered.scan_earlier(d, ["drive_id"], ORDER,
                                 [("_prev", "last", F.struct(F.col("velocity").alias("velocity")))], SEGMENT)

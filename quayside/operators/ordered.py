@@ -114,6 +114,22 @@ def scan_earlier(
     return out.drop(*drop).withColumnRenamed(_B, bucket)
 
 
+#: Session setting that overrides the default segment width of keyed scans, in milliseconds.
+SEGMENT_CONF = "spark.quayside.segment.ms"
+
+
+def segment_width(spark, default_ms: int) -> int:
+    """Segment width for keyed scans: ``spark.quayside.segment.ms`` when set, else ``default_ms``.
+
+    Pick it so one key's rows within one segment stay well under a task's
+    memory at the busiest key's rate (for example 1000 ms for a key that
+    carries gigabytes per minute); narrower segments only make the
+    per-segment summary longer.
+    """
+    value = spark.conf.get(SEGMENT_CONF, None)
+    return int(value) if value else default_ms
+
+
 def time_segment(ts: str, width_ms: int) -> Column:
     """Epoch-aligned segment number of a timestamp column, for :func:`scan_earlier`."""
     return F.floor(F.unix_millis(F.col(ts)) / F.lit(width_ms)).cast("long")

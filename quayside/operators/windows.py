@@ -36,14 +36,14 @@ def with_replayed_watermark(
 ) -> DataFrame:
     """Add ``watermark``: max ``event_col`` over earlier rows in arrival order, minus ``delay``.
 
-    ``id_cols``, when given, also removes redelivered copies in the same
-    exchange (copies share arrival time, hence segment). ``watermark`` is null
-    for the first row.
+    ``id_cols``, when given, first removes redelivered copies. ``watermark``
+    is null for the first row.
     """
+    if id_cols:
+        # Map-side partial aggregation collapses redelivered copies before any shuffle.
+        df = df.dropDuplicates(list(id_cols))
     d = df.withColumn(_SEG, ordered.time_segment(order[0], segment_ms))
     d = ordered.cluster_segments(d, [], _SEG)
-    if id_cols:
-        d = d.dropDuplicates([_SEG, *id_cols])
     d = ordered.scan_earlier(d, [], list(order), [("_max_event", "max", F.col(event_col))], _SEG)
     wm = F.col("_max_event") - F.expr(f"INTERVAL {duration_ms(delay)} MILLISECONDS")
     return d.withColumn("watermark", wm).drop("_max_event", _SEG)
