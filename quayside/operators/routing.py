@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def above_limit_predicate(c: Column, limit: float) -> Column:
-    """``c > limit``, false for null and NaN (Spark orders NaN above every number)."""
-    return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c > F.lit(limit)), F.lit(False))
+    """``c > limit``, excluding null and NaN (Spark orders NaN above every number).
+
+    Written as plain conjuncts so the Parquet reader can use the
+    ``IsNotNull`` and ``GreaterThan`` parts to skip row groups.
+    """
+    return c.isNotNull() & ~F.isnan(c) & (c > F.lit(limit))
 
 
 def above_limit(df: DataFrame, limit: float = 106.0, col: str = "speed") -> DataFrame:

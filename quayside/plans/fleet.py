@@ -12,8 +12,12 @@ from quayside.sources.tables import read_table
 ALARM_METRIC = "cpu_utilization"
 
 
-def _samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "app_metrics").dropDuplicates(["sample_id"])
+def _samples(spark: SparkSession, base_dir: str, metric: str | None = None) -> DataFrame:
+    """Metric samples, repeats removed; filtering by metric first lets the scan skip the rest."""
+    samples = read_table(spark, base_dir, "app_metrics")
+    if metric:
+        samples = samples.where(F.col("metric") == metric)
+    return samples.dropDuplicates(["sample_id"])
 
 
 def metric_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,19 +26,18 @@ def metric_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         "application", "metric", "period_start", "avg_value", "max_value", "min_value", "sum_value", "samples")
 
 
-def _alarms(samples: DataFrame) -> DataFrame:
-    cpu = samples.where(F.col("metric") == ALARM_METRIC)
-    return metrics.threshold_alarms(metrics.metric_rollup(cpu))
+def _alarms(cpu_samples: DataFrame) -> DataFrame:
+    return metrics.threshold_alarms(metrics.metric_rollup(cpu_samples))
 
 
 def threshold_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scale-out and scale-in alarms: 5 of the last 5 CPU periods above 80 or at most 20."""
-    return _alarms(_samples(spark, base_dir)).select("application", "period_start", "alarm", "breaches")
+    return _alarms(_samples(spark, base_dir, ALARM_METRIC)).select("application", "period_start", "alarm", "breaches")
 
 
 def capacity_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recommended capacity and parallelism for applications in alarm."""
-    latest = metrics.latest_alarm(_alarms(_samples(spark, base_dir)))
+    latest = metrics.latest_alarm(_alarms(_samples(spark, base_dir, ALARM_METRIC)))
     apps = read_table(spark, base_dir, "applications").where(F.col("parallelism").isNotNull())
     rec = metrics.recommend_capacity(apps.join(latest, "application", "inner"))
     return rec.select("application", "alarm", "capacity", "new_capacity", "new_parallelism")
