@@ -33,3 +33,47 @@ def split(df: DataFrame, tag: str = "outcome", dead_value: str = "ERROR") -> tup
     """Two complementary outputs by tag, the tag dropped from both."""
     is_dead = F.col(tag).eqNullSafe(F.lit(dead_value))
     return df.where(~is_dead).drop(tag), df.where(is_dead).drop(tag)
+
+
+def read_as(df: DataFrame, schema) -> DataFrame:
+    """Project rows onto a reader schema by field name; fields the reader lacks are dropped.
+
+    Fields of the reader that the rows lack are added as nulls.
+    """
+    present = set(df.columns)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
+            else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return df.select(*cols)
+
+
+def run_sql(spark, inputs: dict, query: str, views: dict | None = None) -> DataFrame:
+    """Name DataFrames as temporary views, define further views, and run a query.
+
+    ``inputs`` maps view names to DataFrames (batch or streaming); ``views``
+    maps names to ``SELECT`` statements defined in order. The result is a
+    DataFrame for any sink.
+    """
+    for name, df in inputs.items():
+        df.createOrReplaceTempView(name)
+    for name, sql in (views or {}).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    return spark.sql(query)
+
+
+def fan_out(df: DataFrame, branches: dict, write) -> dict:
+    """Run several branches over one source, each to its own sink.
+
+    The source is checkpointed once (reliably, so a lost executor does not
+    force a re-read of the input), then each ``branches[name](source)`` is
+    passed to ``write(name, frame)``. Returns the written frames by name.
+    """
+    from quayside.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    source = df.checkpoint(eager=True)
+    out = {}
+    for name, build in branches.items():
+        frame = build(source)
+        write(name, frame)
+        out[name] = frame
+    return out

@@ -140,3 +140,27 @@ def time_floor(col: str | Column, width: str) -> Column:
     ms = F.unix_millis(F.col(col) if isinstance(col, str) else col)
     w = duration_ms(width)
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(w)))
+
+
+def with_event_time(df: DataFrame, col: str, delay: str = "10 seconds") -> DataFrame:
+    """Use ``col`` as event time with ``delay`` of tolerated disorder (``"0 seconds"`` for in-order input).
+
+    Zone-less timestamps are taken as UTC. On a batch frame the watermark is
+    ignored by Spark; use :func:`with_replayed_watermark` to get the same
+    lateness decisions in batch.
+    """
+    c = F.col(col)
+    if dict(df.dtypes)[col] == "timestamp_ntz":
+        c = F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp")
+    return df.withColumn(col, c).withWatermark(col, delay)
+
+
+def with_processing_time(df: DataFrame, source: str | None = "arrival_ts", name: str = "proc_time") -> DataFrame:
+    """Attach a processing-time column: the envelope's arrival time when present, else the clock.
+
+    Arrival time replays identically; ``current_timestamp()`` is fixed per
+    micro-batch and differs on every run.
+    """
+    if source and source in df.columns:
+        return df.withColumn(name, F.col(source))
+    return df.withColumn(name, F.current_timestamp())

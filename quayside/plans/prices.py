@@ -13,6 +13,7 @@ from quayside.functions.time import iso_utc_ms, utc_format
 from quayside.operators import payloads, routing, windows
 from quayside.session import new_run_dir
 from quayside.sinks import delivery, files, tables
+from quayside.sinks import streams as stream_sinks
 from quayside.sources.tables import read_table
 from quayside.streaming import runner
 
@@ -190,13 +191,10 @@ def keyed_partition_assignment(spark: SparkSession, base_dir: str, shards: int =
                                batch_size: int = 100) -> DataFrame:
     """Partition key from the ticker, shard from the key; sent per shard in seq order."""
     ticks = _ticks(spark, base_dir)
-    keyed = ticks.select("seq", F.col("ticker").alias("partition_key")).withColumn(
-        "shard", delivery.shard_of(F.col("partition_key"), shards))
-    ordered_ = keyed.repartition(shards, "shard").sortWithinPartitions("shard", "seq")
-    body = F.to_json(F.struct("seq", "partition_key"))
+    key = stream_sinks.partition_key(ticks, "field", field="ticker")
+    keyed = stream_sinks.keyed_records(ticks, F.to_json(F.struct("seq", "ticker", "price")), key, shards)
     folder = new_run_dir(spark, "keyed_stream")
-    receipts = delivery.deliver(ordered_.withColumn("body", body), "body",
-                                lambda: delivery.DirectoryClient(folder), batch_size)
+    receipts = delivery.deliver(keyed, "value", lambda: delivery.DirectoryClient(folder), batch_size)
     return _persist_receipts(spark, receipts, folder + "-receipts").select("seq", "partition_key", "shard")
 
 
@@ -250,16 +248,15 @@ def multi_sink_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
     The source is read and checkpointed once; every branch reads the
     checkpoint. Returns, per branch, the number of rows its sink holds.
     """
-    src = _ticks(spark, base_dir).checkpoint(eager=True)
     run = new_run_dir(spark, "fan_out")
     branches = {
-        "above_50": routing.above_limit(src, 50.0, "price").select("seq", "event_time", "ticker", "price"),
-        "minute_minimum": windows.min_price(src, "event_time", "60 seconds"),
-        "ticks_per_ticker": src.groupBy("ticker").agg(F.count(F.lit(1)).alias("ticks")),
+        "above_50": lambda src: routing.above_limit(src, 50.0, "price").select("seq", "event_time", "ticker", "price"),
+        "minute_minimum": lambda src: windows.min_price(src, "event_time", "60 seconds"),
+        "ticks_per_ticker": lambda src: src.groupBy("ticker").agg(F.count(F.lit(1)).alias("ticks")),
     }
+    routing.fan_out(_ticks(spark, base_dir), branches, lambda name, df: df.write.parquet(f"{run}/{name}"))
     out = None
-    for name, df in branches.items():
-        df.write.parquet(f"{run}/{name}")
+    for name in branches:
         counted = spark.read.parquet(f"{run}/{name}").agg(F.lit(name).alias("branch"),
                                                            F.count(F.lit(1)).alias("rows"))
         out = counted if out is None else out.unionByName(counted)

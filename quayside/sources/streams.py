@@ -77,3 +77,34 @@ def read_stream(spark: SparkSession, path: str, checkpoint: str, start: str = "T
     if start == "LATEST":
         return df.where(F.col("arrival_ts") > F.lit(at))
     return from_position(df, start, at)
+
+
+#: Columns of a topic record, as Spark's Kafka source delivers them.
+TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def read_topic(spark: SparkSession, topic: str, start: str = "earliest", start_ms: int | None = None,
+               folder: str | None = None, **options) -> DataFrame:
+    """Values of a topic from ``earliest``, ``latest`` or an epoch-millisecond timestamp.
+
+    With the Kafka connector installed this is ``readStream.format("kafka")``
+    with ``startingOffsets`` / ``startingTimestamp``; ``options`` pass through
+    (bootstrap servers, security settings). Without it, ``folder`` names a
+    folder of Parquet files with the Kafka source's columns, read as a stream
+    and positioned by ``timestamp``.
+    """
+    if folder is None:
+        reader = spark.readStream.format("kafka").option("subscribe", topic)
+        if start_ms is not None:
+            reader = reader.option("startingTimestamp", str(start_ms))
+        else:
+            reader = reader.option("startingOffsets", start)
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        return reader.load().select(F.col("value").cast("string").alias("value"))
+    df = stream_files(spark, folder)
+    if start_ms is not None:
+        df = df.where(F.col("timestamp") >= F.timestamp_millis(F.lit(start_ms)))
+    elif start == "latest":
+        df = df.where(F.col("timestamp") > F.current_timestamp())
+    return df.select(F.col("value").cast("string").alias("value"))
