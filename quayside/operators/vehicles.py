@@ -11,36 +11,45 @@ def _windowed(events: DataFrame, time_col: str, size: str) -> DataFrame:
     return events.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
+def _div_truncate(v, n):
+    """Integer division truncating toward zero, exact for magnitudes below 2**53."""
+    pos = (v - F.pmod(v, n)) / n
+    neg = -((-v - F.pmod(-v, n)) / n)
+    return F.when(v >= 0, pos).otherwise(neg).cast("long")
+
+
 def sensor_averages(events: DataFrame, time_col: str = "arrival_ts", size: str = "10 seconds") -> DataFrame:
     """Per VIN and window: event count, map of per-key integer averages, distinct warnings.
 
     Each key's average is the integer sum of its values divided (truncating)
     by the number of events in the window, not by the events holding the key.
-    The maps are exploded into ``(vin, window, key)`` partial sums, so no
-    window's rows are ever buffered; distinct warnings come from exploded
-    lights in the same way.
+    Every event is expanded into items (one for the event itself, one per
+    sensor reading, one per distinct warning light) and two aggregations
+    finish the job: per ``(vin, window, item)`` with map-side combining, then
+    per ``(vin, window)`` over those few rows. No window's events are
+    buffered and nothing is joined.
     """
     w = _windowed(events, time_col, size)
     keys = ["vin", "window_start", "window_end"]
-    counts = w.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"))
-    sums = (
-        w.select(*keys, F.explode("sensor_data").alias("sensor", "value"))
-        .groupBy(*keys, "sensor").agg(F.sum("value").alias("total"))
-    )
-    averages = (
-        sums.join(counts, keys, "inner")
-        .withColumn("average", F.expr("total div events"))
-        .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("sensor", "average"))).alias("avg_map"))
-    )
-    lights = (
-        w.select(*keys, F.explode("warning_lights").alias("light"))
-        .groupBy(*keys).agg(F.count_distinct("light").alias("distinct_warnings"))
+    event_item = F.array(F.struct(F.lit("e").alias("kind"), F.lit("").alias("name"), F.lit(1).cast("long").alias("v")))
+    sensor_items = F.transform(
+        F.map_entries(F.coalesce(F.col("sensor_data"), F.create_map().cast("map<string,bigint>"))),
+        lambda kv: F.struct(F.lit("s").alias("kind"), kv["key"].alias("name"), kv["value"].alias("v")))
+    light_items = F.transform(
+        F.array_distinct(F.coalesce(F.col("warning_lights"), F.array().cast("array<string>"))),
+        lambda x: F.struct(F.lit("w").alias("kind"), x.alias("name"), F.lit(0).cast("long").alias("v")))
+    items = w.select(*keys, F.explode(F.concat(event_item, sensor_items, light_items)).alias("it"))
+    per_item = items.groupBy(*keys, F.col("it.kind").alias("kind"), F.col("it.name").alias("name")).agg(
+        F.sum("it.v").alias("total"))
+    per_window = per_item.groupBy(*keys).agg(
+        F.sum(F.when(F.col("kind") == "e", F.col("total"))).alias("events"),
+        F.map_from_entries(F.collect_list(F.when(F.col("kind") == "s", F.struct("name", "total")))).alias("sums"),
+        F.count_if(F.col("kind") == "w").cast("int").alias("distinct_warnings"),
     )
-    out = counts.join(averages, keys, "left").join(lights, keys, "left")
-    return out.select(
+    return per_window.select(
         *keys, "events",
-        F.coalesce(F.col("avg_map"), F.create_map().cast("map<string,bigint>")).alias("average_sensor_data"),
-        F.coalesce(F.col("distinct_warnings"), F.lit(0)).cast("int").alias("distinct_warnings"),
+        F.transform_values("sums", lambda k, v: _div_truncate(v, F.col("events"))).alias("average_sensor_data"),
+        "distinct_warnings",
     )
 
 

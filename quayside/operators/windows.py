@@ -164,3 +164,47 @@ def with_processing_time(df: DataFrame, source: str | None = "arrival_ts", name:
     if source and source in df.columns:
         return df.withColumn(name, F.col(source))
     return df.withColumn(name, F.current_timestamp())
+
+
+def window_starts_ms(time_col: str, size: str, slide: str | None = None) -> Column:
+    """Epoch-ms starts of every half-open, epoch-aligned window holding ``time_col``."""
+    size_ms = duration_ms(size)
+    slide_ms = duration_ms(slide) if slide else size_ms
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
+    ms = F.unix_millis(F.col(time_col))
+    last = ms - F.pmod(ms, F.lit(slide_ms))
+    first = last - F.lit(size_ms - slide_ms)
+    return F.sequence(first, last, F.lit(slide_ms))
+
+
+def branch_windows(df: DataFrame, branches: dict[str, tuple[str, str, str | None, bool]]) -> DataFrame:
+    """One row per (input row, branch, window), for several window definitions at once.
+
+    ``branches`` maps a branch name to ``(time_col, size, slide, late_rule)``.
+    With ``late_rule`` a window only takes the row when it ends after the
+    row's ``watermark`` column. Expanding all branches in one projection lets
+    a single aggregation serve every branch, so the input is read, de-duplicated
+    and shuffled once however many outputs the job has.
+    """
+    def open_after_watermark(size_ms: int):
+        wm = F.unix_millis(F.col("watermark"))
+        return lambda s: wm.isNull() | (s + F.lit(size_ms) > wm)
+
+    def tag(name: str, size_ms: int):
+        return lambda s: F.struct(F.lit(name).alias("branch"), s.alias("start_ms"),
+                                  (s + F.lit(size_ms)).alias("end_ms"))
+
+    items = []
+    for name, (time_col, size, slide, late_rule) in branches.items():
+        size_ms = duration_ms(size)
+        starts = window_starts_ms(time_col, size, slide)
+        if late_rule:
+            starts = F.filter(starts, open_after_watermark(size_ms))
+        items.append(F.transform(starts, tag(name, size_ms)))
+    out = df.withColumn("_bw", F.explode(F.flatten(F.array(*items))))
+    return out.select(
+        "*", F.col("_bw.branch").alias("branch"),
+        F.timestamp_millis(F.col("_bw.start_ms")).alias("window_start"),
+        F.timestamp_millis(F.col("_bw.end_ms")).alias("window_end"),
+    ).drop("_bw")

@@ -38,21 +38,22 @@ def sliding_price_minimum(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_window_minimums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four window minima of one job: tumbling and sliding, on event and arrival time.
 
-    The event-time branches share one watermark computation; the branches are
-    separate aggregations so each can go to its own sink.
+    All four branches come from one read, one de-duplication and one replayed
+    watermark: every row is expanded into its windows of all branches and a
+    single aggregation computes them. The ``branch`` column routes each
+    result row to its own sink (for example ``partitionBy("branch")``).
+    Arrival-time windows ignore lateness.
     """
-    ticks = _ticks(spark, base_dir)
-    branches = {
-        "event_tumbling": windows.min_price(ticks, "event_time", "30 seconds", delay=WATERMARK_DELAY),
-        "event_sliding": windows.min_price(ticks, "event_time", "30 seconds", "5 seconds", delay=WATERMARK_DELAY),
-        "proc_tumbling": windows.min_price(ticks, "arrival_ts", "30 seconds"),
-        "proc_sliding": windows.min_price(ticks, "arrival_ts", "30 seconds", "5 seconds"),
-    }
-    out = None
-    for name, df in branches.items():
-        df = df.select(F.lit(name).alias("branch"), "ticker", "window_start", "window_end", "min_price")
-        out = df if out is None else out.unionByName(df)
-    return out
+    ticks = _ticks(spark, base_dir).select("shard", "seq", "arrival_ts", "event_time", "ticker", "price")
+    with_wm = windows.with_replayed_watermark(ticks, "event_time", WATERMARK_DELAY, ("arrival_ts", "seq"),
+                                              ("shard", "seq"))
+    expanded = windows.branch_windows(with_wm, {
+        "event_tumbling": ("event_time", "30 seconds", None, True),
+        "event_sliding": ("event_time", "30 seconds", "5 seconds", True),
+        "proc_tumbling": ("arrival_ts", "30 seconds", None, False),
+        "proc_sliding": ("arrival_ts", "30 seconds", "5 seconds", False),
+    })
+    return expanded.groupBy("branch", "ticker", "window_start", "window_end").agg(F.min("price").alias("min_price"))
 
 
 def late_row_split(spark: SparkSession, base_dir: str) -> DataFrame:
