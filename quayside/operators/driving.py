@@ -66,10 +66,10 @@ def decoded_records(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
 
 
 def with_history(records: DataFrame) -> DataFrame:
-    """Add the previous record's velocity and the last moving record before each row."""
+    """Add the previous record (velocity, position) and the last moving record before each row."""
     v = F.col("velocity")
     specs = [
-        ("_prev", "last", F.struct(v.alias("velocity"))),
+        ("_prev", "last", F.struct(v.alias("velocity"), F.col("gnss_x"), F.col("gnss_y"))),
         ("_run", "last", F.when(v != 0, F.struct(F.col("arrival_ts"), F.col("seq")))),
     ]
     return ordered.scan_earlier(records, ["drive_id"], ORDER, specs, SEGMENT)
@@ -226,3 +226,35 @@ def event_counts(events: DataFrame) -> DataFrame:
     """Events per drive, event type and UTC hour of the event time."""
     hour = floor_time("event_ts", 3_600_000)
     return events.groupBy("drive_id", "event_type", hour.alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+
+
+def trip_summary(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
+    """Per drive: records, first and last arrival, top speed, distance and event counts.
+
+    Distance is the sum of straight-line steps between consecutive GNSS
+    positions in arrival order. Both the per-drive aggregates and the event
+    counts come from the same checkpointed history, and each reduces to one
+    row per drive before they are joined.
+    """
+    hist = _materialize(with_history(decoded_records(raw, segment_ms)))
+    step = F.sqrt((F.col("gnss_x") - F.col("_prev.gnss_x")) ** 2 + (F.col("gnss_y") - F.col("_prev.gnss_y")) ** 2)
+    trips = hist.groupBy("drive_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+        F.max(F.when(~F.isnan("velocity"), F.col("velocity"))).alias("max_velocity"),
+        F.coalesce(F.sum(step), F.lit(0.0)).alias("distance"),
+    )
+    idle = idle_events(hist).select("drive_id", F.lit("IDLE_ENGINE").alias("event_type"))
+    rest = per_record_events(hist).select("drive_id", "event_type")
+    counts = idle.unionByName(rest).groupBy("drive_id").agg(
+        F.count_if(F.col("event_type") == "IDLE_ENGINE").alias("idle_events"),
+        F.count_if(F.col("event_type").isin("RAPID_ACCELERATION", "RAPID_DECELERATION")).alias("rapid_events"),
+        F.count_if(F.col("event_type") == "OVERSPEED").alias("overspeed_events"),
+        F.count_if(F.col("event_type") == "INVASION").alias("invasion_events"),
+    )
+    out = trips.join(counts, "drive_id", "left")
+    return out.select(
+        "drive_id", "records", "first_arrival", "last_arrival", "max_velocity", "distance",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("idle_events", "rapid_events", "overspeed_events", "invasion_events")])

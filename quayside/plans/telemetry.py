@@ -43,6 +43,16 @@ def lane_departure_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return driving.detect_invasion(_raw(spark, base_dir))
 
 
+def drive_trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip report per drive: records, time span, top speed, distance and driving-event counts."""
+    return driving.trip_summary(_raw(spark, base_dir))
+
+
+def quarantine_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Producer health: share of undecodable telemetry payloads per hour and shard."""
+    return telemetry.quarantine_rates(_raw(spark, base_dir))
+
+
 def telemetry_decode_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every payload decoded; an undecodable payload fails the job."""
     return telemetry.decode_strict(_raw(spark, base_dir))
