@@ -64,6 +64,52 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file at ``path`` on any file system Spark can reach (local, HDFS, object store)."""
+    if is_local_fs(path):
+        folder = os.path.dirname(local_path(path))
+        os.makedirs(folder, exist_ok=True)
+        with open(local_path(path), "wb") as fh:
+            fh.write(data)
+        return
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """Contents of a small file, or None when it does not exist."""
+    if is_local_fs(path):
+        if not os.path.exists(local_path(path)):
+            return None
+        with open(local_path(path), "rb") as fh:
+            return fh.read()
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        chunks = []
+        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 65536)
+        while True:
+            n = stream.read(buf)
+            if n <= 0:
+                break
+            chunks.append(bytes(buf[:n]))
+        return b"".join(chunks)
+    finally:
+        stream.close()
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -72,19 +118,18 @@ def ship_package(spark: SparkSession) -> None:
 
     Python stages (``mapInPandas``, ``applyInPandas``) pickle functions of this
     package by reference, so the executors must be able to import it. The
-    package is zipped once per application and added with ``addPyFile``.
+    package is zipped once per application into the shared checkpoint folder
+    and added with ``addPyFile``.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    folder = local_path(root) if is_local_fs(root) else tempfile.mkdtemp(prefix="quayside-pkg-")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, f"quayside-{uuid.uuid4().hex}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, names in os.walk(pkg_dir):
             if "__pycache__" in base:
                 continue
@@ -92,5 +137,7 @@ def ship_package(spark: SparkSession) -> None:
                 if n.endswith((".py", ".sql")):
                     full = os.path.join(base, n)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    archive = f"{checkpoint_root(spark).rstrip('/')}/_packages/quayside-{uuid.uuid4().hex}.zip"
+    write_bytes(spark, archive, buf.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)

@@ -7,7 +7,6 @@ sink's commit log makes a restarted query neither lose nor repeat files.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.time import utc_format
-from quayside.session import is_local_fs, local_path
+from quayside.session import write_bytes
 
 #: Spark's Avro data source, addressed by class so it works without the short name.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -63,7 +62,7 @@ def write_json_lines(df: DataFrame, path: str, bucket_col: str = "bucket", value
     write_partitioned(df.select(bucket_col, value_col), path, [bucket_col], fmt="text")
 
 
-def mark_success(path: str, partitions: Sequence[str]) -> list[str]:
+def mark_success(spark: SparkSession, path: str, partitions: Sequence[str]) -> list[str]:
     """Write an empty ``_SUCCESS`` marker into each listed partition folder.
 
     The list is the (small) set of ready partitions, one entry per partition
@@ -72,16 +71,6 @@ def mark_success(path: str, partitions: Sequence[str]) -> list[str]:
     written = []
     for part in partitions:
         folder = f"{path.rstrip('/')}/{part}"
-        if is_local_fs(folder):
-            os.makedirs(local_path(folder), exist_ok=True)
-            with open(os.path.join(local_path(folder), "_SUCCESS"), "w", encoding="utf-8"):
-                pass
-        else:
-            from pyspark import SparkContext
-            sc = SparkContext.getOrCreate()
-            jvm = sc._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-            fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-            fs.create(hpath, True).close()
+        write_bytes(spark, f"{folder}/_SUCCESS", b"")
         written.append(folder)
     return written

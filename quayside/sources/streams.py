@@ -17,12 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.session import is_local_fs, local_path
+from quayside.session import read_bytes, write_bytes
 from quayside.sources.tables import stream_files
 
 POSITIONS = ("TRIM_HORIZON", "LATEST", "AT_TIMESTAMP")
@@ -51,28 +49,26 @@ def from_position(df: DataFrame, start: str = "TRIM_HORIZON", at: dt.datetime |
     return df
 
 
-def resolved_position(checkpoint: str, start: str, at: dt.datetime | None) -> tuple[str, dt.datetime | None]:
+def resolved_position(spark: SparkSession, checkpoint: str, start: str,
+                      at: dt.datetime | None) -> tuple[str, dt.datetime | None]:
     """The start position saved with ``checkpoint``, saving this one on first start."""
-    marker = os.path.join(local_path(checkpoint), "start_position.json")
-    if is_local_fs(checkpoint) and os.path.exists(marker):
-        with open(marker, encoding="utf-8") as fh:
-            saved = json.load(fh)
-        when = dt.datetime.fromisoformat(saved["at"]) if saved["at"] else None
-        return saved["start"], when
+    marker = f"{checkpoint.rstrip('/')}/start_position.json"
+    saved = read_bytes(spark, marker)
+    if saved is not None:
+        doc = json.loads(saved.decode("utf-8"))
+        return doc["start"], dt.datetime.fromisoformat(doc["at"]) if doc["at"] else None
     if start == "LATEST":
         at = dt.datetime.now(dt.timezone.utc)
     _cutoff(start, at, dt.datetime.now(dt.timezone.utc))
-    if is_local_fs(checkpoint):
-        os.makedirs(local_path(checkpoint), exist_ok=True)
-        with open(marker, "w", encoding="utf-8") as fh:
-            json.dump({"start": start, "at": at.isoformat() if at else None}, fh)
+    doc = {"start": start, "at": at.isoformat() if at else None}
+    write_bytes(spark, marker, json.dumps(doc).encode("utf-8"))
     return start, at
 
 
 def read_stream(spark: SparkSession, path: str, checkpoint: str, start: str = "TRIM_HORIZON",
                 at: dt.datetime | None = None, max_files: int | None = None) -> DataFrame:
     """Stream an envelope folder from a start position that is fixed at first start."""
-    start, at = resolved_position(checkpoint, start, at)
+    start, at = resolved_position(spark, checkpoint, start, at)
     df = stream_files(spark, path, max_files)
     if start == "LATEST":
         return df.where(F.col("arrival_ts") > F.lit(at))

@@ -40,5 +40,4 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if os.path.isdir(
-        os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")

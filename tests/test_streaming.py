@@ -74,3 +74,26 @@ def test_running_count_stream_equals_batch(spark, sf01):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in sessions.running_device_count(spark, sf01).collect())
     assert got == want
+
+
+def test_start_position_is_fixed_at_first_start(spark, sf01):
+    from quayside.sources import streams
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    raw = read_table(spark, sf01, "telemetry_records")
+    first = raw.where(F.col("arrival_ts") < F.lit("2026-05-04 02:00:00").cast("timestamp"))
+    rest = raw.where(F.col("arrival_ts") >= F.lit("2026-05-04 02:00:00").cast("timestamp"))
+    first.write.parquet(src)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    at = __import__("datetime").datetime(2026, 5, 4, 1, 0, 0)
+    s1 = streams.read_stream(spark, src, ckpt, start="AT_TIMESTAMP", at=at)
+    runner.run_to_end(runner.start_to_files(s1, out, ckpt))
+    rest.write.mode("append").parquet(src)
+    # A restart asking for everything still resumes from the saved position.
+    s2 = streams.read_stream(spark, src, ckpt, start="TRIM_HORIZON")
+    runner.run_to_end(runner.start_to_files(s2, out, ckpt))
+    got = spark.read.parquet(out)
+    want = raw.where(F.col("arrival_ts") >= F.lit(at))
+    assert got.count() == want.count()
+    assert got.select("shard", "seq").distinct().count() == want.select("shard", "seq").distinct().count()
