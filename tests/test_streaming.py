@@ -97,3 +97,37 @@ def test_start_position_is_fixed_at_first_start(spark, sf01):
     want = raw.where(F.col("arrival_ts") >= F.lit(at))
     assert got.count() == want.count()
     assert got.select("shard", "seq").distinct().count() == want.select("shard", "seq").distinct().count()
+
+
+def test_dead_letter_split_on_a_stream(spark, sf01):
+    from quayside.operators import routing
+    from quayside.streaming.routing import split_to_folders
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    msgs = read_table(spark, sf01, "user_messages")
+    _write_in_arrival_order(msgs, src, 3, order=("ts", "message_id"))
+    tagged = routing.validate(_stream(spark, src))
+    main, dead = os.path.join(work, "main"), os.path.join(work, "dead")
+    q = split_to_folders(tagged, "outcome", {"SUCCESS": main, "ERROR": dead}, os.path.join(work, "ckpt"))
+    runner.run_to_end(q)
+    m, d = spark.read.parquet(main), spark.read.parquet(dead)
+    assert "outcome" not in m.columns and "outcome" not in d.columns
+    assert m.count() + d.count() == msgs.count()
+    assert d.count() == msgs.where(F.col("message") == "Poison").count()
+
+
+def test_envelope_dedup_stream_resumes(spark, sf01):
+    from quayside.operators import envelopes
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    raw = read_table(spark, sf01, "telemetry_records")
+    _write_in_arrival_order(raw, src, 2)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    runner.run_to_end(runner.start_to_files(envelopes.dedup_records(_stream(spark, src), watermark="10 minutes"),
+                                            out, ckpt))
+    runner.run_to_end(runner.start_to_files(envelopes.dedup_records(_stream(spark, src), watermark="10 minutes"),
+                                            out, ckpt))
+    got = spark.read.parquet(out)
+    assert got.count() == raw.select("shard", "seq").distinct().count()
