@@ -31,7 +31,6 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from quayside.functions.time import floor_time
 from quayside.operators import ordered, telemetry
-from quayside.session import checkpoint_root
 
 #: Event codes with the labels the driving-event messages carry.
 EVENT_LABELS = {
@@ -157,11 +156,6 @@ def per_record_events(hist: DataFrame, delta: float = 10.0, limit: float = 50.0)
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def label_of(code: Column) -> Column:
     mapping = F.create_map(*[F.lit(x) for kv in EVENT_LABELS.items() for x in kv])
     return mapping[code]
@@ -177,12 +171,11 @@ def detect_driving_events(
 ) -> DataFrame:
     """All driving events of raw telemetry envelopes, one row per event.
 
-    The decoded records with their history feed two branches (the idle fold
-    and the per-record events). They are checkpointed once, a slim table of a
-    few numeric columns, so the payloads are parsed and shuffled a single time
-    and the lineage after that point no longer reaches back to the source.
+    The decoded records are checkpointed inside the ordered scan (a slim table
+    of a few numeric columns), so the payloads are parsed and shuffled a
+    single time; the idle fold and the per-record events both start from it.
     """
-    hist = _materialize(with_history(decoded_records(raw, segment_ms)))
+    hist = with_history(decoded_records(raw, segment_ms))
     idle = idle_events(hist, idle_ms, extra=["gnss_x", "gnss_y"]).select(
         "drive_id", "shard", "seq", "event_ts", "gnss_x", "gnss_y", F.lit("IDLE_ENGINE").alias("event_type"))
     rest = per_record_events(hist, delta, limit)
@@ -236,7 +229,7 @@ def trip_summary(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
     counts come from the same checkpointed history, and each reduces to one
     row per drive before they are joined.
     """
-    hist = _materialize(with_history(decoded_records(raw, segment_ms)))
+    hist = with_history(decoded_records(raw, segment_ms))
     step = F.sqrt((F.col("gnss_x") - F.col("_prev.gnss_x")) ** 2 + (F.col("gnss_y") - F.col("_prev.gnss_y")) ** 2)
     trips = hist.groupBy("drive_id").agg(
         F.count(F.lit(1)).alias("records"),

@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import checkpoint_root
+
 _B = "_seg_bucket"
 
 
@@ -59,7 +61,9 @@ def scan_earlier(
 
     If the input is already hash-partitioned on ``(*keys, bucket)`` (see
     :func:`cluster_segments`), the segment window and the summary reuse that
-    partitioning and the rows themselves are shuffled only once.
+    partitioning and the rows themselves are shuffled only once. The input is
+    checkpointed (eagerly, into ``spark.checkpoint.dir``) so that both
+    consumers read it once; this is a batch operator.
     """
     keys = list(keys)
     order_cols = [F.col(c).desc() if descending else F.col(c) for c in order]
@@ -67,6 +71,11 @@ def scan_earlier(
     d = df.withColumnRenamed(bucket, _B)
     for name, _kind, value in specs:
         d = d.withColumn(f"_val_{name}", value)
+    # The rows feed two consumers (the in-segment window and the segment
+    # summary). A reliable checkpoint computes them once, keeps their hash
+    # partitioning for both, and cuts the lineage back to the source.
+    checkpoint_root(d.sparkSession)
+    d = d.checkpoint(eager=True)
 
     seg = Window.partitionBy(*keys, _B).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     for name, kind, _ in specs:
