@@ -31,16 +31,24 @@ from quayside.session import checkpoint_root
 _B = "_seg_bucket"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = None
-    renamed = right
-    for c in cols:
-        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*[f"_r_{c}" for c in cols])
+def checkpoint_clustered(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably and keep its hash partitioning for later steps.
+
+    Adaptive execution hides a plan's partitioning from ``checkpoint``, which
+    would make every later keyed step shuffle the checkpointed rows again. The
+    checkpoint job is therefore planned without it (it runs one shuffle with
+    ``spark.sql.shuffle.partitions`` partitions); the setting is restored right
+    after, so every later step still re-plans adaptively.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def scan_earlier(
@@ -57,7 +65,8 @@ def scan_earlier(
     the latest earlier row whose value is not null), ``"max"`` or ``"sum"``.
     With ``descending`` the order is reversed, so "earlier" means later. ``bucket``
     names a column that is non-decreasing in ``order`` within each key (see
-    :func:`time_segment`); rows tied in ``order`` must not occur.
+    :func:`time_segment`); rows tied in ``order`` must not occur, and key and
+    bucket values must not be null.
 
     If the input is already hash-partitioned on ``(*keys, bucket)`` (see
     :func:`cluster_segments`), the segment window and the summary reuse that
@@ -65,17 +74,22 @@ def scan_earlier(
     checkpointed (eagerly, into ``spark.checkpoint.dir``) so that both
     consumers read it once; this is a batch operator.
     """
-    keys = list(keys)
-    order_cols = [F.col(c).desc() if descending else F.col(c) for c in order]
-    bucket_order = F.col(_B).desc() if descending else F.col(_B)
-    d = df.withColumnRenamed(bucket, _B)
+    # Keys and bucket get private names: the checkpoint below then records a
+    # partitioning on exactly the attributes it outputs.
+    d = df
     for name, _kind, value in specs:
         d = d.withColumn(f"_val_{name}", value)
+    key_names = list(keys)
+    keys = [f"_seg_key{i}" for i in range(len(key_names))]
+    for src, dst in zip(key_names, keys):
+        d = d.withColumnRenamed(src, dst)
+    order_cols = [F.col(c).desc() if descending else F.col(c) for c in order]
+    bucket_order = F.col(_B).desc() if descending else F.col(_B)
+    d = d.withColumnRenamed(bucket, _B)
     # The rows feed two consumers (the in-segment window and the segment
     # summary). A reliable checkpoint computes them once, keeps their hash
     # partitioning for both, and cuts the lineage back to the source.
-    checkpoint_root(d.sparkSession)
-    d = d.checkpoint(eager=True)
+    d = checkpoint_clustered(d)
 
     seg = Window.partitionBy(*keys, _B).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     for name, kind, _ in specs:
@@ -107,7 +121,9 @@ def scan_earlier(
         carry_cols.append(carry.over(across).alias(f"_carry_{name}"))
     carry = summary.select(*keys, _B, *carry_cols)
 
-    out = _null_safe_join(d, carry, [*keys, _B])
+    # A plain equi-join on the clustering columns: the big side is already
+    # hash-partitioned on them, so only the small carry table moves.
+    out = d.join(carry, [*keys, _B], "left")
     for name, kind, _ in specs:
         inner, carried = F.col(f"_in_{name}"), F.col(f"_carry_{name}")
         if kind == "last":
@@ -120,7 +136,10 @@ def scan_earlier(
     drop = []
     for name, _, _ in specs:
         drop += [f"_val_{name}", f"_in_{name}", f"_carry_{name}"]
-    return out.drop(*drop).withColumnRenamed(_B, bucket)
+    out = out.drop(*drop).withColumnRenamed(_B, bucket)
+    for src, dst in zip(key_names, keys):
+        out = out.withColumnRenamed(dst, src)
+    return out
 
 
 #: Session setting that overrides the default segment width of keyed scans, in milliseconds.
