@@ -127,3 +127,40 @@ def detect_driving_events_stream(raw: DataFrame, user_id: int = 1, idle_ms: int
     return d.groupBy("drive_id").applyInPandasWithState(
         _detector(user_id, idle_ms, delta, limit), EVENT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
+
+
+def run_driving_event_service(raw: DataFrame, checkpoint: str, quarantine_path: str,
+                              client_factory, batch_size: int = 10, available_now: bool = True,
+                              every: str = "10 seconds", user_id: int = 1):
+    """The streaming driving-event service: quarantine, detect, and deliver one message per event.
+
+    Two queries share the source: one lands undecodable envelopes in the
+    quarantine folder, the other keeps per-drive state and sends every event
+    as one queue message (JSON body, stable message id from shard, seq and
+    event type) through ``client_factory`` in each micro-batch. Both resume
+    from their checkpoints, so a restart neither loses nor repeats events:
+    a replayed batch re-sends the same ids, which the queue de-duplicates.
+    Returns the two started queries.
+    """
+    from pyspark.sql import functions as F
+
+    from quayside.sinks import delivery
+    from quayside.streaming import runner
+
+    d = telemetry.with_variant(raw.select("shard", "seq", "arrival_ts", "payload"))
+    bad = d.where(~telemetry.decodable(d)).select("shard", "seq", "arrival_ts", "payload")
+    quarantine = runner.start_to_files(bad, quarantine_path, f"{checkpoint.rstrip('/')}/quarantine",
+                                       available_now=available_now, every=every)
+    events = detect_driving_events_stream(raw, user_id=user_id)
+    body = F.to_json(F.struct("drive_id", "shard", "seq", "event_ts", "event_type", "label", "user_id",
+                              "gnss_x", "gnss_y"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
+                                                    "timeZone": "UTC"})
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        msgs = batch.select(delivery.message_id("shard", "seq", "event_type").alias("message_id"),
+                            body.alias("body"))
+        delivery.deliver(msgs, "body", client_factory, batch_size).write.format("noop").mode("overwrite").save()
+
+    sender = runner.start_foreach_batch(events, send, f"{checkpoint.rstrip('/')}/events",
+                                        available_now=available_now, every=every)
+    return quarantine, sender

@@ -131,3 +131,27 @@ def test_envelope_dedup_stream_resumes(spark, sf01):
                                             out, ckpt))
     got = spark.read.parquet(out)
     assert got.count() == raw.select("shard", "seq").distinct().count()
+
+
+def test_driving_event_service_delivers_each_event_once(spark, sf01):
+    from quayside.sinks.delivery import DirectoryClient
+    from quayside.streaming.driving import run_driving_event_service
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    raw = read_table(spark, sf01, "telemetry_records")
+    _write_in_arrival_order(raw, src, 3)
+    inbox = os.path.join(work, "queue")
+    qa, qb = run_driving_event_service(_stream(spark, src), os.path.join(work, "ckpt"), os.path.join(work, "bad"),
+                                       lambda: DirectoryClient(inbox))
+    runner.run_to_end(qa)
+    runner.run_to_end(qb)
+    sent = spark.read.json(inbox)
+    want = driving.detect_driving_events(raw)
+    assert sent.count() == want.count()
+    assert sorted(map(tuple, sent.select("shard", "seq", "event_type").collect())) == sorted(
+        map(tuple, want.select("shard", "seq", "event_type").collect()))
+    from quayside.operators import telemetry
+
+    bad = spark.read.parquet(os.path.join(work, "bad"))
+    assert bad.select("shard", "seq").distinct().count() == telemetry.quarantine(raw).count()
