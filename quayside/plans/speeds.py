@@ -42,5 +42,5 @@ def speed_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moving average of speed per record id, in arrival order."""
     r = _records(spark, base_dir).dropDuplicates(["seq"])
     r = r.where(F.col("speed").isNotNull() & ~F.isnan("speed"))
-    out = running.ewma_per_row(r, "record_id", "speed", ORDER)
+    out = running.ewma_per_row(r, "record_id", "speed", ORDER, "arrival_ts")
     return out.select("seq", "record_id", "speed", F.col("ewma").alias("ewma_speed"))

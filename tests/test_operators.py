@@ -37,7 +37,7 @@ def test_ewma_example(spark):
                                "seq long, arrival_ts timestamp, speed double")
     terms = running.ewma_terms(df, "speed", ["arrival_ts", "seq"], "arrival_ts")
     assert math.isclose(terms.agg(F.sum("ewma_term")).collect()[0][0], 30.0)
-    per_row = running.ewma_per_row(df.withColumn("k", F.lit("a")), "k", "speed", ["arrival_ts", "seq"])
+    per_row = running.ewma_per_row(df.withColumn("k", F.lit("a")), "k", "speed", ["arrival_ts", "seq"], "arrival_ts")
     assert [round(r.ewma, 9) for r in per_row.orderBy("seq").collect()] == [10.0, 20.0, 30.0]
     after = routing.above_limit(df)
     assert math.isclose(running.ewma_terms(after, "speed", ["arrival_ts", "seq"], "arrival_ts")
@@ -222,3 +222,17 @@ def test_start_positions(spark):
         streams.from_position(df, "EARLIEST")
 
 
+
+
+def test_ewma_blocks_match_a_plain_loop(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [(i, ts(i * 0.7), "hot" if i % 4 else f"k{i % 7}", rnd.uniform(60, 150)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq long, arrival_ts timestamp, record_id string, speed double")
+    got = {r.seq: r.ewma for r in running.ewma_per_row(df, "record_id", "speed", ["arrival_ts", "seq"],
+                                                       "arrival_ts", block=64).collect()}
+    avg = {}
+    for seq, _, key, x in rows:
+        avg[key] = 0.9 * avg.get(key, 0.0) + 0.1 * x
+        assert math.isclose(got[seq], avg[key], rel_tol=1e-9), (seq, got[seq], avg[key])
