@@ -236,3 +236,18 @@ def test_ewma_blocks_match_a_plain_loop(spark):
     for seq, _, key, x in rows:
         avg[key] = 0.9 * avg.get(key, 0.0) + 0.1 * x
         assert math.isclose(got[seq], avg[key], rel_tol=1e-9), (seq, got[seq], avg[key])
+
+
+def test_strict_decode_success_and_failure(spark):
+    from quayside.operators import telemetry
+
+    good = [(0, 1, ts(0), '{"velocity": "12.5", "driveId": 7, "invasion": {"lane": "Solid"}, "extra": 1}'),
+            (0, 2, ts(1), '{"velocity": null, "collision": null}')]
+    df = spark.createDataFrame(good, "shard int, seq long, arrival_ts timestamp, payload string")
+    rows = {r.seq: r for r in telemetry.decode_strict(df).collect()}
+    assert rows[1].velocity == 12.5 and rows[1].drive_id == 7 and json.loads(rows[1].invasion) == {"lane": "Solid"}
+    assert rows[2].velocity == 0.0 and rows[2].collision == "null" and rows[2].invasion is None
+    # A made-up truncated payload fails the whole job, naming the record.
+    bad = spark.createDataFrame(good + [(3, 9, ts(2), '{"vel')], "shard int, seq long, arrival_ts timestamp, payload string")
+    with pytest.raises(Exception, match="shard 3 seq 9"):
+        telemetry.decode_strict(bad).collect()

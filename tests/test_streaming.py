@@ -1,5 +1,6 @@
 """Streaming forms give the batch results, and resume after a stop without loss or repeats."""
 
+import math
 import os
 import tempfile
 import time
@@ -155,3 +156,24 @@ def test_driving_event_service_delivers_each_event_once(spark, sf01):
 
     bad = spark.read.parquet(os.path.join(work, "bad"))
     assert bad.select("shard", "seq").distinct().count() == telemetry.quarantine(raw).count()
+
+
+def test_stream_window_minimum_closed_windows_match_batch(spark, sf01):
+    from quayside.operators import windows
+    from quayside.streaming.windows import window_min_stream
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    ticks = read_table(spark, sf01, "price_ticks").dropDuplicates(["shard", "seq"])
+    # Arrival order equals event order here, so no row is late in either form.
+    ordered_ticks = ticks.withColumn("event_time", F.col("arrival_ts"))
+    _write_in_arrival_order(ordered_ticks, src, 3)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stream = window_min_stream(_stream(spark, src), "ticker", "price", "event_time", "30 seconds")
+    runner.run_to_end(runner.start_to_files(stream, out, ckpt))
+    got = {(r.ticker, r.window_start): r.min_price for r in spark.read.parquet(out).collect()}
+    want = {(r.ticker, r.window_start): r.min_price
+            for r in windows.min_price(ordered_ticks, "event_time", "30 seconds").collect()}
+    assert got and set(got) <= set(want)
+    for k, v in got.items():
+        assert (v is None and want[k] is None) or v == want[k] or (math.isnan(v) and math.isnan(want[k]))
