@@ -251,3 +251,25 @@ def test_strict_decode_success_and_failure(spark):
     bad = spark.createDataFrame(good + [(3, 9, ts(2), '{"vel')], "shard int, seq long, arrival_ts timestamp, payload string")
     with pytest.raises(Exception, match="shard 3 seq 9"):
         telemetry.decode_strict(bad).collect()
+
+
+def test_running_count_example(spark):
+    df = spark.createDataFrame([(0, ts(0), "a"), (1, ts(1), "b"), (2, ts(2), "a")],
+                               "seq long, record_ts timestamp, device_type string")
+    out = running.running_count(df, "device_type", ["record_ts", "seq"], "record_ts")
+    assert sorted((r.device_type, r.running_count, r.seq) for r in out.collect()) == [
+        ("a", 1, 0), ("a", 2, 2), ("b", 1, 1)]
+
+
+def test_alarm_thresholds_are_strict_high_and_inclusive_low(spark):
+    rows = [("a", ts(60 * i), 80.0) for i in range(5)] + [("b", ts(60 * i), 20.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "application string, period_start timestamp, avg_value double")
+    assert sorted((r.application, r.alarm) for r in metrics.threshold_alarms(df).collect()) == [("b", "SCALE_IN")]
+
+
+def test_vehicle_window_stamp_is_last_millisecond(spark):
+    df = spark.createDataFrame([(1, "V1", {"speed": 10}, ["a"], dt.datetime(1970, 1, 1, 0, 0, 5))],
+                               "event_id long, vin string, sensor_data map<string,bigint>, "
+                               "warning_lights array<string>, arrival_ts timestamp")
+    out = vehicles.sensor_averages(df).select((F.unix_millis("window_end") - 1).alias("ms")).collect()
+    assert out[0].ms == 9999

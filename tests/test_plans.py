@@ -35,3 +35,24 @@ def test_decode_reads_only_envelope_columns(spark, sf01):
     plan = _plan(driving.detect_overspeed(raw).select("seq", F.col("velocity")))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "partition_key" not in schema
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+def test_expression_jobs_run_no_python(spark, sf01):
+    from quayside.plans import fleet, prices, sensors, telemetry, trades, vehicles
+
+    for job in (telemetry.telemetry_decode_lenient, telemetry.overspeed_detection, prices.json_export,
+                prices.tumbling_price_minimum, sensors.fahrenheit_readings, vehicles.vehicle_sensor_averages,
+                trades.versioned_decode, fleet.metric_rollup, telemetry.driving_events):
+        plan = _plan(job(spark, sf01))
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_keyed_scans_have_no_single_partition_exchange(spark, sf01):
+    from quayside.plans import sessions
+
+    for df in (driving.with_history(driving.decoded_records(read_table(spark, sf01, "telemetry_records"))),
+               sessions.running_device_count(spark, sf01)):
+        assert "SinglePartition" not in _plan(df)
