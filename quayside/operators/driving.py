@@ -68,7 +68,7 @@ def with_history(records: DataFrame) -> DataFrame:
     """Add the previous record (velocity, position) and the last moving record before each row."""
     v = F.col("velocity")
     specs = [
-        ("_prev", "last", F.struct(v.alias("velocity"), F.col("gnss_x"), F.col("gnss_y"))),
+        ("_prev", "last", F.struct(v.alias("velocity"), F.col("gnss_x"), F.col("gnss_y"), F.col("arrival_ts"))),
         ("_run", "last", F.when(v != 0, F.struct(F.col("arrival_ts"), F.col("seq")))),
     ]
     return ordered.scan_earlier(records, ["drive_id"], ORDER, specs, SEGMENT)
@@ -251,3 +251,19 @@ def trip_summary(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
         "drive_id", "records", "first_arrival", "last_arrival", "max_velocity", "distance",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("idle_events", "rapid_events", "overspeed_events", "invasion_events")])
+
+
+def idle_time(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
+    """Seconds spent idling per drive and UTC hour.
+
+    A record with zero velocity starts an idle interval that lasts until the
+    drive's next record; the interval is counted in the hour of its end (the
+    next record's arrival). Intervals come from the previous-record scan, so
+    the work stays spread over segments even for a very busy drive.
+    """
+    hist = with_history(decoded_records(raw, segment_ms))
+    idle = hist.where(F.col("_prev.velocity") == 0).select(
+        "drive_id", floor_time("arrival_ts", 3_600_000).alias("hour"),
+        ((F.unix_millis("arrival_ts") - F.unix_millis(F.col("_prev.arrival_ts"))) / 1000.0).alias("seconds"))
+    return idle.groupBy("drive_id", "hour").agg(F.sum("seconds").alias("idle_seconds"),
+                                                F.count(F.lit(1)).alias("idle_intervals"))

@@ -208,3 +208,17 @@ def branch_windows(df: DataFrame, branches: dict[str, tuple[str, str, str | None
         F.timestamp_millis(F.col("_bw.start_ms")).alias("window_start"),
         F.timestamp_millis(F.col("_bw.end_ms")).alias("window_end"),
     ).drop("_bw")
+
+
+def late_rates(df: DataFrame, key: str, event_col: str, size: str, delay: str, period: str = "1 hour",
+               order=("arrival_ts", "seq"), id_cols=("shard", "seq")) -> DataFrame:
+    """Per key and period of arrival: rows, rows a tumbling window would drop as late, and their share.
+
+    Useful to size a watermark delay: the share falls as the delay grows.
+    """
+    d = with_replayed_watermark(df, event_col, delay, order, id_cols)
+    d = assign_windows(d, event_col, size)
+    late = F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark"))
+    per = d.groupBy(F.col(key), F.window(order[0], period).start.alias("period_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
+    return per.withColumn("late_rate", F.col("late_rows") / F.col("rows"))

@@ -62,6 +62,11 @@ def late_row_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return late.select("shard", "seq", "ticker", "event_time", "arrival_ts", "window_end", "watermark")
 
 
+def late_rate_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker and hour of arrival: ticks the 30 s window with a 10 s watermark drops, and their share."""
+    return windows.late_rates(_ticks(spark, base_dir), "ticker", "event_time", "30 seconds", WATERMARK_DELAY)
+
+
 def text_line_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tumbling minima rendered as ``ticker,price,TimeWindow{start=ms, end=ms}``."""
     mins = tumbling_price_minimum(spark, base_dir)

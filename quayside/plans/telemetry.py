@@ -48,6 +48,11 @@ def drive_trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return driving.trip_summary(_raw(spark, base_dir))
 
 
+def idle_time_by_drive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fuel-waste report: seconds spent idling per drive and hour."""
+    return driving.idle_time(_raw(spark, base_dir))
+
+
 def quarantine_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Producer health: share of undecodable telemetry payloads per hour and shard."""
     return telemetry.quarantine_rates(_raw(spark, base_dir))
