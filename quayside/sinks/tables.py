@@ -62,8 +62,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str], mode: str
 def _append(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str],
             id_cols: Sequence[str] | None) -> None:
     if id_cols and table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*id_cols)
-        df = df.join(stored, list(id_cols), "left_anti")
+        stored = spark.read.parquet(path)
+        if partition_by:
+            # A stored copy of a row sits in the same partition as the row, so
+            # only the partitions this batch writes are read (the semi-join
+            # lets the scan prune the others).
+            touched = df.select(*partition_by).distinct()
+            stored = stored.join(touched, list(partition_by), "left_semi")
+        df = df.join(stored.select(*id_cols), list(id_cols), "left_anti")
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
