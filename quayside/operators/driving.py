@@ -14,13 +14,14 @@ and each record can raise, in this order:
 * ``INVASION``: the ``invasion`` field is a non-empty JSON array or object.
 
 Batch plan: decoded, slim records are de-duplicated with a map-side partial
-aggregate, then hash-partitioned once on ``(drive_id, time segment)``; that
-partitioning carries the previous-record lookup and the run detection (see
-:mod:`quayside.operators.ordered`), so a drive holding a large share of all
-rows is still spread over every task. Idle anchors are a recurrence, solved
-by folding each idle run (a maximal stretch of zero-velocity records) with
-the JVM-side ``aggregate`` higher-order function; only zero-velocity rows
-take part in that second shuffle.
+aggregate, then hash-partitioned once on ``(drive_id, time segment)`` and
+checkpointed; that partitioning carries the previous-record lookup and the
+run detection (see :mod:`quayside.operators.ordered`), so a drive holding a
+large share of all rows is still spread over every task. Idle anchors are a
+recurrence, solved by folding each idle run (a maximal stretch of
+zero-velocity records of a drive) with the JVM-side ``aggregate``
+higher-order function; only zero-velocity rows take part in that second
+shuffle, and one run is as long as one stop of one vehicle.
 """
 
 from __future__ import annotations
@@ -89,14 +90,6 @@ def speed_changes(hist: DataFrame, delta: float = 10.0) -> DataFrame:
     )
 
 
-_HIT = StructType([
-    StructField("ms", LongType()),
-    StructField("seq", LongType()),
-    StructField("shard", LongType()),
-    StructField("anchor_ms", LongType()),
-])
-
-
 def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None = None) -> DataFrame:
     """Idle events from zero-velocity rows, one fold per idle run.
 
