@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.time import utc_format
@@ -35,10 +34,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "j
                       mode: str = "append", options: dict | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by the ``by`` columns.
 
-    Rows are first clustered on the partition columns so each task writes to
-    few folders, which keeps the file count near one per partition per task.
+    Rows are clustered on the partition columns with a rebalance hint: adaptive
+    execution keeps a folder's rows together (few files per folder) but splits
+    a folder that holds a large share of the rows over several tasks, and
+    merges small ones. A plain hash repartition would put every row of a hot
+    folder (one outcome, one hour, one sensor) into a single task.
     """
-    writer = df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).format(fmt)
+    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
