@@ -13,7 +13,7 @@ from quayside.sources import generate
 
 
 def test_generated_rows_do_not_depend_on_partitioning(spark):
-    fields = {"ticker": generate.Choice(("AAPL", "AMZN", "MSFT")), "price": generate.Uniform(10, 100, 2),
+    fields = {"ticker": generate.Choice(("KXM", "QVRA", "TIBR")), "price": generate.Uniform(10, 100, 2),
               "vin": generate.Formatted("V%08d", 100)}
     a = generate.generate(spark, fields, rows=200, seed=7)
     b = generate.generate(spark, fields, rows=200, seed=7).repartition(13)

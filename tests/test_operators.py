@@ -60,7 +60,7 @@ def test_running_count_across_segments(spark):
     assert [got[s] for s in tv] == list(range(1, len(tv) + 1))
 
 
-def test_merge_summaries_reference_vectors(spark):
+def test_merge_summaries_known_vectors(spark):
     parts = spark.createDataFrame(
         [("r", 20.0, 10, ts(0.1)), ("r", 40.0, 20, ts(0.2))],
         "room string, temperature double, sample_count long, last_sample_time timestamp")
