@@ -77,3 +77,18 @@ def test_series_in_time_order(spark, sf01):
     out = sensors.temperature_series_export(spark, sf01)
     assert out.count() == read_table(spark, sf01, "sensor_readings").where("temperature IS NOT NULL").select(
         "reading_id").distinct().count()
+
+
+def test_land_with_commit_on_complete_readings(spark, sf01, tmp_path):
+    import os
+
+    readings = read_table(spark, sf01, "sensor_readings").where("temperature IS NOT NULL")
+    out = str(tmp_path / "files")
+    back = sensors.land_with_commit(spark, readings, out)
+    assert back.count() == readings.count()
+    assert sorted(map(tuple, back.select("sensor_id", "temperature", "time").collect())) == sorted(
+        map(tuple, readings.select("sensor_id", "temperature", "measurement_time").collect()))
+    ready = {r.sensor_id for r in sensors.partition_readiness(readings).where("committed").collect()}
+    marked = {int(d.split("=")[1]) for d in os.listdir(out)
+              if d.startswith("sensor_id=") and os.path.exists(os.path.join(out, d, "_SUCCESS"))}
+    assert marked == ready and ready
