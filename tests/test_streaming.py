@@ -177,3 +177,25 @@ def test_stream_window_minimum_closed_windows_match_batch(spark, sf01):
     assert got and set(got) <= set(want)
     for k, v in got.items():
         assert (v is None and want[k] is None) or v == want[k] or (math.isnan(v) and math.isnan(want[k]))
+
+
+def test_file_landing_restart_neither_loses_nor_repeats(spark, sf01):
+    from quayside.streaming.files import land_hourly_json_lines, land_time_buckets
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    ticks = read_table(spark, sf01, "price_ticks")
+    first = ticks.where(F.col("arrival_ts") < F.lit("2026-05-04 03:00:00").cast("timestamp"))
+    rest = ticks.where(F.col("arrival_ts") >= F.lit("2026-05-04 03:00:00").cast("timestamp"))
+    _write_in_arrival_order(first, src, 2)
+    lines, buckets = os.path.join(work, "lines"), os.path.join(work, "buckets")
+    for _ in range(2):  # the second run of the same checkpoint finds nothing new
+        runner.run_to_end(land_hourly_json_lines(_stream(spark, src), lines, os.path.join(work, "ck1")))
+        runner.run_to_end(land_time_buckets(_stream(spark, src), "event_time", buckets, os.path.join(work, "ck2")))
+    _write_in_arrival_order(rest, src, 2)
+    runner.run_to_end(land_hourly_json_lines(_stream(spark, src), lines, os.path.join(work, "ck1")))
+    runner.run_to_end(land_time_buckets(_stream(spark, src), "event_time", buckets, os.path.join(work, "ck2")))
+    assert spark.read.text(lines).count() == ticks.count()
+    landed = spark.read.parquet(buckets)
+    assert landed.count() == ticks.count()
+    assert landed.select("shard", "seq").distinct().count() == ticks.select("shard", "seq").distinct().count()
