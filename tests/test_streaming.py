@@ -199,3 +199,29 @@ def test_file_landing_restart_neither_loses_nor_repeats(spark, sf01):
     landed = spark.read.parquet(buckets)
     assert landed.count() == ticks.count()
     assert landed.select("shard", "seq").distinct().count() == ticks.select("shard", "seq").distinct().count()
+
+
+def test_stream_upsert_keeps_last_record_per_symbol(spark, sf01):
+    from pyspark.sql import Window as W
+
+    from quayside.functions.time import iso_utc_ms
+    from quayside.plans import prices
+    from quayside.streaming.tables import stream_to_table
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    ticks = read_table(spark, sf01, "price_ticks")
+    _write_in_arrival_order(ticks, src, 3)
+    s = _stream(spark, src)
+    shaped = s.select(
+        *[c.alias(n) for c, n in zip(
+            [iso_utc_ms("event_time"), F.col("ticker"), F.col("price").cast("float"), F.col("volume")],
+            prices.TABLE_COLUMNS)],
+        F.col("arrival_ts").alias("_arrival_ts"), F.col("seq").alias("_seq"))
+    table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
+    runner.run_to_end(stream_to_table(shaped, table, ckpt, ["symbol"], mode="upsert", keys=["symbol"],
+                                      order_by=["_arrival_ts", "_seq"]))
+    got = sorted(map(tuple, spark.read.parquet(table).select(*prices.TABLE_COLUMNS).collect()), key=repr)
+    last = ticks.withColumn("_r", F.row_number().over(W.partitionBy("ticker").orderBy(F.desc("arrival_ts"), F.desc("seq"))))
+    want = sorted(map(tuple, prices.price_table_rows(last.where("_r = 1")).collect()), key=repr)
+    assert len(got) == len(want) and repr(got) == repr(want)
