@@ -18,10 +18,11 @@ aggregate, then hash-partitioned once on ``(drive_id, time segment)`` and
 checkpointed; that partitioning carries the previous-record lookup and the
 run detection (see :mod:`quayside.operators.ordered`), so a drive holding a
 large share of all rows is still spread over every task. Idle anchors are a
-recurrence, solved by folding each idle run (a maximal stretch of
-zero-velocity records of a drive) with the JVM-side ``aggregate``
-higher-order function; only zero-velocity rows take part in that second
-shuffle, and one run is as long as one stop of one vehicle.
+recurrence over each idle run (a maximal stretch of zero-velocity records of
+a drive). Runs up to ``FOLD_LIMIT`` records are folded one per task with the
+JVM-side ``aggregate`` higher-order function; longer runs are solved chunk by
+chunk with pointer doubling (:mod:`quayside.operators.idle`), so no task
+holds an unbounded run. Only zero-velocity rows take part in that work.
 """
 
 from __future__ import annotations
@@ -90,22 +91,54 @@ def speed_changes(hist: DataFrame, delta: float = 10.0) -> DataFrame:
     )
 
 
-def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None = None) -> DataFrame:
-    """Idle events from zero-velocity rows, one fold per idle run.
+#: Idle runs with more zero-velocity records than this are not folded in one
+#: task but solved chunk by chunk (see :mod:`quayside.operators.idle`).
+FOLD_LIMIT = 20_000
 
-    Returns ``drive_id, shard, seq, event_ts, anchor_ts`` and the ``extra``
-    columns of the emitting record.
+
+def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None = None,
+                fold_limit: int = FOLD_LIMIT) -> DataFrame:
+    """Idle events from zero-velocity rows.
+
+    Runs of at most ``fold_limit`` records are folded in one task each (a
+    linear pass). Longer runs go through the chunked pointer-doubling path,
+    which never holds a whole run in one task. Returns ``drive_id, shard,
+    seq, event_ts, anchor_ts`` and the ``extra`` columns of the emitting
+    record.
     """
     extra = extra or []
+    rid = F.concat_ws("|", F.col("drive_id").cast("string"),
+                      F.coalesce(F.unix_micros(F.col("_run.arrival_ts")).cast("string"), F.lit("start")),
+                      F.coalesce(F.col("_run.seq").cast("string"), F.lit("")))
     zeros = hist.where(F.col("velocity") == 0).select(
-        "drive_id", "_run",
-        F.struct(
-            F.unix_millis("arrival_ts").alias("ms"), F.col("seq"),
-            F.col("shard").cast("long").alias("shard"),
-            *[F.col(c) for c in extra],
-        ).alias("rec"),
+        "drive_id", rid.alias("_rid"), F.unix_millis("arrival_ts").alias("ms"), "seq",
+        F.col("shard").cast("long").alias("shard"), *extra)
+    sizes = zeros.groupBy("_rid").agg(F.count(F.lit(1)).alias("_n"))
+    longest = sizes.agg(F.max("_n")).collect()[0][0] or 0
+    if longest <= fold_limit:
+        hits = _fold_runs(zeros, idle_ms, extra, hist)
+    else:
+        from quayside.operators.idle import long_run_idle_hits
+
+        sized = zeros.join(sizes, "_rid")
+        short = sized.where(F.col("_n") <= fold_limit).drop("_n")
+        long = sized.where(F.col("_n") > fold_limit).drop("_n")
+        hits = _fold_runs(short, idle_ms, extra, hist)
+        hits = hits.unionByName(long_run_idle_hits(long, idle_ms, extra).select(*hits.columns))
+    return hits.select(
+        "drive_id",
+        F.col("shard").cast("int").alias("shard"),
+        F.col("seq"),
+        F.timestamp_millis(F.col("ms")).alias("event_ts"),
+        F.timestamp_millis(F.col("anchor_ms")).alias("anchor_ts"),
+        *extra,
     )
-    runs = zeros.groupBy("drive_id", "_run").agg(F.array_sort(F.collect_list("rec")).alias("recs"))
+
+
+def _fold_runs(zeros: DataFrame, idle_ms: int, extra: list[str], hist: DataFrame) -> DataFrame:
+    """Fold each run's sorted records with the JVM ``aggregate`` function."""
+    recs = zeros.select("drive_id", "_rid", F.struct("ms", "seq", "shard", *extra).alias("rec"))
+    runs = recs.groupBy("drive_id", "_rid").agg(F.array_sort(F.collect_list("rec")).alias("recs"))
     rec_type = StructType([
         StructField("ms", LongType()), StructField("seq", LongType()), StructField("shard", LongType()),
     ] + [StructField(c, hist.schema[c].dataType) for c in extra] + [StructField("anchor_ms", LongType())])
@@ -122,15 +155,8 @@ def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None
             .otherwise(acc)
         )
 
-    hits = runs.select("drive_id", F.explode(F.aggregate("recs", init, step, lambda acc: acc["hits"])).alias("h"))
-    return hits.select(
-        "drive_id",
-        F.col("h.shard").cast("int").alias("shard"),
-        F.col("h.seq").alias("seq"),
-        F.timestamp_millis(F.col("h.ms")).alias("event_ts"),
-        F.timestamp_millis(F.col("h.anchor_ms")).alias("anchor_ts"),
-        *[F.col(f"h.{c}").alias(c) for c in extra],
-    )
+    h = runs.select("drive_id", F.explode(F.aggregate("recs", init, step, lambda acc: acc["hits"])).alias("h"))
+    return h.select("drive_id", "h.shard", "h.seq", "h.ms", "h.anchor_ms", *[F.col(f"h.{c}").alias(c) for c in extra])
 
 
 def per_record_events(hist: DataFrame, delta: float = 10.0, limit: float = 50.0) -> DataFrame:
@@ -181,9 +207,10 @@ def detect_driving_events(
     )
 
 
-def detect_idle(raw: DataFrame, idle_ms: int = 10_000, segment_ms: int | None = None) -> DataFrame:
+def detect_idle(raw: DataFrame, idle_ms: int = 10_000, segment_ms: int | None = None,
+                fold_limit: int = FOLD_LIMIT) -> DataFrame:
     hist = with_history(decoded_records(raw, segment_ms))
-    return idle_events(hist, idle_ms).select("drive_id", "shard", "seq", "event_ts", "anchor_ts")
+    return idle_events(hist, idle_ms, fold_limit=fold_limit).select("drive_id", "shard", "seq", "event_ts", "anchor_ts")
 
 
 def detect_speed_change(raw: DataFrame, delta: float = 10.0, segment_ms: int | None = None) -> DataFrame:

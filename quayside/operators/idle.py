@@ -1,0 +1,113 @@
+"""Idle anchors over very long idle runs, computed without holding a run in one task.
+
+Within one idle run (consecutive zero-velocity records of a drive) the first
+record is the anchor, and a record emits when it lies at least ``D`` after the
+last emission (or the anchor), which then moves to it. Cut time into
+epoch-aligned chunks of width ``D``. Two emissions are at least ``D`` apart,
+so a chunk holds at most one, and the emission in chunk ``k`` depends only on
+the one in chunk ``k - 1``:
+
+* if chunk ``k - 1`` emitted at offset ``o`` (time minus chunk start), chunk
+  ``k`` emits its first record with offset ``>= o``, if any;
+* otherwise chunk ``k`` emits its first record (the last emission is more
+  than ``D`` back).
+
+So the emissions form a path through a graph whose nodes are the records
+plus one "no emission" node per chunk, each node pointing to its successor
+in the next chunk. Successors come from a window over one chunk at a time;
+the path from the anchor is then expanded by pointer doubling (log2 of the
+run's chunk count rounds of joins). No step holds more than one chunk of one
+run, at the cost of those extra joins, so this path serves only runs too long
+to fold in one task.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quayside.session import checkpoint_root
+
+_NONE = -1  # offset of a chunk's "no emission" node
+
+
+def _node(k, o, seq):
+    return F.struct(k.cast("long").alias("k"), o.cast("long").alias("o"), seq.cast("long").alias("seq"))
+
+
+def long_run_idle_hits(zeros: DataFrame, idle_ms: int, extra: list[str]) -> DataFrame:
+    """Idle events of the given runs, by chunked pointer doubling.
+
+    ``zeros`` holds one row per zero-velocity record with ``drive_id``,
+    ``_rid`` (the run's id, never null), ``ms``, ``seq``, ``shard`` and the
+    ``extra`` columns. Returns ``drive_id, shard, seq, ms, anchor_ms`` and the
+    extra columns of each emitting record.
+    """
+    d = idle_ms
+    pts = zeros.withColumn("_k", F.floor(F.col("ms") / d).cast("long")).withColumn(
+        "_o", F.col("ms") - F.col("_k") * d)
+    runs = pts.groupBy("_rid").agg(
+        F.min(F.struct("ms", "seq")).alias("_first"),
+        F.max("_k").alias("_kmax"),
+    ).withColumn("_k0", F.floor(F.col("_first.ms") / d).cast("long"))
+
+    # Nodes: every record, plus a "no emission" node for each chunk after the anchor's.
+    point_nodes = pts.select("_rid", _node(F.col("_k"), F.col("_o"), F.col("seq")).alias("node"))
+    none_nodes = runs.where(F.col("_kmax") > F.col("_k0")).select(
+        "_rid", F.explode(F.sequence(F.col("_k0") + 1, F.col("_kmax"))).alias("_k")).select(
+        "_rid", _node(F.col("_k"), F.lit(_NONE), F.lit(_NONE)).alias("node"))
+    nodes = point_nodes.unionByName(none_nodes).join(runs.select("_rid", "_kmax"), "_rid")
+
+    # Successor of every node: the first record of the next chunk at or after its offset.
+    queries = nodes.where(F.col("node.k") < F.col("_kmax")).select(
+        "_rid", (F.col("node.k") + 1).alias("_tk"), F.col("node.o").alias("_key"), F.lit(0).alias("_type"),
+        F.lit(0).cast("long").alias("_tseq"), F.col("node").alias("_q"), F.lit(None).alias("_t"))
+    targets = pts.select(
+        "_rid", F.col("_k").alias("_tk"), F.col("_o").alias("_key"), F.lit(1).alias("_type"),
+        F.col("seq").alias("_tseq"), F.lit(None).alias("_q"),
+        _node(F.col("_k"), F.col("_o"), F.col("seq")).alias("_t"))
+    node_type = queries.schema["_q"].dataType
+    queries = queries.withColumn("_t", F.col("_t").cast(node_type))
+    targets = targets.withColumn("_q", F.col("_q").cast(node_type))
+    w = (Window.partitionBy("_rid", "_tk").orderBy("_key", "_type", "_tseq")
+         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    both = queries.unionByName(targets).withColumn("_next", F.first("_t", ignorenulls=True).over(w))
+    jump = both.where(F.col("_type") == 0).select(
+        "_rid", F.col("_q").alias("node"),
+        F.coalesce(F.col("_next"), _node(F.col("_tk"), F.lit(_NONE), F.lit(_NONE))).alias("succ"))
+
+    # Pointer doubling: jumps[r] maps a node to the node 2**r chunks later.
+    # Each round reads the previous one twice, so every round is checkpointed
+    # (reliably) to keep the plans flat.
+    checkpoint_root(zeros.sparkSession)
+    longest = runs.agg(F.max(F.col("_kmax") - F.col("_k0"))).collect()[0][0] or 0
+    rounds = max(1, math.ceil(math.log2(longest + 1)))
+    jumps = [jump.checkpoint(eager=True)]
+    for _ in range(1, rounds):
+        j = jumps[-1]
+        nxt = j.alias("a").join(j.alias("b"), (F.col("a._rid") == F.col("b._rid")) & (F.col("a.succ") == F.col("b.node")))
+        jumps.append(nxt.select(F.col("a._rid").alias("_rid"), F.col("a.node").alias("node"),
+                                F.col("b.succ").alias("succ")).checkpoint(eager=True))
+
+    # Expand the path from the anchor: step m of the path for every m up to the run's length.
+    path = runs.select("_rid", F.lit(0).cast("long").alias("m"),
+                       _node(F.col("_k0"), F.col("_first.ms") - F.col("_k0") * d, F.col("_first.seq")).alias("node"))
+    path = path.checkpoint(eager=True)
+    for r, j in enumerate(jumps):
+        step = 1 << r
+        ext = path.join(j, ["_rid", "node"]).select("_rid", (F.col("m") + step).alias("m"),
+                                                    F.col("succ").alias("node"))
+        path = path.unionByName(ext).checkpoint(eager=True)
+
+    # Emissions are the record nodes after the anchor; each one's anchor is the
+    # record node before it on the path.
+    on_path = path.where(F.col("node.o") >= 0)
+    prev = Window.partitionBy("_rid").orderBy("m")
+    hits = on_path.withColumn("_prev_ms", F.lag(F.col("node.k") * d + F.col("node.o")).over(prev)).where(
+        F.col("m") > 0)
+    keyed = hits.select("_rid", F.col("node.k").alias("_k"), F.col("node.o").alias("_o"),
+                        F.col("node.seq").alias("seq"), F.col("_prev_ms").alias("anchor_ms"))
+    out = keyed.join(pts, ["_rid", "_k", "_o", "seq"])
+    return out.select("drive_id", "shard", "seq", "ms", "anchor_ms", *extra)
