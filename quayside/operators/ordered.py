@@ -21,6 +21,7 @@ Supported aggregates are associative: ``last`` (last non-null value),
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,24 +32,44 @@ from quayside.session import checkpoint_root
 _B = "_seg_bucket"
 
 
+#: Bytes of input per partition aimed for when a job sizes its own shuffles.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions for ``df``: its estimated size over ``target_bytes``, at least one per core.
+
+    The estimate is the optimizer's size statistic (file sizes scaled by the
+    columns kept), so a partition stays near ``target_bytes`` at any scale.
+    """
+    spark = df.sparkSession
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes))
+
+
 def checkpoint_clustered(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` reliably and keep its hash partitioning for later steps.
 
     Adaptive execution hides a plan's partitioning from ``checkpoint``, which
     would make every later keyed step shuffle the checkpointed rows again. The
-    checkpoint job is therefore planned without it (it runs one shuffle with
-    ``spark.sql.shuffle.partitions`` partitions); the setting is restored right
-    after, so every later step still re-plans adaptively.
+    checkpoint job is therefore planned without it, with its shuffles sized by
+    :func:`partitions_for`; both settings are restored right after, so every
+    later step still re-plans adaptively.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    saved = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    n = partitions_for(df)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
     try:
         return df.checkpoint(eager=True)
     finally:
-        spark.conf.set(key, previous)
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def scan_earlier(
