@@ -43,8 +43,12 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
     columns kept), so a partition stays near ``target_bytes`` at any scale.
     """
     spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes))
+    if size >= 2**62:
+        # No size is known (for example rows built in memory): keep the session setting.
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return int(min(max(cores, math.ceil(size / target_bytes)), 1_000_000))
 
 
 def checkpoint_clustered(df: DataFrame) -> DataFrame:
