@@ -37,18 +37,18 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Shuffle partitions for ``df``: its estimated size over ``target_bytes``, at least one per core.
+    """Shuffle partitions for ``df``: its estimated size over ``target_bytes``, bounded.
 
     The estimate is the optimizer's size statistic (file sizes scaled by the
     columns kept), so a partition stays near ``target_bytes`` at any scale.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= 2**62:
-        # No size is known (for example rows built in memory): keep the session setting.
-        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    return int(min(max(cores, math.ceil(size / target_bytes)), 1_000_000))
+    # Between one partition per core and eight times the session setting (an
+    # unknown size, such as rows built in memory, is estimated as huge).
+    return int(min(max(cores, math.ceil(size / target_bytes)), max(cores, 8 * configured)))
 
 
 def checkpoint_clustered(df: DataFrame) -> DataFrame:
