@@ -113,8 +113,13 @@ def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None
     zeros = hist.where(F.col("velocity") == 0).select(
         "drive_id", rid.alias("_rid"), F.unix_millis("arrival_ts").alias("ms"), "seq",
         F.col("shard").cast("long").alias("shard"), *extra)
+    # A run never holds more zero records than its drive: when no drive has
+    # more than ``fold_limit`` of them (checked without the history columns,
+    # so cheaply), every run is folded. Otherwise run sizes decide.
+    busiest = (hist.where(F.col("velocity") == 0).groupBy("drive_id").agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).collect()[0][0] or 0)
     sizes = zeros.groupBy("_rid").agg(F.count(F.lit(1)).alias("_n"))
-    longest = sizes.agg(F.max("_n")).collect()[0][0] or 0
+    longest = busiest if busiest <= fold_limit else (sizes.agg(F.max("_n")).collect()[0][0] or 0)
     if longest <= fold_limit:
         hits = _fold_runs(zeros, idle_ms, extra, hist)
     else:
