@@ -225,3 +225,26 @@ def test_stream_upsert_keeps_last_record_per_symbol(spark, sf01):
     last = ticks.withColumn("_r", F.row_number().over(W.partitionBy("ticker").orderBy(F.desc("arrival_ts"), F.desc("seq"))))
     want = sorted(map(tuple, prices.price_table_rows(last.where("_r = 1")).collect()), key=repr)
     assert len(got) == len(want) and repr(got) == repr(want)
+
+
+def test_running_count_state_survives_restart(spark, sf01):
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    msgs = read_table(spark, sf01, "session_messages").dropDuplicates(["topic_partition", "record_offset"])
+    cut = F.lit("2026-05-04 02:00:00").cast("timestamp")
+    order = ("record_ts", "topic_partition", "record_offset")
+    _write_in_arrival_order(msgs.where(F.col("record_ts") < cut), src, 2, order=order)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+
+    def run():
+        decoded = sessions.decode_sessions(_stream(spark, src))
+        counted = counts.running_count_stream(decoded, "device_type", list(order),
+                                              ["topic_partition", "record_offset", "device_type"])
+        runner.run_to_end(runner.start_to_files(counted, out, ckpt))
+
+    run()
+    _write_in_arrival_order(msgs.where(F.col("record_ts") >= cut), src, 2, order=order)
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in sessions.running_device_count(spark, sf01).collect())
+    assert got == want
