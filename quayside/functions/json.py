@@ -1,7 +1,9 @@
-"""JSON payload helpers on top of Spark's variant type.
+"""JSON helpers on top of Spark's variant type.
 
-A payload is parsed once with ``try_parse_json``; fields are then read from
-the binary variant, which is much cheaper than re-parsing text per field.
+Most jobs parse payloads with ``from_json`` and a schema naming only the
+fields they need. Where a job must accept any JSON type for a field and judge
+it afterwards, the payload is parsed once into a variant with
+``try_parse_json`` and fields are read from the binary variant.
 """
 
 from __future__ import annotations
@@ -18,35 +20,3 @@ def parse(payload: Column | str) -> Column:
 def is_object(v: Column) -> Column:
     """True when the variant holds a JSON object (never null)."""
     return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
-
-
-def number(v: Column, field: str, default: float | None = 0.0) -> Column:
-    """A numeric field as double: a JSON number or a quoted number.
-
-    Absent fields and JSON null read as ``default``.
-    """
-    value = F.try_variant_get(v, f"$.{field}", "double")
-    return value if default is None else F.coalesce(value, F.lit(float(default)))
-
-
-def text(v: Column, field: str) -> Column:
-    """A string field as sent; null when absent or JSON null."""
-    return F.try_variant_get(v, f"$.{field}", "string")
-
-
-def strict_text(v: Column, field: str) -> Column:
-    """A field that must be a JSON string; null for any other JSON type."""
-    sub = F.try_variant_get(v, f"$.{field}", "variant")
-    return F.when(F.schema_of_variant(sub) == F.lit("STRING"), F.try_variant_get(sub, "$", "string"))
-
-
-def json_text(v: Column, field: str) -> Column:
-    """The JSON text of a field's value (``null`` for JSON null); SQL null when absent."""
-    return F.to_json(F.try_variant_get(v, f"$.{field}", "variant"))
-
-
-def non_empty_container(v: Column, field: str) -> Column:
-    """True when the field is a JSON array or object with at least one element."""
-    arr = F.size(F.try_variant_get(v, f"$.{field}", "array<variant>"))
-    obj = F.size(F.try_variant_get(v, f"$.{field}", "map<string,variant>"))
-    return F.coalesce(arr, obj, F.lit(0)) > 0

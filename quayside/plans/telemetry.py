@@ -64,11 +64,15 @@ def telemetry_decode_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def telemetry_decode_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decodable payloads only; the others are what :func:`telemetry_quarantine` lists."""
+    """Decodable payloads; the undecodable ones are written to a dead-letter folder first.
+
+    The dead letters are the (few) rows that fail the object check, written
+    once under a fresh folder of the run; the decoded rows are returned lazily.
+    """
+    raw = _raw(spark, base_dir)
+    telemetry.quarantine(raw).write.parquet(new_run_dir(spark, "telemetry_dead_letters"))
     return telemetry.decode_lenient(
-        _raw(spark, base_dir),
-        fields=["velocity", "drive_id", "gnss_x", "gnss_y", "front_object", "invasion"],
-    )
+        raw, fields=["velocity", "drive_id", "gnss_x", "gnss_y", "front_object", "invasion"])
 
 
 def telemetry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

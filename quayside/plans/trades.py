@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json as J
 from quayside.operators import versioned
-from quayside.session import new_run_dir
+from quayside.session import checkpoint_root, new_run_dir
 from quayside.sinks import tables
 from quayside.sources.tables import read_table
 
@@ -38,8 +38,17 @@ def decoded_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def versioned_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decodable trades of all schema versions in the version-3 reader shape."""
-    return decoded_trades(spark, base_dir).where("_valid").select(*COLUMNS)
+    """Decodable trades of all schema versions in the version-3 reader shape.
+
+    The decode runs once into a checkpoint; undecodable messages are written
+    to a dead-letter folder and the decoded ones are returned.
+    """
+    d = decoded_trades(spark, base_dir)
+    checkpoint_root(spark)
+    d = d.checkpoint(eager=True)
+    d.where(~F.col("_valid")).select("shard", "seq", "arrival_ts", "schema_id", "payload").write.parquet(
+        new_run_dir(spark, "trade_dead_letters"))
+    return d.where("_valid").select(*COLUMNS)
 
 
 def trade_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
