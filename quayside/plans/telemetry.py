@@ -28,18 +28,22 @@ def driving_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def idle_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engine-idling events per drive: zero velocity held ten seconds past the last anchor."""
     return driving.detect_idle(_raw(spark, base_dir))
 
 
 def speed_change_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rapid acceleration and deceleration: a change of 10 km/h or more from the previous record."""
     return driving.detect_speed_change(_raw(spark, base_dir))
 
 
 def overspeed_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Telemetry records at or above 50 km/h."""
     return driving.detect_overspeed(_raw(spark, base_dir))
 
 
 def lane_departure_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Telemetry records reporting a lane invasion (a non-empty JSON array or object)."""
     return driving.detect_invasion(_raw(spark, base_dir))
 
 
