@@ -53,13 +53,15 @@ def stock_window_minimums(spark: SparkSession, base_dir: str) -> DataFrame:
         "proc_tumbling": ("arrival_ts", "30 seconds", None, False),
         "proc_sliding": ("arrival_ts", "30 seconds", "5 seconds", False),
     })
-    return expanded.groupBy("branch", "ticker", "window_start", "window_end").agg(F.min("price").alias("min_price"))
+    mins = expanded.groupBy("branch", "ticker", "window_start", "window_end").agg(F.min("price").alias("min_price"))
+    return files.land_and_read(spark, mins, new_run_dir(spark, "stock_window_minimums"), by=["branch"])
 
 
 def late_row_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price ticks a 30 s event-time window with a 10 s watermark drops as late."""
     late = windows.late_rows(_ticks(spark, base_dir), "event_time", "30 seconds", WATERMARK_DELAY)
-    return late.select("shard", "seq", "ticker", "event_time", "arrival_ts", "window_end", "watermark")
+    late = late.select("shard", "seq", "ticker", "event_time", "arrival_ts", "window_end", "watermark")
+    return files.land_and_read(spark, late, new_run_dir(spark, "late_ticks"))
 
 
 def late_rate_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,9 +214,13 @@ def _persist_receipts(spark: SparkSession, receipts: DataFrame, path: str) -> Da
 
 def price_record_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticks packed per ticker and 100 ms of arrival time into records of at most 500."""
-    return payloads.pack_records(
+    packed = payloads.pack_records(
         _ticks(spark, base_dir), key="ticker", time_col="arrival_ts", order=["arrival_ts", "seq"],
         fields=["event_time", "ticker", "price", "volume"], linger_ms=100, max_records=500)
+    # The packed records go to a stream keyed by ticker; its shard follows from the key.
+    keyed = packed.withColumn("_shard", delivery.shard_of(F.col("partition_key"), 8))
+    back = files.land_and_read(spark, keyed, new_run_dir(spark, "packed_stream"), by=["_shard"])
+    return back.drop("_shard")
 
 
 # --- tables -----------------------------------------------------------------

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import routing, running
+from quayside.session import new_run_dir
+from quayside.sinks import files
 from quayside.sources.tables import read_table
 
 SPEED_LIMIT = 106.0
@@ -24,8 +26,11 @@ def stage_counters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def speed_limit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and moving-average speed before and after the speed-limit filter."""
-    r = _records(spark, base_dir).dropDuplicates(["seq"]).select("seq", "arrival_ts", "speed")
-    after = routing.above_limit(r, SPEED_LIMIT)
+    r = _records(spark, base_dir).dropDuplicates(["seq"]).select("seq", "record_id", "arrival_ts", "speed")
+    # The filtered records go on to their stream; the stage counters are
+    # published as observed metrics of that write.
+    kept = running.observe_stage(routing.above_limit(r, SPEED_LIMIT), "speed_filter_kept")
+    after = files.land_and_read(spark, kept, new_run_dir(spark, "speeding_records"))
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         terms = running.ewma_terms(df, "speed", ORDER, "arrival_ts")

@@ -76,3 +76,18 @@ def mark_success(spark: SparkSession, path: str, partitions: Sequence[str]) -> l
         write_bytes(spark, f"{folder}/_SUCCESS", b"")
         written.append(folder)
     return written
+
+
+def land_and_read(spark: SparkSession, df: DataFrame, path: str, by: Sequence[str] = (),
+                  fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` once under ``path`` (partitioned by ``by``) and return the rows read back.
+
+    Jobs whose result also goes to a sink use this so that the sink is written
+    exactly once and what callers read is what the sink holds.
+    """
+    if by:
+        write_partitioned(df, path, list(by), fmt=fmt)
+        schema = df.schema
+        return read_partitioned(spark, path, schema, fmt=fmt).select(*df.columns)
+    df.write.format(fmt).save(path)
+    return spark.read.format(fmt).schema(df.schema).load(path)
