@@ -50,7 +50,7 @@ SEGMENT = "_segment"
 ORDER = ["arrival_ts", "seq"]
 
 
-def decoded_records(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
+def decoded_records(raw: DataFrame, segment_ms: int | None = None, key: str | None = "drive_id") -> DataFrame:
     """Decodable telemetry, copies of a ``(shard, seq)`` removed, clustered by drive segment.
 
     Decoding happens before the shuffle so only the needed fields travel.
@@ -63,17 +63,17 @@ def decoded_records(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
     d = d.dropDuplicates(["shard", "seq"])
     width = segment_ms or ordered.segment_width(raw.sparkSession, 60_000)
     d = d.withColumn(SEGMENT, ordered.time_segment("arrival_ts", width))
-    return ordered.cluster_segments(d, ["drive_id"], SEGMENT)
+    return ordered.cluster_segments(d, [key] if key else [], SEGMENT)
 
 
-def with_history(records: DataFrame) -> DataFrame:
+def with_history(records: DataFrame, key: str | None = "drive_id") -> DataFrame:
     """Add the previous record (velocity, position) and the last moving record before each row."""
     v = F.col("velocity")
     specs = [
         ("_prev", "last", F.struct(v.alias("velocity"), F.col("gnss_x"), F.col("gnss_y"), F.col("arrival_ts"))),
         ("_run", "last", F.when(v != 0, F.struct(F.col("arrival_ts"), F.col("seq")))),
     ]
-    return ordered.scan_earlier(records, ["drive_id"], ORDER, specs, SEGMENT)
+    return ordered.scan_earlier(records, [key] if key else [], ORDER, specs, SEGMENT)
 
 
 def _not_nan(c: Column) -> Column:
@@ -97,7 +97,7 @@ FOLD_LIMIT = 20_000
 
 
 def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None = None,
-                fold_limit: int = FOLD_LIMIT) -> DataFrame:
+                fold_limit: int = FOLD_LIMIT, key: str | None = "drive_id") -> DataFrame:
     """Idle events from zero-velocity rows.
 
     Runs of at most ``fold_limit`` records are folded in one task each (a
@@ -107,7 +107,8 @@ def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None
     record.
     """
     extra = extra or []
-    rid = F.concat_ws("|", F.col("drive_id").cast("string"),
+    state_key = F.col(key).cast("string") if key else F.lit("*")
+    rid = F.concat_ws("|", state_key,
                       F.coalesce(F.unix_micros(F.col("_run.arrival_ts")).cast("string"), F.lit("start")),
                       F.coalesce(F.col("_run.seq").cast("string"), F.lit("")))
     zeros = hist.where(F.col("velocity") == 0).select(
@@ -116,7 +117,7 @@ def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None
     # A run never holds more zero records than its drive: when no drive has
     # more than ``fold_limit`` of them (checked without the history columns,
     # so cheaply), every run is folded. Otherwise run sizes decide.
-    busiest = (hist.where(F.col("velocity") == 0).groupBy("drive_id").agg(F.count(F.lit(1)).alias("_n"))
+    busiest = (hist.where(F.col("velocity") == 0).groupBy(state_key).agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.max("_n")).collect()[0][0] or 0)
     sizes = zeros.groupBy("_rid").agg(F.count(F.lit(1)).alias("_n"))
     longest = busiest if busiest <= fold_limit else (sizes.agg(F.max("_n")).collect()[0][0] or 0)
@@ -142,17 +143,19 @@ def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None
 
 def _fold_runs(zeros: DataFrame, idle_ms: int, extra: list[str], hist: DataFrame) -> DataFrame:
     """Fold each run's sorted records with the JVM ``aggregate`` function."""
-    recs = zeros.select("drive_id", "_rid", F.struct("ms", "seq", "shard", *extra).alias("rec"))
-    runs = recs.groupBy("drive_id", "_rid").agg(F.array_sort(F.collect_list("rec")).alias("recs"))
+    recs = zeros.select("_rid", F.struct("ms", "seq", "shard", "drive_id", *extra).alias("rec"))
+    runs = recs.groupBy("_rid").agg(F.array_sort(F.collect_list("rec")).alias("recs"))
     rec_type = StructType([
         StructField("ms", LongType()), StructField("seq", LongType()), StructField("shard", LongType()),
+        StructField("drive_id", LongType()),
     ] + [StructField(c, hist.schema[c].dataType) for c in extra] + [StructField("anchor_ms", LongType())])
     empty = F.array().cast(ArrayType(rec_type))
     init = F.struct(F.lit(None).cast("long").alias("anchor"), empty.alias("hits"))
 
     def step(acc: Column, x: Column) -> Column:
         hit = F.struct(x["ms"].alias("ms"), x["seq"].alias("seq"), x["shard"].alias("shard"),
-                       *[x[c].alias(c) for c in extra], acc["anchor"].alias("anchor_ms"))
+                       x["drive_id"].alias("drive_id"), *[x[c].alias(c) for c in extra],
+                       acc["anchor"].alias("anchor_ms"))
         return (
             F.when(acc["anchor"].isNull(), F.struct(x["ms"].alias("anchor"), acc["hits"].alias("hits")))
             .when(x["ms"] - acc["anchor"] >= idle_ms,
@@ -160,8 +163,9 @@ def _fold_runs(zeros: DataFrame, idle_ms: int, extra: list[str], hist: DataFrame
             .otherwise(acc)
         )
 
-    h = runs.select("drive_id", F.explode(F.aggregate("recs", init, step, lambda acc: acc["hits"])).alias("h"))
-    return h.select("drive_id", "h.shard", "h.seq", "h.ms", "h.anchor_ms", *[F.col(f"h.{c}").alias(c) for c in extra])
+    h = runs.select(F.explode(F.aggregate("recs", init, step, lambda acc: acc["hits"])).alias("h"))
+    return h.select("h.drive_id", "h.shard", "h.seq", "h.ms", "h.anchor_ms",
+                    *[F.col(f"h.{c}").alias(c) for c in extra])
 
 
 def per_record_events(hist: DataFrame, delta: float = 10.0, limit: float = 50.0) -> DataFrame:
@@ -192,15 +196,19 @@ def detect_driving_events(
     delta: float = 10.0,
     limit: float = 50.0,
     segment_ms: int | None = None,
+    key: str | None = "drive_id",
 ) -> DataFrame:
     """All driving events of raw telemetry envelopes, one row per event.
 
+    State (previous velocity, idle anchor) is kept per ``key``; ``key=None``
+    shares one state across all records, as a single-key stream would.
+
     The decoded records are checkpointed inside the ordered scan (a slim table
     of a few numeric columns), so the payloads are parsed and shuffled a
     single time; the idle fold and the per-record events both start from it.
     """
-    hist = with_history(decoded_records(raw, segment_ms))
-    idle = idle_events(hist, idle_ms, extra=["gnss_x", "gnss_y"]).select(
+    hist = with_history(decoded_records(raw, segment_ms, key), key)
+    idle = idle_events(hist, idle_ms, extra=["gnss_x", "gnss_y"], key=key).select(
         "drive_id", "shard", "seq", "event_ts", "gnss_x", "gnss_y", F.lit("IDLE_ENGINE").alias("event_type"))
     rest = per_record_events(hist, delta, limit)
     events = idle.unionByName(rest)

@@ -99,3 +99,15 @@ def test_dense_long_idle_run(spark):
     a = sorted(r.seq for r in driving.detect_idle(df, fold_limit=0).collect())
     b = sorted(r.seq for r in driving.detect_idle(df).collect())
     assert a == b and len(a) > 50
+
+
+def test_shared_state_across_drives(spark):
+    # Two made-up drives interleaved: with one shared state, the previous
+    # velocity is the other drive's record.
+    rows = [(0, '{"velocity":20,"driveId":1}'), (1, '{"velocity":40,"driveId":2}'),
+            (2, '{"velocity":21,"driveId":1}')]
+    df = _telemetry(spark, rows)
+    per_drive = _types(driving.detect_driving_events(df))
+    shared = _types(driving.detect_driving_events(df, key=None))
+    assert per_drive == []
+    assert shared == [(1, "RAPID_ACCELERATION"), (2, "RAPID_DECELERATION")]
