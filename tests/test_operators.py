@@ -273,3 +273,13 @@ def test_vehicle_window_stamp_is_last_millisecond(spark):
                                "warning_lights array<string>, arrival_ts timestamp")
     out = vehicles.sensor_averages(df).select((F.unix_millis("window_end") - 1).alias("ms")).collect()
     assert out[0].ms == 9999
+
+
+def test_strict_decode_can_reject_unknown_fields(spark):
+    from quayside.operators import telemetry
+
+    rows = [(0, 1, ts(0), '{"velocity": 3, "driveId": 1}'), (0, 2, ts(1), '{"velocity": 3, "fw": "4.0.8"}')]
+    df = spark.createDataFrame(rows, "shard int, seq long, arrival_ts timestamp, payload string")
+    assert telemetry.decode_strict(df).count() == 2
+    with pytest.raises(Exception, match="unknown telemetry fields fw at shard 0 seq 2"):
+        telemetry.decode_strict(df, reject_unknown=True).collect()
