@@ -35,6 +35,28 @@ class Formatted:
     modulo: int
 
 
+@dataclass(frozen=True)
+class Letters:
+    """``length`` random upper-case letters."""
+    length: int
+
+
+@dataclass(frozen=True)
+class MapOf:
+    """A map from fixed keys to generated values, e.g. sensor readings by name."""
+    fields: tuple  # of (key, spec) pairs
+
+
+@dataclass(frozen=True)
+class ListOf:
+    """A list of ``size`` generated values."""
+    spec: object
+    size: int
+
+
+_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
 def _unit(idc: Column, seed: int, name: str) -> Column:
     h = F.xxhash64(idc, F.lit(seed), F.lit(name))
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53)))
@@ -50,6 +72,15 @@ def field_expr(idc: Column, seed: int, name: str, spec) -> Column:
         return F.element_at(arr, (F.floor(u * len(spec.values)) + 1).cast("int"))
     if isinstance(spec, Formatted):
         return F.format_string(spec.pattern, F.pmod(idc, F.lit(spec.modulo)))
+    if isinstance(spec, Letters):
+        picks = F.transform(F.sequence(F.lit(1), F.lit(spec.length)), lambda i: F.substring(
+            F.lit(_ALPHABET), (F.pmod(F.xxhash64(idc, F.lit(seed), F.lit(name), i), F.lit(26)) + 1).cast("int"), 1))
+        return F.array_join(picks, "")
+    if isinstance(spec, MapOf):
+        return F.create_map(*[x for k, sub in spec.fields
+                              for x in (F.lit(k), field_expr(idc, seed, f"{name}.{k}", sub))])
+    if isinstance(spec, ListOf):
+        return F.array(*[field_expr(idc, seed, f"{name}[{i}]", spec.spec) for i in range(spec.size)])
     if spec == "now":
         return F.current_timestamp()
     if isinstance(spec, Column):

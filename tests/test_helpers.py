@@ -21,6 +21,17 @@ def test_generated_rows_do_not_depend_on_partitioning(spark):
     assert a.where((F.col("price") < 10) | (F.col("price") >= 100)).count() == 0
 
 
+def test_generated_strings_maps_and_lists(spark):
+    fields = {"id": generate.Letters(8),
+              "sensors": generate.MapOf((("speed", generate.Uniform(0, 120, 0)), ("rpm", generate.Uniform(1000, 10000, 0)))),
+              "lights": generate.ListOf(generate.Choice(("OIL", "TIRE", "ENGINE")), 2)}
+    rows = generate.generate(spark, fields, rows=50, seed=1).collect()
+    assert all(len(r.id) == 8 and r.id.isalpha() and r.id.isupper() for r in rows)
+    assert all(set(r.sensors) == {"speed", "rpm"} and 0 <= r.sensors["speed"] < 120 for r in rows)
+    assert all(len(r.lights) == 2 and set(r.lights) <= {"OIL", "TIRE", "ENGINE"} for r in rows)
+    assert len({r.id for r in rows}) > 40
+
+
 def test_read_as_drops_and_fills(spark):
     df = spark.createDataFrame([(1, "x", 2.0)], "a long, b string, extra double")
     reader = StructType([StructField("b", StringType()), StructField("a", LongType()), StructField("c", StringType())])
