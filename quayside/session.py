@@ -15,10 +15,27 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rebalanced writes split a hot folder once it passes this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    # Scan splits of about one shuffle partition's worth of input.
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def apply_recommended(spark: SparkSession) -> dict[str, str]:
+    """Set each recommended setting that the session leaves at its default; returns what was set."""
+    applied = {}
+    for key, value in RECOMMENDED_CONF.items():
+        if not spark.conf.isModifiable(key):
+            continue
+        if spark.sparkContext.getConf().contains(key):
+            continue
+        spark.conf.set(key, value)
+        applied[key] = value
+    return applied
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 

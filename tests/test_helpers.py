@@ -87,3 +87,11 @@ def test_event_time_helpers(spark):
     out = windows.with_event_time(df, "ts", "5 seconds")
     assert dict(out.dtypes)["ts"] == "timestamp"
     assert windows.with_processing_time(df, None).columns[-1] == "proc_time"
+
+
+def test_recommended_settings_leave_explicit_ones(spark):
+    from quayside.session import apply_recommended
+
+    applied = apply_recommended(spark)
+    assert "spark.sql.shuffle.partitions" not in applied
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
