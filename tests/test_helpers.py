@@ -95,3 +95,13 @@ def test_recommended_settings_leave_explicit_ones(spark):
     applied = apply_recommended(spark)
     assert "spark.sql.shuffle.partitions" not in applied
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_command_line_lists_every_job():
+    from quayside.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ("telemetry.driving_events", "prices.stock_window_minimums", "fleet.autoscaling_recommendation",
+                 "sensors.versioned_encode", "sessions.device_session_counts", "speeds.speed_ewma"):
+        assert name in jobs
+    assert all(j.__doc__ for j in jobs.values())
