@@ -65,11 +65,32 @@ def resolved_position(spark: SparkSession, checkpoint: str, start: str,
     return start, at
 
 
+#: Envelope columns every stream source is projected to.
+ENVELOPE_COLUMNS = ["seq", "shard", "partition_key", "arrival_ts", "payload"]
+
+
 def read_stream(spark: SparkSession, path: str, checkpoint: str, start: str = "TRIM_HORIZON",
-                at: dt.datetime | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream an envelope folder from a start position that is fixed at first start."""
+                at: dt.datetime | None = None, max_files: int | None = None, fmt: str = "parquet",
+                project=None, **options) -> DataFrame:
+    """Stream envelopes from a start position that is fixed at first start.
+
+    With the default ``fmt`` the source is a folder of Parquet envelope files
+    at ``path``. Any other installed streaming source plugs in by its format
+    name: ``options`` go to the reader and ``project(df)`` maps its columns to
+    the envelope (``seq``, ``shard``, ``partition_key``, ``arrival_ts``,
+    ``payload``) before the start position applies.
+    """
     start, at = resolved_position(spark, checkpoint, start, at)
-    df = stream_files(spark, path, max_files)
+    if fmt == "parquet":
+        df = stream_files(spark, path, max_files)
+    else:
+        reader = spark.readStream.format(fmt)
+        for k, v in options.items():
+            reader = reader.option(k, v)
+        df = reader.load(path) if path else reader.load()
+        if project is None:
+            raise ValueError("a non-file source needs project(df) to map its columns to the envelope")
+        df = project(df).select(*ENVELOPE_COLUMNS)
     if start == "LATEST":
         return df.where(F.col("arrival_ts") > F.lit(at))
     return from_position(df, start, at)
