@@ -28,3 +28,33 @@ def window_avg_stream(df: DataFrame, key: str, value: str, time_col: str, size:
             .agg(F.avg(value).cast("decimal(6,2)").alias("avg_temperature"))
             .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "avg_temperature"))
+
+
+#: Branches of the stock window job: event time or arrival time, tumbling or sliding.
+STOCK_BRANCHES = {
+    "event_tumbling": ("event_time", "30 seconds", None),
+    "event_sliding": ("event_time", "30 seconds", "5 seconds"),
+    "proc_tumbling": ("arrival_ts", "30 seconds", None),
+    "proc_sliding": ("arrival_ts", "30 seconds", "5 seconds"),
+}
+
+
+def run_stock_window_service(ticks: DataFrame, root: str, checkpoint_root: str, delay: str = "10 seconds",
+                             available_now: bool = True, every: str = "10 seconds") -> list:
+    """Start the four window-minimum branches over one replayable tick stream.
+
+    Each branch is a stateful aggregation, so each runs as its own query with
+    its own checkpoint and sink folder (``<root>/<branch>``); they share the
+    source, not state. Arrival-time branches use the arrival time as event
+    time, which never runs late. Returns the started queries.
+    """
+    from quayside.streaming import runner
+
+    queries = []
+    for name, (time_col, size, slide) in STOCK_BRANCHES.items():
+        d = delay if time_col == "event_time" else "0 seconds"
+        out = window_min_stream(ticks, "ticker", "price", time_col, size, slide, d)
+        queries.append(runner.start_to_files(out, f"{root.rstrip('/')}/{name}",
+                                             f"{checkpoint_root.rstrip('/')}/{name}",
+                                             available_now=available_now, every=every))
+    return queries

@@ -248,3 +248,16 @@ def test_running_count_state_survives_restart(spark, sf01):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in sessions.running_device_count(spark, sf01).collect())
     assert got == want
+
+
+def test_stock_window_service_runs_four_branches(spark, sf01):
+    from quayside.streaming.windows import STOCK_BRANCHES, run_stock_window_service
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    _write_in_arrival_order(read_table(spark, sf01, "price_ticks"), src, 3)
+    for q in run_stock_window_service(_stream(spark, src), os.path.join(work, "out"), os.path.join(work, "ckpt")):
+        runner.run_to_end(q)
+    for name in STOCK_BRANCHES:
+        out = spark.read.parquet(os.path.join(work, "out", name))
+        assert out.count() > 0 and set(out.columns) == {"ticker", "window_start", "window_end", "min_price"}
