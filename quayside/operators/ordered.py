@@ -118,9 +118,7 @@ def scan_earlier(
 
     seg = Window.partitionBy(*keys, _B).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     for name, kind, _ in specs:
-        v = F.col(f"_val_{name}")
-        inner = {"last": F.last(v, ignorenulls=True), "max": F.max(v), "sum": F.sum(v)}[kind]
-        d = d.withColumn(f"_in_{name}", inner.over(seg))
+        d = d.withColumn(f"_in_{name}", _running(kind, F.col(f"_val_{name}")).over(seg))
 
     aggs = []
     for name, kind, _ in specs:
@@ -136,28 +134,20 @@ def scan_earlier(
         else:
             raise ValueError(f"unknown scan kind {kind!r}")
     summary = d.groupBy(*keys, _B).agg(*aggs)
-    # With no keys this window runs in one task, over one row per bucket.
-    across_spec = Window.partitionBy(*keys) if keys else Window
-    across = across_spec.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
-    for name, kind, _ in specs:
-        s = F.col(f"_seg_{name}")
-        carry = {"last": F.last(s, ignorenulls=True), "max": F.max(s), "sum": F.sum(s)}[kind]
-        carry_cols.append(carry.over(across).alias(f"_carry_{name}"))
-    carry = summary.select(*keys, _B, *carry_cols)
+    if keys:
+        # One task per key, over one row per segment of that key.
+        across = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+        carry_cols = [_running(kind, F.col(f"_seg_{name}")).over(across).alias(f"_carry_{name}")
+                      for name, kind, _ in specs]
+        carry = summary.select(*keys, _B, *carry_cols)
+    else:
+        carry = _keyless_carry(summary, specs, bucket_order, descending)
 
     # A plain equi-join on the clustering columns: the big side is already
     # hash-partitioned on them, so only the small carry table moves.
     out = d.join(carry, [*keys, _B], "left")
     for name, kind, _ in specs:
-        inner, carried = F.col(f"_in_{name}"), F.col(f"_carry_{name}")
-        if kind == "last":
-            merged = F.coalesce(inner, carried)
-        elif kind == "max":
-            merged = F.greatest(inner, carried)
-        else:
-            merged = F.coalesce(inner, F.lit(0)) + F.coalesce(carried, F.lit(0))
-        out = out.withColumn(name, merged)
+        out = out.withColumn(name, _merge(kind, F.col(f"_in_{name}"), F.col(f"_carry_{name}")))
     drop = []
     for name, _, _ in specs:
         drop += [f"_val_{name}", f"_in_{name}", f"_carry_{name}"]
@@ -171,6 +161,52 @@ def scan_earlier(
 SEGMENT_CONF = "spark.quayside.segment.ms"
 
 
+#: Segments per coarse group in keyless scans (an hour of one-second segments).
+COARSE_SEGMENTS = 3600
+
+
+def _running(kind: str, c: Column) -> Column:
+    return {"last": F.last(c, ignorenulls=True), "max": F.max(c), "sum": F.sum(c)}[kind]
+
+
+def _merge(kind: str, inner: Column, carried: Column) -> Column:
+    if kind == "last":
+        return F.coalesce(inner, carried)
+    if kind == "max":
+        return F.greatest(inner, carried)
+    return F.coalesce(inner, F.lit(0)) + F.coalesce(carried, F.lit(0))
+
+
+def _keyless_carry(summary: DataFrame, specs, bucket_order: Column, descending: bool) -> DataFrame:
+    """Carry-in per segment when there is no key, in two levels.
+
+    Segments are grouped into coarse groups of :data:`COARSE_SEGMENTS`; a
+    window inside each group (parallel across groups) and a window over one
+    row per group (one task, a few thousand rows per year of one-second
+    segments) replace a single window over every segment.
+    """
+    s = summary.withColumn("_coarse", F.floor(F.col(_B) / COARSE_SEGMENTS).cast("long"))
+    within = Window.partitionBy("_coarse").orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = s.select("_coarse", _B, *[_running(kind, F.col(f"_seg_{name}")).over(within).alias(f"_w_{name}")
+                                      for name, kind, _ in specs])
+    pick = F.min_by if descending else F.max_by
+    group_aggs = []
+    for name, kind, _ in specs:
+        v = F.col(f"_seg_{name}")
+        if kind == "last":
+            group_aggs.append(pick(v, F.when(v.isNotNull(), F.col(_B))).alias(f"_g_{name}"))
+        else:
+            group_aggs.append((F.max(v) if kind == "max" else F.sum(v)).alias(f"_g_{name}"))
+    groups = s.groupBy("_coarse").agg(*group_aggs)
+    group_order = F.col("_coarse").desc() if descending else F.col("_coarse")
+    across = Window.orderBy(group_order).rowsBetween(Window.unboundedPreceding, -1)
+    group_carry = groups.select("_coarse", *[_running(kind, F.col(f"_g_{name}")).over(across).alias(f"_gc_{name}")
+                                             for name, kind, _ in specs])
+    joined = inner.join(group_carry, "_coarse", "left")
+    return joined.select(_B, *[_merge(kind, F.col(f"_w_{name}"), F.col(f"_gc_{name}")).alias(f"_carry_{name}")
+                               for name, kind, _ in specs])
+
+
 def segment_width(spark, default_ms: int) -> int:
     """Segment width for keyed scans: ``spark.quayside.segment.ms`` when set, else ``default_ms``.
 

@@ -283,3 +283,24 @@ def test_strict_decode_can_reject_unknown_fields(spark):
     assert telemetry.decode_strict(df).count() == 2
     with pytest.raises(Exception, match="unknown telemetry fields fw at shard 0 seq 2"):
         telemetry.decode_strict(df, reject_unknown=True).collect()
+
+
+def test_keyless_scan_over_many_coarse_groups(spark, monkeypatch):
+    from quayside.operators import ordered
+
+    monkeypatch.setattr(ordered, "COARSE_SEGMENTS", 3)
+    rows = [(i, ts(i * 0.9), float((i * 37) % 101)) for i in range(120)]
+    df = spark.createDataFrame(rows, "seq long, arrival_ts timestamp, v double")
+    d = df.withColumn("_b", ordered.time_segment("arrival_ts", 2000))
+    specs = [("mx", "max", F.col("v")), ("sm", "sum", F.lit(1).cast("long")),
+             ("ls", "last", F.when(F.col("seq") % 7 == 0, F.col("seq")))]
+    up = {r.seq: r for r in ordered.scan_earlier(d, [], ["arrival_ts", "seq"], specs, "_b").collect()}
+    down = {r.seq: r for r in ordered.scan_earlier(d, [], ["arrival_ts", "seq"], specs, "_b", descending=True).collect()}
+    for i in range(120):
+        before, after = rows[:i], rows[i + 1:]
+        assert up[i].mx == (max(r[2] for r in before) if before else None)
+        assert up[i].sm == i and down[i].sm == 119 - i
+        sevens = [r[0] for r in before if r[0] % 7 == 0]
+        assert up[i].ls == (sevens[-1] if sevens else None)
+        later_sevens = [r[0] for r in after if r[0] % 7 == 0]
+        assert down[i].ls == (later_sevens[0] if later_sevens else None)
