@@ -10,10 +10,6 @@ def epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def from_epoch_ms(ms: Column | str) -> Column:
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
-
-
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
 
@@ -39,11 +35,6 @@ def floor_time(ts: Column | str, width_ms: int) -> Column:
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(width_ms)))
 
 
-def bucket_index(ts: Column | str, width_ms: int) -> Column:
-    """Epoch-aligned bucket number of ``ts`` (a long)."""
-    return F.floor(epoch_ms(ts) / F.lit(width_ms)).cast("long")
-
-
 def duration_ms(text: str) -> int:
     """Milliseconds of a duration such as ``"30 seconds"``, ``"5 s"``, ``"100 ms"``."""
     parts = text.strip().split()

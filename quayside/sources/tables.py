@@ -58,7 +58,3 @@ def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -
         path = os.path.dirname(local)
     return reader.parquet(path)
 
-
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream."""
-    return stream_files(spark, table_path(base_dir, name), max_files)

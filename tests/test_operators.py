@@ -304,3 +304,35 @@ def test_keyless_scan_over_many_coarse_groups(spark, monkeypatch):
         assert up[i].ls == (sevens[-1] if sevens else None)
         later_sevens = [r[0] for r in after if r[0] % 7 == 0]
         assert down[i].ls == (later_sevens[0] if later_sevens else None)
+
+
+def test_change_lines(spark):
+    keys = '{"partition-key": {"S": "p"}, "sort-key": {"S": "s"}}'
+    rows = [(0, 0, ts(0), "INSERT", keys, None, '{"fieldOne": {"S": "x"}}')]
+    schema = "shard int, seq long, approx_creation_ts timestamp, event_name string, item_keys string, " \
+             "old_image string, new_image string"
+    line = changes.change_line(changes.normalize_changes(spark.createDataFrame(rows, schema))).collect()[0].line
+    assert line.startswith("ChangeEvent{event_time=") and "event_type=INSERT" in line
+    assert "partition_key=p" in line and "new_field_one=x" in line and "old_field_one=null" in line
+
+
+def test_series_requests_that_keep_failing_are_discarded(spark):
+    from quayside.sinks import series
+
+    class Flaky:
+        """Made-up client that rejects every request for room B."""
+
+        def send(self, bodies):
+            if any('"roomId":"B"' in b for b in bodies):
+                raise RuntimeError("rejected")
+
+        def close(self):
+            pass
+
+    rows = [("A", "1", 1000, 20.0, 1), ("A", "1", 2000, 21.0, 2), ("B", "2", 1000, 22.0, 3)]
+    df = spark.createDataFrame(rows, "room string, sensor string, ts_ms long, value double, reading_id long")
+    s = series.to_series(df, "temperature", {"roomId": F.col("room"), "sensorId": F.col("sensor")},
+                         F.col("ts_ms"), F.col("value"), keep=["reading_id"])
+    receipts = series.send_series(s, Flaky, batch_size=1, max_retries=2)
+    counts = series.send_counts(receipts).collect()[0]
+    assert (counts.sent, counts.discarded) == (2, 1)

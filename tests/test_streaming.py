@@ -261,3 +261,36 @@ def test_stock_window_service_runs_four_branches(spark, sf01):
     for name in STOCK_BRANCHES:
         out = spark.read.parquet(os.path.join(work, "out", name))
         assert out.count() > 0 and set(out.columns) == {"ticker", "window_start", "window_end", "min_price"}
+
+
+def test_stream_window_average_and_fan_out(spark, sf01):
+    from quayside.streaming.routing import fan_out_stream
+    from quayside.streaming.windows import window_avg_stream
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(work, "src")
+    readings = read_table(spark, sf01, "sensor_readings").dropDuplicates(["reading_id"])
+    _write_in_arrival_order(readings.withColumn("measurement_time", F.col("arrival_ts")), src, 3,
+                            order=("arrival_ts", "reading_id"))
+    avg = window_avg_stream(_stream(spark, src), "sensor_id", "temperature", "measurement_time", "10 seconds")
+    runner.run_to_end(runner.start_to_files(avg, os.path.join(work, "avg"), os.path.join(work, "ck1")))
+    assert spark.read.parquet(os.path.join(work, "avg")).count() > 0
+    branches = {"lobby": lambda b: b.where(F.col("room") == "Lobby"),
+                "faults": lambda b: b.where(F.col("temperature").isin(-99.99, 9999.99))}
+    runner.run_to_end(fan_out_stream(_stream(spark, src), branches, os.path.join(work, "fan"),
+                                     os.path.join(work, "ck2")))
+    lobby = spark.read.parquet(os.path.join(work, "fan", "lobby"))
+    assert lobby.count() == readings.where(F.col("room") == "Lobby").count()
+
+
+def test_topic_folder_round_trip(spark, sf01):
+    from quayside.sinks.streams import write_topic
+    from quayside.sources.streams import read_topic
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    msgs = read_table(spark, sf01, "user_messages")
+    topic = os.path.join(work, "topic")
+    write_topic(msgs, "users", F.to_json(F.struct("message_id", "message")), key=F.col("user_name"), folder=topic)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    runner.run_to_end(runner.start_to_files(read_topic(spark, "users", folder=topic), out, ckpt))
+    assert spark.read.parquet(out).count() == msgs.count()
