@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions import json as J
 from quayside.operators import versioned
 from quayside.session import checkpoint_root, new_run_dir
+from quayside.sinks import streams as stream_sinks
 from quayside.sinks import tables
 from quayside.sources.tables import read_table
 
@@ -58,9 +59,20 @@ def trade_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sell_trades_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sell trades, unchanged, keyed by account number for delivery."""
+    """Sell trades, unchanged, delivered to a stream keyed by account number.
+
+    Each trade is re-encoded in the reader shape as the record value, with
+    the account number as its key; the returned rows are the delivered
+    records decoded again.
+    """
     t = versioned_decode(spark, base_dir).where(F.col("buy_sell") == "SELL")
-    return t.withColumn("partition_key", F.col("account_nr"))
+    keyed = t.withColumn("partition_key", F.col("account_nr"))
+    stream = new_run_dir(spark, "sell_trades_stream")
+    value = F.to_json(F.struct(*keyed.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'",
+                                                 "timeZone": "UTC"})
+    stream_sinks.write_topic(keyed, "sell-trades", value, key=F.col("partition_key"), folder=stream)
+    return spark.read.parquet(stream).select(
+        F.from_json("value", keyed.schema, {"timeZone": "UTC"}).alias("t")).select("t.*")
 
 
 def trade_table_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
