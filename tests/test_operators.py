@@ -336,3 +336,32 @@ def test_series_requests_that_keep_failing_are_discarded(spark):
     receipts = series.send_series(s, Flaky, batch_size=1, max_retries=2)
     counts = series.send_counts(receipts).collect()[0]
     assert (counts.sent, counts.discarded) == (2, 1)
+
+
+def test_delivery_failures_fail_the_job(spark):
+    from quayside.sinks import delivery
+
+    class Broken:
+        """Made-up client whose every send fails."""
+
+        def send(self, bodies):
+            raise RuntimeError("endpoint unavailable")
+
+        def close(self):
+            pass
+
+    df = spark.createDataFrame([("a",), ("b",)], "body string")
+    with pytest.raises(Exception, match="endpoint unavailable"):
+        delivery.deliver(df, "body", Broken, batch_size=1).collect()
+
+
+def test_delivery_batches_are_bounded(spark, tmp_path):
+    from quayside.sinks import delivery
+
+    df = spark.createDataFrame([(f'{{"i": {i}}}',) for i in range(25)], "body string").coalesce(1)
+    folder = str(tmp_path / "out")
+    receipts = delivery.deliver(df, "body", lambda: delivery.DirectoryClient(folder), batch_size=10).collect()
+    import os
+
+    sizes = sorted(sum(1 for _ in open(os.path.join(folder, f))) for f in os.listdir(folder) if f.endswith(".jsonl"))
+    assert sizes == [5, 10, 10] and len(receipts) == 25
