@@ -50,13 +50,17 @@ SEGMENT = "_segment"
 ORDER = ["arrival_ts", "seq"]
 
 
-def decoded_records(raw: DataFrame, segment_ms: int | None = None, key: str | None = "drive_id") -> DataFrame:
+def decoded_records(raw: DataFrame, segment_ms: int | None = None, key: str | None = "drive_id",
+                    time_col: str = "arrival_ts") -> DataFrame:
     """Decodable telemetry, copies of a ``(shard, seq)`` removed, clustered by drive segment.
 
     Decoding happens before the shuffle so only the needed fields travel.
     """
     fields = ["velocity", "drive_id", "gnss_x", "gnss_y", "has_invasion"]
-    d = telemetry.decode_lenient(raw.select("shard", "seq", "arrival_ts", "payload"), fields=fields)
+    # The record's time (the arrival time unless another clock is given) drives
+    # order and event times; internally it is called arrival_ts.
+    d = telemetry.decode_lenient(raw.select("shard", "seq", F.col(time_col).alias("arrival_ts"), "payload"),
+                                 fields=fields)
     # De-duplicate before clustering: the partial aggregate collapses copies on
     # the map side, so even one record redelivered a huge number of times
     # reaches the shuffle at most once per input task.
@@ -197,17 +201,20 @@ def detect_driving_events(
     limit: float = 50.0,
     segment_ms: int | None = None,
     key: str | None = "drive_id",
+    time_col: str = "arrival_ts",
 ) -> DataFrame:
     """All driving events of raw telemetry envelopes, one row per event.
 
     State (previous velocity, idle anchor) is kept per ``key``; ``key=None``
     shares one state across all records, as a single-key stream would.
+    ``time_col`` names the clock that orders records and stamps events (the
+    envelope's arrival time by default, which replays identically).
 
     The decoded records are checkpointed inside the ordered scan (a slim table
     of a few numeric columns), so the payloads are parsed and shuffled a
     single time; the idle fold and the per-record events both start from it.
     """
-    hist = with_history(decoded_records(raw, segment_ms, key), key)
+    hist = with_history(decoded_records(raw, segment_ms, key, time_col), key)
     idle = idle_events(hist, idle_ms, extra=["gnss_x", "gnss_y"], key=key).select(
         "drive_id", "shard", "seq", "event_ts", "gnss_x", "gnss_y", F.lit("IDLE_ENGINE").alias("event_type"))
     rest = per_record_events(hist, delta, limit)

@@ -111,3 +111,12 @@ def test_shared_state_across_drives(spark):
     shared = _types(driving.detect_driving_events(df, key=None))
     assert per_drive == []
     assert shared == [(1, "RAPID_ACCELERATION"), (2, "RAPID_DECELERATION")]
+
+
+def test_events_follow_the_given_clock(spark):
+    rows = [(0, '{"velocity":0,"driveId":1}'), (12, '{"velocity":0,"driveId":1}'), (13, '{"velocity":60,"driveId":1}')]
+    df = _telemetry(spark, rows).withColumn("proc_time", F.col("arrival_ts") + F.expr("INTERVAL 1 HOUR"))
+    a = sorted((r.seq, r.event_type, r.event_ts) for r in driving.detect_driving_events(df).collect())
+    b = sorted((r.seq, r.event_type, r.event_ts) for r in driving.detect_driving_events(df, time_col="proc_time").collect())
+    assert [x[:2] for x in a] == [x[:2] for x in b] and len(a) == 3
+    assert all((y[2] - x[2]).total_seconds() == 3600 for x, y in zip(a, b))
