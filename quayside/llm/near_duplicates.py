@@ -202,6 +202,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.col("component_id").isNull()).alias("kept"))
 
 
+def one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns.
+
+    Of rows that repeat an id one stays. Rows without an id stay.
+    """
+    ids = near_duplicates(docs, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    single = docs.join(ids, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return single.union(docs.where("doc_id IS NULL"))
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table, and which document of each stays."""
     return near_duplicates(spark.read.parquet(table_path(base_dir, "documents")))

@@ -127,6 +127,12 @@ def train(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     return fit_trees(table[:, :-1], table[:, -1])
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    columns = ", ".join(f"{name} double" for name in STATISTICS)
+    narrow = docs.select(F.col("doc_id").cast("long"), "text")
+    return stored(narrow.mapInArrow(_measure, f"doc_id long, {columns}"), "document-statistics")
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score the quality of every whole text between 0 and 1, as ``labels.quality`` marks it.
 
@@ -136,9 +142,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     count once per label. Without any label every score is 0.5.
     """
     ship_package(docs.sparkSession)
-    columns = ", ".join(f"{name} double" for name in STATISTICS)
-    measured = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_measure, f"doc_id long, {columns}"), "document-statistics")
+    measured = _measured(docs)
     model = train(measured, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +154,19 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` predicts to be good, with all their columns."""
+    ship_package(docs.sparkSession)
+    model = train(_measured(docs), labels)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([statistics(text.as_py()) for text in batch.column("text")]).reshape(-1, len(STATISTICS))
+            yield batch.filter(pa.array(model.score(x) >= 0.5))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality scores of the whole ``documents`` table, learned from ``labels``."""
     return score_quality(

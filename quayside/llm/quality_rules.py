@@ -45,18 +45,21 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the counts that the rules use to each row, from its whole text (null: no words)."""
+    """Add the counts that the rules use to each row, from its whole text (null: no words).
+
+    The counts come out of ``inline``, so that later filters use them instead of
+    counting again.
+    """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = let(words_of("text"), lambda words: F.struct(
+    lines = let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), lambda found: F.struct(
+        F.size(found).cast("long").alias("n"), (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("repeated")))
+    counts = F.transform(F.array(words_of("text")), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        _repeated_words(words).cast("long").alias("n_repeat_words")))
-    line_counts = let(lines, lambda found: F.struct(
-        F.size(found).cast("long").alias("n_lines"), (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines")))
-    return docs.select(
-        "*", counts.alias("_words"), line_counts.alias("_lines"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations")).select("*", "_words.*", "_lines.*").drop("_words", "_lines")
+        F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
+        _repeated_words(words).cast("long").alias("n_repeat_words"), lines.alias("_lines")))
+    return docs.select("*", F.inline(counts)).withColumns(
+        {"n_lines": F.col("_lines.n"), "n_dup_lines": F.col("_lines.repeated")}).drop("_lines")
 
 
 def _log_factorial(n: Column) -> Column:
@@ -144,6 +147,14 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def passing_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`apply_rules` keeps, with all their columns."""
+    narrow = docs.select(F.col("doc_id").cast("long"), "lang", "text")
+    cutoffs = stored(choose_cutoffs(stored(measure(narrow).drop("text"), "document-counts"), labels), "cutoffs")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "lang", "text")
+    return judge(measure(rows), cutoffs).where("kept").select("document.*")
+
+
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdicts for the whole ``documents`` table, with cutoffs proven on ``labels``."""
     return apply_rules(
