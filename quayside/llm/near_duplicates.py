@@ -23,11 +23,12 @@ TOKENS = 64
 TREES = 14
 #: Levels that every document descends before nodes are compared.
 FIRST_LEVELS = 3
-#: Levels after which a node is compared even if it is still large.
+#: Levels after which a node is compared even if it is still very large.
 LAST_LEVEL = 17
-#: A node is small, and compared exhaustively, up to so many pairs per document
-#: between classes that are not connected yet.
-SMALL_NODE = 3
+#: Documents that are compared with each other in one task at most.
+BLOCK_DOCUMENTS = 2000
+#: Pairs of a node are compared one by one up to so many per document.
+FEW_PAIRS = 3
 
 _RANDOM = np.random.default_rng(2024)
 _TOKEN_HASH = _RANDOM.integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,6 +133,46 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.mapInArrow(_confirm(percent), "a long, b long"), "links")
 
 
+def _compare_block(percent: int):
+    def compare(block: pa.Table) -> pa.Table:
+        """Links that join different components of a block, from the exact overlaps of all its sets."""
+        ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = times > 1
+        row, column = np.repeat(np.arange(len(ids)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        overlap = np.zeros((len(ids), len(ids)), np.float32)
+        for start in range(0, int(shared.sum()), 4096):
+            part = (column >= start) & (column < start + 4096)
+            has = np.zeros((len(ids), 4096), np.float32)
+            has[row[part], column[part] - start] = 1
+            overlap += has @ has.T
+        a, b = np.nonzero(np.triu((100 + percent) * overlap >= percent * (sizes[:, None] + sizes), 1) & (component[:, None] != component))
+        root = {c: c for c in component.tolist()}
+        links = []
+        for x, y in zip(a.tolist(), b.tolist()):
+            one, other = root[int(component[x])], root[int(component[y])]
+            if one != other:
+                links.append((int(ids[x]), int(ids[y])))
+                root = {c: one if r == other else r for c, r in root.items()}
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return compare
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare all documents of each node; those of a very large node meet pair by pair of its blocks."""
+    half = BLOCK_DOCUMENTS // 2
+    members = members.withColumn("blocks", F.when(F.col("size") <= BLOCK_DOCUMENTS, 1).otherwise(F.ceil(F.col("size") / half)))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    placed = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+    full = placed.select("node", "first", "second", "id", "component").join(sets, "id")
+    return stored(full.groupBy("node", "first", "second").applyInArrow(
+        lambda block: _compare_block(percent)(block), "a long, b long"), "links")
+
+
 def _pairs(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -142,9 +183,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     1. Documents with equal sets fall into one class, named by its smallest id.
     2. Classes descend several independent trees. A node branches by chosen
        minwise tokens, so similar classes keep meeting and others part.
-    3. Every class is compared with the smallest and largest id of its nodes;
-       nodes that this leaves with unconnected classes are compared
-       exhaustively when small, and branch further when not.
+    3. Every class is compared with the smallest and largest id of its nodes.
+       Nodes that this leaves with unconnected classes are compared
+       exhaustively, those with many such pairs after branching further.
     4. Links count only after the full sets confirm them. Connected classes
        form a group.
 
@@ -180,19 +221,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     while True:
         grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_nodes = grouped.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / (2 * F.sum("n"))).alias("pairs_each")).where("pairs_each > 0")
+            F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("squares")).where("squares < size * size")
         members = stored(grouped.join(open_nodes, "node"), "open-nodes")
-        small = members.where(F.lit(True) if level == LAST_LEVEL else F.col("pairs_each") <= SMALL_NODE)
-        x, y = small.select("node", F.col("id").alias("a"), F.col("component").alias("own")), small.select("node", F.col("id").alias("b"), "component")
-        pairs = x.join(y, "node").where("a < b AND own != component").select("a", "b").distinct()
+        few = F.col("size") * F.col("size") - F.col("squares") <= 2 * FEW_PAIRS * F.col("size")
+        x, y = (members.where(few).select("node", F.col("id").alias(i), F.col("component").alias(c)) for i, c in (("a", "own"), ("b", "other")))
+        pairs = x.join(y, "node").where("a < b AND own != other").select("a", "b").distinct()
         found = _links(pairs.join(compared, ["a", "b"], "left_anti"), sets, percent)
+        branching = ~few & (F.lit(level == FIRST_LEVELS) | ((F.col("size") > BLOCK_DOCUMENTS) & F.lit(level < LAST_LEVEL)))
+        if level > FIRST_LEVELS:
+            found = found.union(_links_in_blocks(members.where(~few & ~branching), sets, percent))
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links)
-        large = members.where(F.col("pairs_each") > SMALL_NODE)
-        if level == LAST_LEVEL or large.isEmpty():
+        members = members.where(branching)
+        if members.isEmpty():
             break
-        members = large.join(classes.select("id", "tokens"), "id").select("tree", "node", "id", "tokens").mapInArrow(
+        members = members.join(classes.select("id", "tokens"), "id").select("tree", "node", "id", "tokens").mapInArrow(
             _branch(level), "tree int, node long, id long")
         level += 2
 
