@@ -10,11 +10,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from pyspark.sql import SparkSession
 
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 900_000
+#: Words whose ids a worker remembers; beyond that it forgets all but those just used.
+REMEMBERED_WORDS = 350_000
 
 #: Characters of text whose words are looked up together.
-_SLICE_CHARS = 4_000_000
+_SLICE_CHARS = 1_000_000
 
 #: A blank with white space on both sides of it, or before it at the end.
 _WIDE_GAP = re.compile(r" (?!\S)(?<=\s )")
@@ -69,7 +69,7 @@ class Encoder:
         needed = set().union(*(x[1:] for x in parts if x)) - {""}
         new = needed.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, new = {"": self.whole(" ")}, needed
+            self.words = {word: self.words[word] for word in needed - new}
         self.words.setdefault("", self.whole(" "))
         self._learn(list(new))
         for text, words in zip(texts, parts):
