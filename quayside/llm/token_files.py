@@ -46,7 +46,7 @@ def pack_block(ids: np.ndarray) -> bytes:
     width = int(np.partition(above, int(FITTING * (len(above) - 1)))[int(FITTING * (len(above) - 1))]).bit_length()
     rest = above >> np.uint32(width) if width < 32 else np.zeros_like(above)
     odd = np.flatnonzero(rest)
-    bits = ((above[:, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)).astype(np.uint8)
+    bits = np.unpackbits(above.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
     return b"".join((
         _HEADER.pack(least, len(ids), len(odd), width), np.packbits(bits, bitorder="little").tobytes(),
         odd.astype("<u2").tobytes(), rest[odd].astype("<u4").tobytes()))
@@ -56,10 +56,10 @@ def unpack_block(raw: bytes) -> np.ndarray:
     """The ids of a block that :func:`pack_block` made."""
     least, size, exceptions, width = _HEADER.unpack_from(raw)
     end = _HEADER.size + (size * width + 7) // 8
-    bits = np.unpackbits(np.frombuffer(raw[_HEADER.size : end], np.uint8), count=size * width, bitorder="little").reshape(size, width)
-    ids = np.zeros(size, np.uint32)
-    for place in range(width):
-        ids |= bits[:, place].astype(np.uint32) << np.uint32(place)
+    bits = np.zeros((size, 32), np.uint8)
+    packed = np.frombuffer(raw[_HEADER.size : end], np.uint8)
+    bits[:, :width] = np.unpackbits(packed, count=size * width, bitorder="little").reshape(size, width)
+    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
     at = np.frombuffer(raw, "<u2", exceptions, end)
     ids[at] |= np.frombuffer(raw, "<u4", exceptions, end + 2 * exceptions) << np.uint32(width)
     return ids + np.uint32(least)
