@@ -98,21 +98,24 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     Rows without an id have no next document: nothing replaces what the edit
     removes, and ``near_next`` is null.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lengths = texts.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.length("text")).alias("longest"))
     lengths = stored(lengths, "document-lengths")
     order = next_documents(lengths.select("doc_id")).join(lengths, "doc_id").select(
         F.col("doc_id").alias("of"), "next_id", F.expr("longest div 3").cast("int").alias("wanted"))
-    leaves = texts.withColumn("leaves", pieces("text"))
-    following = leaves.join(order, F.col("doc_id") == F.col("next_id")).select(
-        "of", F.substring("text", F.lit(1), F.col("wanted")).alias("patch"), F.col("leaves").alias("next_leaves")).dropDuplicates(["of"])
+    following = texts.join(order, F.col("doc_id") == F.col("next_id")).select(
+        "of", F.substring("text", F.lit(1), F.col("wanted")).alias("patch"), pieces("text").alias("next_leaves")).dropDuplicates(["of"])
+    # An inner join reads the same shuffled texts as the one above; every id has a next one.
+    paired = texts.join(following, F.col("doc_id") == F.col("of")).drop("of")
+    alone = texts.where("doc_id IS NULL").select("*", F.lit("").alias("patch"), F.lit(None).cast("array<int>").alias("next_leaves"))
     removed = F.expr("length(text) div 3").cast("int")
-    edited = F.concat(
-        F.substring("text", F.lit(1), F.length("text") - removed), F.coalesce(F.substring("patch", F.lit(1), removed), F.lit("")))
-    return leaves.join(following, F.col("doc_id") == F.col("of"), "left").withColumn("edited", edited).select(
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - removed), F.substring("patch", F.lit(1), removed))
+    both = paired.union(alone).withColumn("edited", edited).withColumns(
+        {"leaves": pieces("text"), "edited_leaves": pieces("edited")})
+    return both.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint("text").alias("fingerprint"), fingerprint("edited").alias("edited_fingerprint"),
-        likeness("leaves", pieces("edited")).alias("near_edited"), likeness("leaves", "next_leaves").alias("near_next"))
+        likeness("leaves", "edited_leaves").alias("near_edited"), likeness("leaves", "next_leaves").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
