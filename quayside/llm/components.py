@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     turn hang each id's neighbours on the smallest one, until every component
     is a star around its smallest id; that takes about the logarithm of the
     longest path. Each step only takes minima and joins, so an id with very many
-    links never gathers them in one task. Returns ``id``, ``component``; ids
-    without links to others are absent.
+    links never gathers them in one task. Returns ``id``, ``component``; the
+    smallest id of each component and ids without links are absent.
     """
     forest = stored(
         links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(),

@@ -68,7 +68,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return runs
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_dir: str | None = None,
+                   remembered_words: int = 600_000) -> DataFrame:
     """Pack the token ids of every text, each followed by ``end_id``, into sequences of at most ``capacity`` ids.
 
     Only documents longer than that are cut: into pieces of ``capacity`` ids,
@@ -80,7 +81,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, token
     length as they are made; the totals per length (at most ``capacity`` rows)
     decide the plan, and each piece finds its place by its number. A null text
     counts as empty and gives the end id alone. Rows that repeat a ``doc_id`` are
-    packed separately.
+    packed separately. Each worker keeps the ids of ``remembered_words`` words,
+    about 200 bytes each.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -92,7 +94,7 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, token
         for batch in batches:
             rows = []
             texts = (text.as_py() for text in batch.column("text"))
-            for doc_id, raw in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer.value).encode(texts)):
+            for doc_id, raw in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer.value, remembered_words).encode(texts)):
                 ids, start, piece = memoryview(raw + end), 0, 0
                 while 4 * start < len(ids):
                     length = (len(ids) // 4 - start - 1) % capacity + 1

@@ -39,7 +39,8 @@ class Encoder:
     tokens in a text count as ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered_words: int = REMEMBERED_WORDS):
+        self.remembered_words = remembered_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -68,7 +69,7 @@ class Encoder:
         parts = [None if _WIDE_GAP.search(text) else text.split(" ") for text in texts]
         needed = set().union(*(x[1:] for x in parts if x)) - {""}
         new = needed.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
+        if len(self.words) + len(new) > self.remembered_words:
             self.words = {word: self.words[word] for word in needed - new}
         self.words.setdefault("", self.whole(" "))
         self._learn(list(new))
@@ -88,6 +89,6 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> Encoder:
+def encoder(tokenizer_json: str, remembered_words: int = REMEMBERED_WORDS) -> Encoder:
     """The encoder that this worker process keeps for a tokenizer file's contents."""
-    return Encoder(tokenizer_json)
+    return Encoder(tokenizer_json, remembered_words)
