@@ -13,10 +13,12 @@ def epoch_ms(ts: Column | str) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
 
-    Formatting that value never shifts by the session time zone.
+    Counted from the epoch, so neither the session time zone nor its changes
+    between summer and winter time play a part.
     """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(col).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_format(ts: Column | str, pattern: str) -> Column:

@@ -34,21 +34,22 @@ _B = "_seg_bucket"
 
 #: Bytes of input per partition aimed for when a job sizes its own shuffles.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+#: The optimizer estimates rows of unknown size, such as rows built in memory, at this size or more.
+UNKNOWN_BYTES = 2**62
 
 
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Shuffle partitions for ``df``: its estimated size over ``target_bytes``, bounded.
+    """Shuffle partitions for ``df``: its estimated size over ``target_bytes``, at least one per core.
 
     The estimate is the optimizer's size statistic (file sizes scaled by the
-    columns kept), so a partition stays near ``target_bytes`` at any scale.
+    columns kept), so a partition stays near ``target_bytes`` at any scale. Where
+    the optimizer knows no size, the session's setting applies.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    # Between one partition per core and eight times the session setting (an
-    # unknown size, such as rows built in memory, is estimated as huge).
-    return int(min(max(cores, math.ceil(size / target_bytes)), max(cores, 8 * configured)))
+    return max(cores, configured if size >= UNKNOWN_BYTES else math.ceil(size / target_bytes))
 
 
 def checkpoint_clustered(df: DataFrame) -> DataFrame:

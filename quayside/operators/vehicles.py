@@ -11,13 +11,6 @@ def _windowed(events: DataFrame, time_col: str, size: str) -> DataFrame:
     return events.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
-def _div_truncate(v, n):
-    """Integer division truncating toward zero, exact for magnitudes below 2**53."""
-    pos = (v - F.pmod(v, n)) / n
-    neg = -((-v - F.pmod(-v, n)) / n)
-    return F.when(v >= 0, pos).otherwise(neg).cast("long")
-
-
 def sensor_averages(events: DataFrame, time_col: str = "arrival_ts", size: str = "10 seconds") -> DataFrame:
     """Per VIN and window: event count, map of per-key integer averages, distinct warnings.
 
@@ -48,7 +41,7 @@ def sensor_averages(events: DataFrame, time_col: str = "arrival_ts", size: str =
     )
     return per_window.select(
         *keys, "events",
-        F.transform_values("sums", lambda k, v: _div_truncate(v, F.col("events"))).alias("average_sensor_data"),
+        F.transform_values("sums", lambda k, v: F.call_function("div", v, F.col("events"))).alias("average_sensor_data"),
         "distinct_warnings",
     )
 

@@ -92,6 +92,13 @@ def min_price(ticks: DataFrame, time_col: str, size: str, slide: str | None = No
     return d.groupBy(key, "window_start", "window_end").agg(F.min(value).alias("min_price"))
 
 
+def mean_half_up(value: str) -> Column:
+    """Mean of a column with two decimals as ``decimal(6,2)``, rounded half up once, from the exact sum and count."""
+    total, n = (F.sum(value) * 100).cast("decimal(30,0)"), F.count(value).cast("decimal(20,0)")
+    hundredths = F.call_function("div", 2 * F.abs(total) + n, F.nullif(2 * n, F.lit(0)))
+    return (F.signum(total.cast("double")).cast("int") * hundredths / F.lit(100)).cast("decimal(6,2)")
+
+
 def avg_decimal(readings: DataFrame, key: str, time_col: str, size: str, slide: str | None = None,
                 delay: str | None = None, value: str = "temperature",
                 order=("arrival_ts", "reading_id"), id_cols=("reading_id",)) -> DataFrame:
@@ -103,7 +110,7 @@ def avg_decimal(readings: DataFrame, key: str, time_col: str, size: str, slide:
     else:
         d = assign_windows(readings.select(*cols).dropDuplicates(list(id_cols)), time_col, size, slide)
     return d.groupBy(key, "window_start", "window_end").agg(
-        F.avg(value).cast("decimal(6,2)").alias("avg_temperature"))
+        mean_half_up(value).alias("avg_temperature"))
 
 
 def room_summary(readings: DataFrame, size: str = "60 seconds", delay: str = "10 seconds") -> DataFrame:

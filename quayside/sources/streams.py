@@ -101,14 +101,15 @@ TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def read_topic(spark: SparkSession, topic: str, start: str = "earliest", start_ms: int | None = None,
-               folder: str | None = None, **options) -> DataFrame:
+               folder: str | None = None, checkpoint: str | None = None, **options) -> DataFrame:
     """Values of a topic from ``earliest``, ``latest`` or an epoch-millisecond timestamp.
 
     With the Kafka connector installed this is ``readStream.format("kafka")``
     with ``startingOffsets`` / ``startingTimestamp``; ``options`` pass through
     (bootstrap servers, security settings). Without it, ``folder`` names a
     folder of Parquet files with the Kafka source's columns, read as a stream
-    and positioned by ``timestamp``.
+    and positioned by ``timestamp``. There, ``latest`` means records after the
+    first start: the time of this call, or the one kept next to ``checkpoint``.
     """
     if folder is None:
         reader = spark.readStream.format("kafka").option("subscribe", topic)
@@ -123,5 +124,7 @@ def read_topic(spark: SparkSession, topic: str, start: str = "earliest", start_m
     if start_ms is not None:
         df = df.where(F.col("timestamp") >= F.timestamp_millis(F.lit(start_ms)))
     elif start == "latest":
-        df = df.where(F.col("timestamp") > F.current_timestamp())
+        now = dt.datetime.now(dt.timezone.utc)
+        at = resolved_position(spark, checkpoint, "LATEST", None)[1] if checkpoint else now
+        df = df.where(F.col("timestamp") > F.lit(at))
     return df.select(F.col("value").cast("string").alias("value"))

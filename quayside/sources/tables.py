@@ -11,35 +11,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, balance: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
-    The scan is lazy: projections and filters applied later are pushed into
-    the Parquet reader by Catalyst. With ``balance``, see :func:`balance_splits`.
+    The scan is lazy: projections and filters applied later are pushed into the
+    Parquet reader by Catalyst, and ``spark.sql.files.maxPartitionBytes`` sets
+    how it is split.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
-    return balance_splits(df) if balance else df
-
-
-#: Scans smaller than this are cheaper to read in one task than to spread.
-MIN_BALANCE_BYTES = 16 * 1024 * 1024
-
-
-def balance_splits(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one large row group is read by one task, which then
-    parses every payload alone. When the scan has fewer partitions than the
-    default parallelism, rows are dealt round-robin to that many partitions
-    before any per-row work. Small scans (under :data:`MIN_BALANCE_BYTES`)
-    and large tables, which come in many splits, pass through unchanged, so
-    this never adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= MIN_BALANCE_BYTES and df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def stream_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.windows import mean_half_up
+
 
 def window_min_stream(df: DataFrame, key: str, value: str, time_col: str, size: str,
                       slide: str | None = None, delay: str = "10 seconds") -> DataFrame:
@@ -25,7 +27,7 @@ def window_avg_stream(df: DataFrame, key: str, value: str, time_col: str, size:
     """Mean of ``value`` per key and window as ``decimal(6,2)`` (half up), emitted once per closed window."""
     w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
     return (df.withWatermark(time_col, delay).groupBy(F.col(key), w.alias("w"))
-            .agg(F.avg(value).cast("decimal(6,2)").alias("avg_temperature"))
+            .agg(mean_half_up(value).alias("avg_temperature"))
             .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "avg_temperature"))
 
