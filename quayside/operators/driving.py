@@ -297,13 +297,17 @@ def idle_time(raw: DataFrame, segment_ms: int | None = None) -> DataFrame:
     """Seconds spent idling per drive and UTC hour.
 
     A record with zero velocity starts an idle interval that lasts until the
-    drive's next record; the interval is counted in the hour of its end (the
-    next record's arrival). Intervals come from the previous-record scan, so
-    the work stays spread over segments even for a very busy drive.
+    drive's next record; an interval over several hours counts in each with its
+    part, so no hour holds more than 3,600 seconds. Intervals come from the
+    previous-record scan, so the work stays spread over segments even for a
+    very busy drive.
     """
+    hour_ms = 3_600_000
     hist = with_history(decoded_records(raw, segment_ms))
     idle = hist.where(F.col("_prev.velocity") == 0).select(
-        "drive_id", floor_time("arrival_ts", 3_600_000).alias("hour"),
-        ((F.unix_millis("arrival_ts") - F.unix_millis(F.col("_prev.arrival_ts"))) / 1000.0).alias("seconds"))
-    return idle.groupBy("drive_id", "hour").agg(F.sum("seconds").alias("idle_seconds"),
-                                                F.count(F.lit(1)).alias("idle_intervals"))
+        "drive_id", F.unix_millis(F.col("_prev.arrival_ts")).alias("since"), F.unix_millis("arrival_ts").alias("until"))
+    first, last = (F.floor(ms / hour_ms) for ms in (F.col("since"), F.greatest(F.col("since"), F.col("until") - 1)))
+    parts = idle.withColumn("start", F.explode(F.transform(F.sequence(first, last), lambda hour: hour * hour_ms)))
+    seconds = (F.least("until", F.col("start") + hour_ms) - F.greatest("since", "start")) / 1000.0
+    return parts.groupBy("drive_id", F.timestamp_millis("start").alias("hour")).agg(
+        F.sum(seconds).alias("idle_seconds"), F.count(F.lit(1)).alias("idle_intervals"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import metrics
 from quayside.session import new_run_dir
+from quayside.sinks import files
 from quayside.sources.tables import read_table
 
 ALARM_METRIC = "cpu_utilization"
@@ -36,11 +37,12 @@ def threshold_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def capacity_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recommended capacity and parallelism for applications in alarm."""
+    """Recommended capacity and parallelism for applications in alarm, written to a table and read back."""
     latest = metrics.latest_alarm(_alarms(_samples(spark, base_dir, ALARM_METRIC)))
     apps = read_table(spark, base_dir, "applications").where(F.col("parallelism").isNotNull())
     rec = metrics.recommend_capacity(apps.join(latest, "application", "inner"))
-    return rec.select("application", "alarm", "capacity", "new_capacity", "new_parallelism")
+    rec = rec.select("application", "alarm", "capacity", "new_capacity", "new_parallelism")
+    return files.land_and_read(spark, rec, new_run_dir(spark, "capacity"))
 
 
 def autoscaling_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Seconds spent idling per drive and hour: from each zero-velocity record to the drive's next record.
+-- Seconds spent idling per drive and hour: from each zero-velocity record to the drive's next record, split at full hours.
 WITH src AS (
   SELECT DISTINCT shard, seq, arrival_ts, payload FROM telemetry_records
 ),
@@ -24,7 +24,13 @@ ord AS (
          lag(velocity) OVER (PARTITION BY drive_id ORDER BY arrival_ts, seq) AS prev_velocity,
          lag(arrival_ts) OVER (PARTITION BY drive_id ORDER BY arrival_ts, seq) AS prev_ts
   FROM dec
+),
+idle AS (
+  SELECT drive_id, epoch_ms(prev_ts) AS since, epoch_ms(arrival_ts) AS until FROM ord WHERE prev_velocity = 0
+),
+parts AS (
+  SELECT *, unnest(generate_series(since // 3600000, greatest(since, until - 1) // 3600000)) * 3600000 AS start FROM idle
 )
-SELECT drive_id, make_timestamp((epoch_ms(arrival_ts) // 3600000) * 3600000 * 1000) AS hour,
-  sum((epoch_ms(arrival_ts) - epoch_ms(prev_ts)) / 1000.0) AS idle_seconds, count(*) AS idle_intervals
-FROM ord WHERE prev_velocity = 0 GROUP BY 1, 2
+SELECT drive_id, make_timestamp(start * 1000) AS hour,
+  sum((least(until, start + 3600000) - greatest(since, start)) / 1000.0) AS idle_seconds, count(*) AS idle_intervals
+FROM parts GROUP BY 1, 2

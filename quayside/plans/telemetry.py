@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.operators import driving, envelopes, telemetry
+from quayside.operators import driving, envelopes, payloads, telemetry
 from quayside.session import new_run_dir
+from quayside.sinks import delivery, files
 from quayside.sources import streams
 from quayside.sources.tables import read_table, stream_files, table_path
 from quayside.streaming import runner
@@ -17,9 +19,26 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "telemetry_records")
 
 
+def deliver_driving_events(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Detect driving events and deliver them under ``folder``; returns the events as landed.
+
+    ``dead_letters`` holds the undecodable payloads, ``events`` the events, and
+    ``messages`` one queue message per event: a JSON ``body`` and a ``message_id``
+    that stays the same when the job is repeated.
+    """
+    raw = _raw(spark, base_dir)
+    telemetry.quarantine(raw).write.parquet(f"{folder}/dead_letters")
+    events = files.land_and_read(spark, driving.detect_driving_events(raw), f"{folder}/events")
+    messages = events.select(
+        delivery.message_id("shard", "seq", "event_type").alias("message_id"),
+        payloads.to_json_text([F.col(name) for name in events.columns]).alias("body"))
+    messages.write.parquet(f"{folder}/messages")
+    return events
+
+
 def driving_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Idle, acceleration, deceleration, overspeed and lane-departure events per drive."""
-    return driving.detect_driving_events(_raw(spark, base_dir))
+    """Idle, acceleration, deceleration, overspeed and lane-departure events per drive, delivered as queue messages."""
+    return deliver_driving_events(spark, base_dir, new_run_dir(spark, "driving_events"))
 
 
 def driving_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,8 +99,8 @@ def telemetry_decode_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def telemetry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dead-letter listing of undecodable telemetry records."""
-    return telemetry.quarantine(_raw(spark, base_dir))
+    """Undecodable telemetry records, written to a dead-letter table and read back from it."""
+    return files.land_and_read(spark, telemetry.quarantine(_raw(spark, base_dir)), new_run_dir(spark, "dead_letters"))
 
 
 def envelope_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

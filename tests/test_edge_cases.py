@@ -102,3 +102,29 @@ def test_a_bad_field_fails_unpacking(spark):
     packed = spark.createDataFrame([(0, 1, '[{"price": 1.5}, {"price": "abc"}]')], "shard int, seq long, payload string")
     with pytest.raises(Exception, match="cannot unpack record at shard 0 seq 1"):
         payloads.unpack_records(packed, StructType([StructField("price", DoubleType())])).collect()
+
+
+def test_driving_events_are_delivered_once_each(spark, sf001, tmp_path):
+    import json
+
+    from quayside.plans import telemetry as jobs
+
+    folder = str(tmp_path / "run")
+    events = jobs.deliver_driving_events(spark, sf001, folder).collect()
+    messages = spark.read.parquet(f"{folder}/messages").collect()
+    bodies = [json.loads(m.body) for m in messages]
+    assert events and len({m.message_id for m in messages}) == len(messages) == len(events)
+    assert sorted((b["shard"], b["seq"], b["event_type"]) for b in bodies) == sorted((e.shard, e.seq, e.event_type) for e in events)
+    letters = spark.read.parquet(f"{folder}/dead_letters")
+    assert letters.count() == jobs.telemetry_quarantine(spark, sf001).count() > 0
+
+
+def test_idle_time_is_split_at_full_hours(spark):
+    from quayside.operators import driving
+
+    rows = [(0, 1, dt.datetime(2026, 5, 4, 0, 50), 0), (0, 2, dt.datetime(2026, 5, 4, 3, 0), 0), (0, 3, dt.datetime(2026, 5, 4, 3, 0, 5), 9)]
+    raw = spark.createDataFrame(
+        [(a, b, "1", t, f'{{"driveId": 1, "velocity": {v}}}') for a, b, t, v in rows],
+        "shard int, seq long, partition_key string, arrival_ts timestamp, payload string")
+    got = driving.idle_time(raw).orderBy("hour").collect()
+    assert [(r.hour.hour, r.idle_seconds, r.idle_intervals) for r in got] == [(0, 600.0, 1), (1, 3600.0, 1), (2, 3600.0, 1), (3, 5.0, 1)]
