@@ -21,7 +21,9 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -30,19 +32,17 @@ from quayside.session import local_path, ship_package
 
 
 class DirectoryClient:
-    """Writes each sent batch as one JSON-lines file in ``folder`` (a shared path)."""
+    """Writes each sent batch as one JSON-lines file in ``folder``: a local path, or a URI of a shared store."""
 
     def __init__(self, folder: str):
-        self.folder = local_path(folder)
-        os.makedirs(self.folder, exist_ok=True)
+        self.store, self.folder = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(local_path(folder)))
+        self.store.create_dir(self.folder, recursive=True)
 
     def send(self, bodies: list[str]) -> None:
-        name = os.path.join(self.folder, f"batch-{uuid.uuid4().hex}.jsonl")
-        tmp = os.path.join(self.folder, f".{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for b in bodies:
-                fh.write(b + "\n")
-        os.replace(tmp, name)
+        name = uuid.uuid4().hex
+        with self.store.open_output_stream(f"{self.folder}/.{name}.tmp", compression=None) as out:
+            out.write("".join(f"{body}\n" for body in bodies).encode("utf-8"))
+        self.store.move(f"{self.folder}/.{name}.tmp", f"{self.folder}/batch-{name}.jsonl")
 
     def close(self) -> None:
         pass
@@ -64,28 +64,27 @@ def deliver(df: DataFrame, body: str, client_factory: Callable[[], object], batc
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         batch_no = 0
-        pending: list[pd.DataFrame] = []
-        pending_rows = 0
-        try:
-            def flush(frame: pd.DataFrame) -> pd.DataFrame:
-                nonlocal batch_no
-                client.send(frame[body].tolist())
-                out = frame.copy()
-                out["batch_no"] = batch_no
-                out["status"] = "SENT"
-                batch_no += 1
-                return out
 
+        def send(frame: pd.DataFrame) -> pd.DataFrame:
+            """Send all rows in batches; one frame of receipts, however small the batches are."""
+            nonlocal batch_no
+            bodies = frame[body].tolist()
+            for start in range(0, len(bodies), batch_size):
+                client.send(bodies[start:start + batch_size])
+            out = frame.assign(batch_no=batch_no + np.arange(len(frame)) // batch_size, status="SENT")
+            batch_no += -(-len(frame) // batch_size)
+            return out
+
+        try:
+            held = None
             for frame in frames:
-                pending.append(frame)
-                pending_rows += len(frame)
-                while pending_rows >= batch_size:
-                    whole = pd.concat(pending, ignore_index=True)
-                    yield flush(whole.iloc[:batch_size])
-                    rest = whole.iloc[batch_size:]
-                    pending, pending_rows = ([rest] if len(rest) else []), len(rest)
-            if pending_rows:
-                yield flush(pd.concat(pending, ignore_index=True))
+                held = frame if held is None else pd.concat([held, frame], ignore_index=True)
+                ready = len(held) - len(held) % batch_size
+                if ready:
+                    yield send(held.iloc[:ready])
+                    held = held.iloc[ready:]
+            if held is not None and len(held):
+                yield send(held)
         finally:
             client.close()
 
