@@ -19,20 +19,25 @@ checkpointed; that partitioning carries the previous-record lookup and the
 run detection (see :mod:`quayside.operators.ordered`), so a drive holding a
 large share of all rows is still spread over every task. Idle anchors are a
 recurrence over each idle run (a maximal stretch of zero-velocity records of
-a drive). Runs up to ``FOLD_LIMIT`` records are folded one per task with the
-JVM-side ``aggregate`` higher-order function; longer runs are solved chunk by
-chunk with pointer doubling (:mod:`quayside.operators.idle`), so no task
-holds an unbounded run. Only zero-velocity rows take part in that work.
+a drive). Each run is sorted by Spark (which spills) and read once, batch by
+batch, with only the anchor kept between batches, so the work is linear and the
+memory bounded however long a run is. Only zero-velocity rows take part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.functions.time import floor_time
 from quayside.operators import ordered, telemetry
+from quayside.session import ship_package
 
 #: Event codes with the labels the driving-event messages carry.
 EVENT_LABELS = {
@@ -95,81 +100,55 @@ def speed_changes(hist: DataFrame, delta: float = 10.0) -> DataFrame:
     )
 
 
-#: Idle runs with more zero-velocity records than this are not folded in one
-#: task but solved chunk by chunk (see :mod:`quayside.operators.idle`).
-FOLD_LIMIT = 20_000
-
-
 def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None = None,
-                fold_limit: int = FOLD_LIMIT, key: str | None = "drive_id") -> DataFrame:
+                key: str | None = "drive_id") -> DataFrame:
     """Idle events from zero-velocity rows.
 
-    Runs of at most ``fold_limit`` records are folded in one task each (a
-    linear pass). Longer runs go through the chunked pointer-doubling path,
-    which never holds a whole run in one task. Returns ``drive_id, shard,
-    seq, event_ts, anchor_ts`` and the ``extra`` columns of the emitting
-    record.
+    Returns ``drive_id, shard, seq, event_ts, anchor_ts`` and the ``extra``
+    columns of the emitting record.
     """
     extra = extra or []
-    state_key = F.col(key).cast("string") if key else F.lit("*")
-    rid = F.concat_ws("|", state_key,
+    rid = F.concat_ws("|", F.col(key).cast("string") if key else F.lit("*"),
                       F.coalesce(F.unix_micros(F.col("_run.arrival_ts")).cast("string"), F.lit("start")),
                       F.coalesce(F.col("_run.seq").cast("string"), F.lit("")))
     zeros = hist.where(F.col("velocity") == 0).select(
-        "drive_id", rid.alias("_rid"), F.unix_millis("arrival_ts").alias("ms"), "seq",
-        F.col("shard").cast("long").alias("shard"), *extra)
-    # A run never holds more zero records than its drive: when no drive has
-    # more than ``fold_limit`` of them (checked without the history columns,
-    # so cheaply), every run is folded. Otherwise run sizes decide.
-    busiest = (hist.where(F.col("velocity") == 0).groupBy(state_key).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.max("_n")).collect()[0][0] or 0)
-    sizes = zeros.groupBy("_rid").agg(F.count(F.lit(1)).alias("_n"))
-    longest = busiest if busiest <= fold_limit else (sizes.agg(F.max("_n")).collect()[0][0] or 0)
-    if longest <= fold_limit:
-        hits = _fold_runs(zeros, idle_ms, extra, hist)
-    else:
-        from quayside.operators.idle import long_run_idle_hits
-
-        sized = zeros.join(sizes, "_rid")
-        short = sized.where(F.col("_n") <= fold_limit).drop("_n")
-        long = sized.where(F.col("_n") > fold_limit).drop("_n")
-        hits = _fold_runs(short, idle_ms, extra, hist)
-        hits = hits.unionByName(long_run_idle_hits(long, idle_ms, extra).select(*hits.columns))
-    return hits.select(
-        "drive_id",
-        F.col("shard").cast("int").alias("shard"),
-        F.col("seq"),
-        F.timestamp_millis(F.col("ms")).alias("event_ts"),
-        F.timestamp_millis(F.col("anchor_ms")).alias("anchor_ts"),
-        *extra,
-    )
+        rid.alias("run"), F.unix_millis("arrival_ts").alias("ms"), "seq", "shard", "drive_id", *extra)
+    ship_package(hist.sparkSession)
+    runs = zeros.repartition(ordered.partitions_for(zeros), "run").sortWithinPartitions("run", "ms", "seq", "shard")
+    schema = StructType(zeros.schema.fields + [StructField("anchor_ms", LongType())])
+    hits = runs.mapInArrow(lambda batches: idle_hits(batches, idle_ms), schema)
+    return hits.select("drive_id", "shard", "seq", F.timestamp_millis("ms").alias("event_ts"),
+                       F.timestamp_millis("anchor_ms").alias("anchor_ts"), *extra)
+
 
+def idle_hits(batches: Iterable[pa.RecordBatch], idle_ms: int) -> Iterator[pa.RecordBatch]:
+    """The emitting rows of runs sorted by ``run`` and ``ms``, each with the anchor it is measured from.
 
-def _fold_runs(zeros: DataFrame, idle_ms: int, extra: list[str], hist: DataFrame) -> DataFrame:
-    """Fold each run's sorted records with the JVM ``aggregate`` function."""
-    recs = zeros.select("_rid", F.struct("ms", "seq", "shard", "drive_id", *extra).alias("rec"))
-    runs = recs.groupBy("_rid").agg(F.array_sort(F.collect_list("rec")).alias("recs"))
-    rec_type = StructType([
-        StructField("ms", LongType()), StructField("seq", LongType()), StructField("shard", LongType()),
-        StructField("drive_id", LongType()),
-    ] + [StructField(c, hist.schema[c].dataType) for c in extra] + [StructField("anchor_ms", LongType())])
-    empty = F.array().cast(ArrayType(rec_type))
-    init = F.struct(F.lit(None).cast("long").alias("anchor"), empty.alias("hits"))
-
-    def step(acc: Column, x: Column) -> Column:
-        hit = F.struct(x["ms"].alias("ms"), x["seq"].alias("seq"), x["shard"].alias("shard"),
-                       x["drive_id"].alias("drive_id"), *[x[c].alias(c) for c in extra],
-                       acc["anchor"].alias("anchor_ms"))
-        return (
-            F.when(acc["anchor"].isNull(), F.struct(x["ms"].alias("anchor"), acc["hits"].alias("hits")))
-            .when(x["ms"] - acc["anchor"] >= idle_ms,
-                  F.struct(x["ms"].alias("anchor"), F.concat(acc["hits"], F.array(hit)).alias("hits")))
-            .otherwise(acc)
-        )
-
-    h = runs.select(F.explode(F.aggregate("recs", init, step, lambda acc: acc["hits"])).alias("h"))
-    return h.select("h.drive_id", "h.shard", "h.seq", "h.ms", "h.anchor_ms",
-                    *[F.col(f"h.{c}").alias(c) for c in extra])
+    The first record of a run is its anchor; a record at least ``idle_ms``
+    later emits and becomes the next anchor. Each step is a binary search.
+    """
+    run = anchor = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ms = batch.column("ms").to_numpy()
+        ends = pc.run_end_encode(batch.column("run"))
+        rows, anchors = [], []
+        start = 0
+        for name, end in zip(ends.values.to_pylist(), ends.run_ends.to_pylist()):
+            if name != run:
+                run, anchor = name, int(ms[start])
+                start += 1
+            row = start + int(np.searchsorted(ms[start:end], anchor + idle_ms))
+            while row < end:
+                rows.append(row)
+                anchors.append(anchor)
+                anchor = int(ms[row])
+                row += 1 + int(np.searchsorted(ms[row + 1:end], anchor + idle_ms))
+            start = end
+        hits = batch.take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*hits.columns, pa.array(anchors, pa.int64())],
+                                         names=[*batch.schema.names, "anchor_ms"])
 
 
 def per_record_events(hist: DataFrame, delta: float = 10.0, limit: float = 50.0) -> DataFrame:
@@ -227,10 +206,9 @@ def detect_driving_events(
     )
 
 
-def detect_idle(raw: DataFrame, idle_ms: int = 10_000, segment_ms: int | None = None,
-                fold_limit: int = FOLD_LIMIT) -> DataFrame:
+def detect_idle(raw: DataFrame, idle_ms: int = 10_000, segment_ms: int | None = None) -> DataFrame:
     hist = with_history(decoded_records(raw, segment_ms))
-    return idle_events(hist, idle_ms, fold_limit=fold_limit).select("drive_id", "shard", "seq", "event_ts", "anchor_ts")
+    return idle_events(hist, idle_ms).select("drive_id", "shard", "seq", "event_ts", "anchor_ts")
 
 
 def detect_speed_change(raw: DataFrame, delta: float = 10.0, segment_ms: int | None = None) -> DataFrame:

@@ -56,21 +56,23 @@ def latest_alarm(alarms: DataFrame, key: str = "application") -> DataFrame:
 
 
 def recommend_capacity(apps: DataFrame, out_factor: int = 2, in_factor: int = 2,
-                       lo: int = 1, hi: int = 10) -> DataFrame:
+                       lo: int = 1, hi: int = 10, additive: bool = False) -> DataFrame:
     """Add ``capacity``, ``new_capacity`` and ``new_parallelism`` to applications with an ``alarm``.
 
     Capacity is ``ceil(parallelism / parallelism_per_kpu)``. Only running
     applications change: out multiplies and caps at ``hi``, in divides
     (truncating) and floors at ``lo``; nothing changes at or past the bound.
+    With ``additive``, the factors are added and subtracted instead.
     """
     cap = F.ceil(F.col("parallelism") / F.col("parallelism_per_kpu")).cast("int")
     d = apps.withColumn("capacity", cap)
     c = F.col("capacity")
+    more, less = (c + out_factor, c - in_factor) if additive else (c * out_factor, F.floor(c / in_factor))
     scaled = (
         F.when(c.isNull(), F.lit(None))
         .when((F.col("status") != "RUNNING") | F.col("alarm").isNull(), c)
-        .when(F.col("alarm") == "SCALE_OUT", F.when(c >= hi, c).otherwise(F.least(c * out_factor, F.lit(hi))))
-        .when(F.col("alarm") == "SCALE_IN", F.when(c <= lo, c).otherwise(F.greatest(F.floor(c / in_factor), F.lit(lo))))
+        .when(F.col("alarm") == "SCALE_OUT", F.when(c >= hi, c).otherwise(F.least(more, F.lit(hi))))
+        .when(F.col("alarm") == "SCALE_IN", F.when(c <= lo, c).otherwise(F.greatest(less, F.lit(lo))))
         .otherwise(c)
     )
     d = d.withColumn("new_capacity", scaled.cast("int"))

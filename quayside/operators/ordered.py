@@ -34,8 +34,9 @@ _B = "_seg_bucket"
 
 #: Bytes of input per partition aimed for when a job sizes its own shuffles.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-#: The optimizer estimates rows of unknown size, such as rows built in memory, at this size or more.
-UNKNOWN_BYTES = 2**62
+#: The optimizer takes rows of unknown size, such as rows built in memory, for 2**63 bytes and scales that with the
+#: columns kept. From this size on (4 PiB), an estimate means unknown.
+UNKNOWN_BYTES = 2**52
 
 
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:

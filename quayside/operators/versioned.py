@@ -15,7 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType
+
+from quayside.functions.json import with_object
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -50,9 +52,6 @@ def _is_integral(kind: Column, sub: Column) -> Column:
     return kind.isin(*_INTEGRAL) | dec_integral
 
 
-_CORRUPT = "_corrupt_payload"
-
-
 def field_columns(df: DataFrame, payload: str, names: list[str]) -> DataFrame:
     """Parse the payload once and expose each named field's value and JSON type as columns.
 
@@ -61,14 +60,11 @@ def field_columns(df: DataFrame, payload: str, names: list[str]) -> DataFrame:
     reads these columns, which keeps the generated code small. Adds ``_obj``:
     the payload is a JSON object.
     """
-    schema = StructType([StructField(n, VariantType()) for n in names] + [StructField(_CORRUPT, StringType())])
-    parsed = F.from_json(F.col(payload), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = df.withColumn("_fields", parsed)
+    df = with_object(df, "_fields", F.col(payload), StructType([StructField(n, VariantType()) for n in names]))
     for name in names:
         df = df.withColumn(f"_s_{name}", F.col("_fields")[name])
         df = df.withColumn(f"_k_{name}", _kind(F.col(f"_s_{name}")))
-    obj = F.coalesce(F.col("_fields").isNotNull() & F.col("_fields")[_CORRUPT].isNull(), F.lit(False))
-    return df.withColumn("_obj", obj)
+    return df.withColumn("_obj", F.col("_fields").isNotNull())
 
 
 def decode_field(spec: FieldSpec) -> tuple[Column, Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -14,8 +14,9 @@ from quayside.operators import payloads, routing, windows
 from quayside.session import new_run_dir
 from quayside.sinks import delivery, files, tables
 from quayside.sinks import streams as stream_sinks
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, stream_files, table_path
 from quayside.streaming import runner
+from quayside.streaming.tables import stream_to_table
 
 WATERMARK_DELAY = "10 seconds"
 
@@ -36,13 +37,16 @@ def sliding_price_minimum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stock_window_minimums(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four window minima of one job: tumbling and sliding, on event and arrival time.
+    """Four window minima of one job, tumbling and sliding on event and arrival time, each sent to its own stream."""
+    return deliver_window_minimums(spark, base_dir, new_run_dir(spark, "stock_window_minimums"))
+
+
+def deliver_window_minimums(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Send each branch's minima to stream ``folder/streams/branch=<name>``, keyed by ticker, and return them all.
 
     All four branches come from one read, one de-duplication and one replayed
     watermark: every row is expanded into its windows of all branches and a
-    single aggregation computes them. The ``branch`` column routes each
-    result row to its own sink (for example ``partitionBy("branch")``).
-    Arrival-time windows ignore lateness.
+    single aggregation computes them. Arrival-time windows ignore lateness.
     """
     ticks = _ticks(spark, base_dir).select("shard", "seq", "arrival_ts", "event_time", "ticker", "price")
     with_wm = windows.with_replayed_watermark(ticks, "event_time", WATERMARK_DELAY, ("arrival_ts", "seq"),
@@ -54,7 +58,11 @@ def stock_window_minimums(spark: SparkSession, base_dir: str) -> DataFrame:
         "proc_sliding": ("arrival_ts", "30 seconds", "5 seconds", False),
     })
     mins = expanded.groupBy("branch", "ticker", "window_start", "window_end").agg(F.min("price").alias("min_price"))
-    return files.land_and_read(spark, mins, new_run_dir(spark, "stock_window_minimums"), by=["branch"])
+    mins = files.land_and_read(spark, mins, f"{folder}/minimums")
+    records = mins.select("branch", stream_sinks.partition_key(mins, "field", "ticker").alias("partition_key"),
+                          payloads.to_json_text([F.col(c) for c in mins.columns if c != "branch"]).alias("value"))
+    files.write_partitioned(records, f"{folder}/streams", ["branch"], fmt="parquet")
+    return mins
 
 
 def late_row_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,9 +245,16 @@ TABLE_COLUMNS = ["timestamp", "symbol", "price", "volumes"]
 
 def price_table_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append ticks to a table partitioned by symbol, created when absent; read back."""
-    path = new_run_dir(spark, "price_table")
-    tables.write_table(price_table_rows(_ticks(spark, base_dir)), path, ["symbol"], mode="append")
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    run = new_run_dir(spark, "price_table")
+    append_prices(stream_files(spark, table_path(base_dir, "price_ticks")), f"{run}/table", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/table").select(*TABLE_COLUMNS)
+
+
+def append_prices(ticks: DataFrame, table: str, checkpoint: str) -> None:
+    """Append a stream of ticks to ``table`` up to its end; a restart goes on after the last commit, repeating nothing."""
+    # Rows of a symbol meet in one task per batch, so a batch adds one file per symbol.
+    rows = price_table_rows(ticks).repartition("symbol")
+    runner.run_to_end(stream_to_table(rows, table, checkpoint, ["symbol"]))
 
 
 def price_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,6 +355,12 @@ def relay_stock_messages(messages: DataFrame) -> DataFrame:
                     "m.event_time", "m.ticker", "m.price")
 
 
+def run_stock_relay(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Relay a stream of stock messages to a topic folder, with a checkpoint every second."""
+    return runner.start_to_files(encode_stock_messages(relay_stock_messages(messages)), folder, checkpoint,
+                                 available_now=available_now, every="1 second")
+
+
 def encode_stock_messages(df: DataFrame) -> DataFrame:
     """Stock records as topic values, the message text of the relay's sink topic."""
     return df.select(F.to_json(F.struct("record_id", "event_time", "ticker", "price")).alias("value"))

@@ -31,11 +31,16 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from quayside.session import local_path, ship_package
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``folder``, a local path or the URI of a shared store, and its path there."""
+    return fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(local_path(folder)))
+
+
 class DirectoryClient:
     """Writes each sent batch as one JSON-lines file in ``folder``: a local path, or a URI of a shared store."""
 
     def __init__(self, folder: str):
-        self.store, self.folder = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(local_path(folder)))
+        self.store, self.folder = open_folder(folder)
         self.store.create_dir(self.folder, recursive=True)
 
     def send(self, bodies: list[str]) -> None:

@@ -7,13 +7,16 @@ sink's commit log makes a restarted query neither lose nor repeat files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.time import utc_format
-from quayside.session import write_bytes
+from quayside.session import ship_package
+from quayside.sinks.delivery import open_folder
 
 #: Spark's Avro data source, addressed by class so it works without the short name.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -64,18 +67,24 @@ def write_json_lines(df: DataFrame, path: str, bucket_col: str = "bucket", value
     write_partitioned(df.select(bucket_col, value_col), path, [bucket_col], fmt="text")
 
 
-def mark_success(spark: SparkSession, path: str, partitions: Sequence[str]) -> list[str]:
-    """Write an empty ``_SUCCESS`` marker into each listed partition folder.
+def mark_success(partitions: DataFrame, path: str) -> int:
+    """Write an empty ``_SUCCESS`` file into folder ``path/<column>=<value>`` for each row of the one-column table.
 
-    The list is the (small) set of ready partitions, one entry per partition
-    value, never the rows.
+    The executors write the files; returns their number.
     """
-    written = []
-    for part in partitions:
-        folder = f"{path.rstrip('/')}/{part}"
-        write_bytes(spark, f"{folder}/_SUCCESS", b"")
-        written.append(folder)
-    return written
+    ship_package(partitions.sparkSession)
+    name = partitions.columns[0]
+
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = open_folder(path)
+        for frame in frames:
+            for folder in frame["folder"]:
+                store.create_dir(f"{root}/{folder}", recursive=True)
+                store.open_output_stream(f"{root}/{folder}/_SUCCESS").close()
+            yield frame
+
+    folders = partitions.select(F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias("folder"))
+    return folders.mapInPandas(write, "folder string").count()
 
 
 def land_and_read(spark: SparkSession, df: DataFrame, path: str, by: Sequence[str] = (),

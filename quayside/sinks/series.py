@@ -10,12 +10,14 @@ by ``(series, ts_ms)`` before they are sent. A request that still fails after
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, DoubleType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from quayside.session import ship_package
 
@@ -34,15 +36,20 @@ def series_key(metric: Column, labels: Column) -> Column:
 
 
 def send_series(series: DataFrame, client_factory: Callable[[], object], batch_size: int = 500,
-                max_retries: int = 100) -> DataFrame:
-    """Send samples in time order per series; returns receipts with ``status`` SENT or DISCARDED."""
+                max_retries: int = 100, pause_s: float = 0.01) -> DataFrame:
+    """Send samples in time order per series; returns receipts with ``status`` SENT or DISCARDED.
+
+    A request holds up to ``batch_size`` samples; ``opens_request`` marks the
+    first of each. Retries wait ``pause_s``, doubled every time up to a second.
+    """
     ship_package(series.sparkSession)
     keyed = series.withColumn("_series", series_key(F.col("metric"), F.col("labels")))
     body = F.to_json(F.struct("metric", "labels", "ts_ms", "value"))
     extra = [c for c in series.columns if c not in ("metric", "labels", "ts_ms", "value")]
     prepared = (keyed.repartition("_series").sortWithinPartitions("_series", "ts_ms")
                 .select("_series", "ts_ms", body.alias("_body"), *extra))
-    out_schema = StructType([f for f in prepared.schema.fields] + [StructField("status", StringType())])
+    out_schema = StructType([f for f in prepared.schema.fields] + [StructField("status", StringType()),
+                                                               StructField("opens_request", BooleanType())])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -51,7 +58,9 @@ def send_series(series: DataFrame, client_factory: Callable[[], object], batch_s
                 for start in range(0, len(frame), batch_size):
                     chunk = frame.iloc[start:start + batch_size].copy()
                     status = "DISCARDED"
-                    for _ in range(max_retries + 1):
+                    for attempt in range(max_retries + 1):
+                        if attempt:
+                            time.sleep(min(1.0, pause_s * 2 ** min(attempt - 1, 10)))
                         try:
                             client.send(chunk["_body"].tolist())
                             status = "SENT"
@@ -59,6 +68,7 @@ def send_series(series: DataFrame, client_factory: Callable[[], object], batch_s
                         except Exception:
                             continue
                     chunk["status"] = status
+                    chunk["opens_request"] = np.arange(len(chunk)) == 0
                     yield chunk
         finally:
             client.close()
@@ -67,11 +77,11 @@ def send_series(series: DataFrame, client_factory: Callable[[], object], batch_s
     doc = StructType([StructField("metric", StringType()),
                       StructField("labels", MapType(StringType(), StringType())),
                       StructField("ts_ms", LongType()), StructField("value", DoubleType())])
-    parsed = sent.select(F.from_json("_body", doc).alias("_s"), *extra, "status")
-    return parsed.select("_s.metric", "_s.labels", "_s.ts_ms", "_s.value", *extra, "status")
+    parsed = sent.select(F.from_json("_body", doc).alias("_s"), *extra, "status", "opens_request")
+    return parsed.select("_s.metric", "_s.labels", "_s.ts_ms", "_s.value", *extra, "status", "opens_request")
 
 
 def send_counts(receipts: DataFrame) -> DataFrame:
-    """Sent and discarded sample counts."""
-    return receipts.agg(F.count_if(F.col("status") == "SENT").alias("sent"),
-                        F.count_if(F.col("status") == "DISCARDED").alias("discarded"))
+    """Numbers of requests sent and discarded."""
+    return receipts.where("opens_request").agg(F.count_if(F.col("status") == "SENT").alias("sent"),
+                                               F.count_if(F.col("status") == "DISCARDED").alias("discarded"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import is_local_fs, local_path
+from quayside.sinks.files import write_partitioned
 
 MODES = ("append", "upsert", "overwrite")
 
@@ -70,12 +71,12 @@ def _append(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequenc
             touched = df.select(*partition_by).distinct()
             stored = stored.join(touched, list(partition_by), "left_semi")
         df = df.join(stored.select(*id_cols), list(id_cols), "left_anti")
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    write_partitioned(df, path, partition_by, fmt="parquet")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    write_partitioned(df, path, partition_by, fmt="parquet", mode="overwrite",
+                      options={"partitionOverwriteMode": "dynamic"})
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

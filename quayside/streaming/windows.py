@@ -32,6 +32,16 @@ def window_avg_stream(df: DataFrame, key: str, value: str, time_col: str, size:
                     "avg_temperature"))
 
 
+def room_summary_stream(readings: DataFrame, size: str = "60 seconds", delay: str = "10 seconds") -> DataFrame:
+    """Mean temperature, sample count and latest sample per room and window, emitted once per closed window."""
+    samples = readings.where(F.col("temperature").isNotNull()).withWatermark("measurement_time", delay)
+    return (samples.groupBy("room", F.window("measurement_time", size).alias("w"))
+            .agg(F.avg("temperature").cast("float").alias("temperature"),
+                 F.count(F.lit(1)).cast("int").alias("sample_count"),
+                 F.max("measurement_time").alias("last_sample_time"))
+            .select("room", F.col("w.start").alias("minute"), "temperature", "sample_count", "last_sample_time"))
+
+
 #: Branches of the stock window job: event time or arrival time, tumbling or sliding.
 STOCK_BRANCHES = {
     "event_tumbling": ("event_time", "30 seconds", None),

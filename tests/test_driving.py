@@ -79,26 +79,22 @@ def test_hot_drive_split_across_segments(spark):
     assert a == b and len(a) > 0
 
 
-def test_long_runs_are_solved_without_folding(spark, sf01):
-    from tests.oracle import assert_same
-
-    raw = plans._raw(spark, sf01)
-    assert_same(driving.detect_idle(raw, fold_limit=0), sf01, sql_text("idle_detection"))
-
-
-def test_dense_long_idle_run(spark):
-    # A made-up drive idling for 20 minutes with a record every 0.7 s to 1.9 s.
+def test_long_idle_run_over_many_batches_equals_a_plain_loop(spark):
+    # A made-up drive idling for hours with a record every 0.7 s to 1.9 s.
     import random
 
     rnd = random.Random(5)
-    t, rows = 0.0, []
-    for i in range(900):
-        t += rnd.choice([0.7, 1.1, 1.9])
-        rows.append((t, '{"velocity":%d,"driveId":1}' % (0 if i < 850 else 3)))
-    df = _telemetry(spark, rows)
-    a = sorted(r.seq for r in driving.detect_idle(df, fold_limit=0).collect())
-    b = sorted(r.seq for r in driving.detect_idle(df).collect())
-    assert a == b and len(a) > 50
+    t, rows, want, anchor = 0, [], [], None
+    for i in range(30_000):
+        t += rnd.choice([700, 1100, 1900])
+        rows.append((t / 1000, '{"velocity":0,"driveId":1}'))
+        if anchor is None:
+            anchor = t
+        elif t - anchor >= 10_000:
+            want.append(i)
+            anchor = t
+    got = driving.detect_idle(_telemetry(spark, rows))
+    assert sorted(r.seq for r in got.collect()) == want
 
 
 def test_shared_state_across_drives(spark):

@@ -125,6 +125,8 @@ def test_capacity_rules(spark):
            for r in metrics.recommend_capacity(df).collect()}
     assert got == {"a": (3, 6, 6), "b": (6, 10, 10), "c": (12, 12, 12), "d": (5, 2, 2), "e": (1, 1, 1),
                    "f": (3, 3, 3), "g": (2, 4, 8)}
+    added = {r.application: r.new_capacity for r in metrics.recommend_capacity(df, 3, 4, additive=True).collect()}
+    assert added == {"a": 6, "b": 9, "c": 12, "d": 1, "e": 1, "f": 3, "g": 5}
 
 
 def test_alarm_needs_five_consecutive_periods(spark):
@@ -238,6 +240,17 @@ def test_ewma_blocks_match_a_plain_loop(spark):
         assert math.isclose(got[seq], avg[key], rel_tol=1e-9), (seq, got[seq], avg[key])
 
 
+def test_ewma_with_a_large_weight_stays_finite(spark):
+    rows = [(i, ts(i), "k", 60.0 + i % 7) for i in range(600)]
+    df = spark.createDataFrame(rows, "seq long, arrival_ts timestamp, record_id string, speed double")
+    got = {r.seq: r.ewma for r in running.ewma_per_row(df, "record_id", "speed", ["arrival_ts", "seq"],
+                                                       "arrival_ts", alpha=0.9).collect()}
+    avg = 0.0
+    for seq, _, _, x in rows:
+        avg = 0.1 * avg + 0.9 * x
+        assert math.isclose(got[seq], avg, rel_tol=1e-9), seq
+
+
 def test_strict_decode_success_and_failure(spark):
     from quayside.operators import telemetry
 
@@ -333,9 +346,13 @@ def test_series_requests_that_keep_failing_are_discarded(spark):
     df = spark.createDataFrame(rows, "room string, sensor string, ts_ms long, value double, reading_id long")
     s = series.to_series(df, "temperature", {"roomId": F.col("room"), "sensorId": F.col("sensor")},
                          F.col("ts_ms"), F.col("value"), keep=["reading_id"])
-    receipts = series.send_series(s, Flaky, batch_size=1, max_retries=2)
-    counts = series.send_counts(receipts).collect()[0]
-    assert (counts.sent, counts.discarded) == (2, 1)
+    for batch_size, sent in ((1, 2), (2, 1)):
+        receipts = series.send_series(s.where("labels.roomId = 'A'"), Flaky, batch_size=batch_size, max_retries=2)
+        counts = series.send_counts(receipts).collect()[0]
+        assert (counts.sent, counts.discarded) == (sent, 0)
+    rejected = series.send_series(s.where("labels.roomId = 'B'"), Flaky, max_retries=2)
+    counts = series.send_counts(rejected).collect()[0]
+    assert (counts.sent, counts.discarded) == (0, 1)
 
 
 def test_delivery_failures_fail_the_job(spark):

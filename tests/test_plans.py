@@ -56,3 +56,11 @@ def test_keyed_scans_have_no_single_partition_exchange(spark, sf01):
     for df in (driving.with_history(driving.decoded_records(read_table(spark, sf01, "telemetry_records"))),
                sessions.running_device_count(spark, sf01)):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_payloads_are_parsed_once(spark, sf01):
+    from quayside.plans import trades
+
+    raw = read_table(spark, sf01, "telemetry_records")
+    for df in (driving.detect_overspeed(raw), trades.trade_dead_letters(spark, sf01)):
+        assert _plan(df).count("from_json(") == 1

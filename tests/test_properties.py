@@ -31,8 +31,8 @@ def _loop_idle(records, idle_ms=10_000):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(1, 6000), st.sampled_from([0, 0, 0, 5, 30])), min_size=1, max_size=60),
-       st.sampled_from([1_000, 7_000, 60_000]), st.sampled_from([0, 3, driving.FOLD_LIMIT]))
-def test_idle_equals_plain_loop(spark, steps, segment_ms, fold_limit):
+       st.sampled_from([1_000, 7_000, 60_000]))
+def test_idle_equals_plain_loop(spark, steps, segment_ms):
     ms, records = 0, []
     for gap, v in steps:
         ms += gap
@@ -40,7 +40,7 @@ def test_idle_equals_plain_loop(spark, steps, segment_ms, fold_limit):
     rows = [(i, 0, "d", T0 + dt.timedelta(milliseconds=m), '{"driveId": 1, "velocity": %d}' % v)
             for i, (m, v) in enumerate(records)]
     df = spark.createDataFrame(rows, "seq long, shard int, partition_key string, arrival_ts timestamp, payload string")
-    out = driving.detect_idle(df, segment_ms=segment_ms, fold_limit=fold_limit).collect()
+    out = driving.detect_idle(df, segment_ms=segment_ms).collect()
     assert sorted(r.seq for r in out) == _loop_idle(records)
 
 
