@@ -114,7 +114,7 @@ def idle_events(hist: DataFrame, idle_ms: int = 10_000, extra: list[str] | None
     zeros = hist.where(F.col("velocity") == 0).select(
         rid.alias("run"), F.unix_millis("arrival_ts").alias("ms"), "seq", "shard", "drive_id", *extra)
     ship_package(hist.sparkSession)
-    runs = zeros.repartition(ordered.partitions_for(zeros), "run").sortWithinPartitions("run", "ms", "seq", "shard")
+    runs = zeros.repartition("run").sortWithinPartitions("run", "ms", "seq", "shard")
     schema = StructType(zeros.schema.fields + [StructField("anchor_ms", LongType())])
     hits = runs.mapInArrow(lambda batches: idle_hits(batches, idle_ms), schema)
     return hits.select("drive_id", "shard", "seq", F.timestamp_millis("ms").alias("event_ts"),
