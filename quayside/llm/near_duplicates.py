@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,8 @@ from quayside.llm.storage import stored
 from quayside.session import ship_package
 from quayside.sources.tables import table_path
 
-#: Minwise tokens kept of each shingle set; paths choose among them.
-TOKENS = 64
-#: Independent trees. A pair at the similarity limit shares a node of a tree
-#: after the first levels with probability 0.6, so 14 trees miss 3 in a million.
-TREES = 14
+#: Most that a pair at the similarity limit may be missed, whatever the size of the nodes that it shares.
+MISSED = 3e-6
 #: Levels that every document descends before nodes are compared.
 FIRST_LEVELS = 3
 #: Levels after which a node is compared even if it is still very large.
@@ -30,80 +29,76 @@ BLOCK_DOCUMENTS = 2000
 #: Pairs of a node are compared one by one up to so many per document.
 FEW_PAIRS = 3
 
-_RANDOM = np.random.default_rng(2024)
-_TOKEN_HASH = _RANDOM.integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_ORDER = np.array([_RANDOM.permutation(TOKENS) for _ in range(TREES)])
-_BLOCK = 8192
+_BLOCK = 1024
 
 
-def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a non-empty set, as unsigned 32-bit integers."""
-    least = np.full(TOKENS, 2**64 - 1, np.uint64)
-    for i in range(0, len(shingles), _BLOCK):
-        np.minimum(least, (shingles[None, i : i + _BLOCK] * _TOKEN_HASH[:, None]).min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype("<u4")
+def trees_needed(level: int, percent: int) -> int:
+    """Independent trees after which a pair at the limit has shared a node of ``level`` in all but few cases.
 
+    The chance to part within a tree follows level by level from the branching
+    of :func:`_descend`. Comparisons can end at several levels; each has an
+    equal part of ``MISSED``.
+    """
+    parted = 0.0
+    for _ in range(level):
+        lost = 1 - percent / 100 * (1 - parted)
+        parted = (2 * lost + lost**2) / 3
+    ends = (LAST_LEVEL - FIRST_LEVELS) // 2 + 1
+    return math.ceil(math.log(MISSED / ends) / math.log(parted)) if parted > 0 else 1
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, keys, tokens = [], [], []
-        for text in batch.column("text"):
-            shingles = shingle_set(text.as_py())
-            sizes.append(len(shingles))
-            keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            tokens.append(minwise_tokens(shingles).tobytes() if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(tokens, pa.binary())],
-            ["doc_id", "n_shingles", "set_key", "tokens"])
-
-
-def _descend(tree: np.ndarray, node: np.ndarray, tokens: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Children of each row's node, as row numbers and nodes.
-
-    A node chooses one token position, and every third node a second one: 4/3
-    on average, the inverse of the similarity limit. So a pair at the limit
-    keeps meeting in one child on average, while less similar pairs part.
+
+def _roots(first: int, end: int) -> np.ndarray:
+    """The roots of the trees numbered from ``first`` to before ``end``; exactly every third one branches twice."""
+    number = np.arange(first, end, dtype=np.uint64)
+    return mix(number + np.uint64(1)) // np.uint64(3) * np.uint64(3) + number % np.uint64(3)
+
+
+def _descend(nodes: np.ndarray, shingles: np.ndarray, levels: int) -> np.ndarray:
+    """The nodes that a non-empty set reaches so many levels below ``nodes``.
+
+    Every node has a hash function of its own, and every third node a second
+    one; the smallest value over the set names the child. That makes 4/3
+    children on average, the inverse of the usual similarity limit: a pair at the
+    limit keeps meeting in one child on average, while less similar pairs part.
     """
-    rows = np.arange(len(node))
-    both = np.concatenate([rows, rows[mix(node ^ np.uint64(level)) % np.uint64(3) == 0]])
-    second = (np.arange(len(both)) >= len(rows)).astype(np.int64)
-    token = tokens[both, _ORDER[tree[both], (2 * level + second) % TOKENS]].astype(np.uint64)
-    return both, mix(node[both] + mix(token * np.uint64(2) + second.astype(np.uint64) + np.uint64(1)))
+    for _ in range(levels):
+        ways = mix(np.concatenate([nodes, ~nodes[nodes % np.uint64(3) == 0]])) | np.uint64(1)
+        least = np.full(len(ways), 2**64 - 1, np.uint64)
+        for i in range(0, len(shingles), _BLOCK):
+            np.minimum(least, (shingles[None, i : i + _BLOCK] * ways[:, None]).min(axis=1), out=least)
+        nodes = mix(ways ^ mix(least))
+    return nodes
 
 
-def _token_matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, TOKENS)
+def _describe(trees: int):
+    """Size, digest and first nodes of the shingle set of each text."""
+    roots = _roots(0, trees)
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, nodes = [], [], []
+            for text in batch.column("text"):
+                shingles = shingle_set(text.as_py())
+                sizes.append(len(shingles))
+                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                nodes.append(_descend(roots, shingles, FIRST_LEVELS).view(np.int64) if len(shingles) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(nodes, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "nodes"])
 
-def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 2000):
-            part = batch.slice(start, 2000)
-            tokens, ids = _token_matrix(part.column("tokens")), part.column("id").to_numpy()
-            for number in range(TREES):
-                tree = np.full(len(ids), number)
-                rows, node = np.arange(len(ids)), np.full(len(ids), number + 1, np.uint64)
-                for level in range(FIRST_LEVELS):
-                    kept, node = _descend(tree[rows], node, tokens[rows], level)
-                    rows = rows[kept]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), number, np.int32)), pa.array(node.view(np.int64)), pa.array(ids[rows])],
-                    ["tree", "node", "id"])
-
-
-def _branch(level: int):
-    """Two further levels of a tree."""
+    return describe
+
+
+def _branch(levels: int):
+    """The nodes so many levels below the ``nodes`` of each set."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tree, ids = batch.column("tree").to_numpy(), batch.column("id").to_numpy()
-            node = batch.column("node").to_numpy().view(np.uint64)
-            tokens, rows = _token_matrix(batch.column("tokens")), np.arange(len(node))
-            for below in (level, level + 1):
-                kept, node = _descend(tree[rows], node, tokens[rows], below)
-                rows = rows[kept]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tree[rows]), pa.array(node.view(np.int64)), pa.array(ids[rows])], ["tree", "node", "id"])
+            below = [
+                _descend(nodes.values.to_numpy().view(np.uint64), np.frombuffer(shingles.as_buffer(), np.uint64), levels).view(np.int64)
+                for nodes, shingles in zip(batch.column("nodes"), batch.column("shingles"))]
+            ids = np.repeat(batch.column("id").to_numpy(), [len(nodes) for nodes in below])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *below])), pa.array(ids)], ["node", "id"])
 
     return grow
 
@@ -181,11 +176,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group the documents whose five-word shingle sets overlap by at least ``percent`` of their union.
 
     1. Documents with equal sets fall into one class, named by its smallest id.
-    2. Classes descend several independent trees. A node branches by chosen
-       minwise tokens, so similar classes keep meeting and others part.
+    2. Classes descend several independent trees. A node branches by minwise
+       hashes of its own, so similar classes keep meeting and others part.
     3. Every class is compared with the smallest and largest id of its nodes.
        Nodes that this leaves with unconnected classes are compared
        exhaustively, those with many such pairs after branching further.
+       Similar classes part more often on a longer way, so classes of nodes that
+       branched descend further trees, as many as :func:`trees_needed` tells for
+       the level that they reached.
     4. Links count only after the full sets confirm them. Connected classes
        form a group.
 
@@ -199,11 +197,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary, tokens binary"), "shingle-sets")
+    trees = trees_needed(FIRST_LEVELS, percent)
+    described = stored(
+        docs.mapInArrow(_describe(trees), "doc_id long, n_shingles long, set_key binary, nodes array<long>"), "shingle-sets")
     classes = stored(
-        described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "tokens").agg(F.min("doc_id").alias("id")),
+        described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "nodes").agg(F.min("doc_id").alias("id")),
         "shingle-classes")
-    members = stored(classes.select("id", "tokens").mapInArrow(_plant, "tree int, node long, id long"), "tree-nodes")
+    members = classes.select(F.explode("nodes").alias("node"), "id")
     ends = members.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(members.join(ends, "node"), "tree-nodes")
 
@@ -216,8 +216,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = connected_components(links)
     compared = first
 
-    level = FIRST_LEVELS
-    members = members.select("tree", "node", "id")
+    level, members = FIRST_LEVELS, members.select("node", "id")
+    reached: dict[int, list[DataFrame]] = {}
+    waiting = list(range(FIRST_LEVELS + 2, LAST_LEVEL + 1, 2))
     while True:
         grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_nodes = grouped.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
@@ -233,12 +234,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links)
-        members = members.where(branching)
-        if members.isEmpty():
+        branches = members.where(branching).groupBy("id").agg(F.collect_list("node").alias("nodes"))
+        if not branches.isEmpty():
+            levels, level = 2, level + 2
+            reached.setdefault(level, []).append(branches.select("id"))
+        elif waiting and waiting[0] in reached:
+            deeper = reduce(DataFrame.union, reached[waiting[0]]).distinct()
+            planted, trees = trees, trees_needed(waiting.pop(0), percent)
+            roots = F.array(*(F.lit(int(root)) for root in _roots(planted, trees).view(np.int64))).cast("array<long>")
+            branches, levels, level = deeper.withColumn("nodes", roots), FIRST_LEVELS, FIRST_LEVELS
+        else:
             break
-        members = members.join(classes.select("id", "tokens"), "id").select("tree", "node", "id", "tokens").mapInArrow(
-            _branch(level), "tree int, node long, id long")
-        level += 2
+        members = stored(branches.join(sets, "id").mapInArrow(_branch(levels), "node long, id long"), "tree-nodes")
 
     names = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return described.join(names, "set_key", "left").select(

@@ -111,6 +111,21 @@ def test_near_duplicates_equal_brute_force(spark, docs, rows):
     assert single.columns == docs.columns and single.where("doc_id < 20").count() == 1
 
 
+def test_near_duplicates_within_a_large_family(spark, monkeypatch):
+    """Pairs on one template, each a little more alike than the family is, meet although nodes keep branching."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "LAST_LEVEL", 9)
+    template = [f"t{k}" for k in range(410)]
+    texts = []
+    for pair in range(60):
+        shared = [f"p{pair}x{k}" for k in range(20)]
+        texts += [" ".join(template + shared + [f"o{pair}{side}x{k}" for k in range(68)]) for side in "ab"]
+    sets = [shingles(text) for text in texts[:3]]
+    assert len(sets[0] & sets[1]) >= 0.75 * len(sets[0] | sets[1]) and len(sets[0] & sets[2]) < 0.75 * len(sets[0] | sets[2])
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs_of(spark, list(enumerate(texts)))).collect()}
+    assert got == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_blocks_find_links_between_components():
     import pyarrow as pa
 
