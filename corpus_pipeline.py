@@ -19,8 +19,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier predicts to be of low quality."""
-    return good_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    """Drop the documents that the classifier predicts to be of low quality.
+
+    It learns from the whole ``documents`` table: the rules leave few bad examples.
+    """
+    labels, examples = (spark.read.parquet(table_path(sf_dir, name)) for name in ("labels", "documents"))
+    return good_documents(docs, labels, examples)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -154,10 +154,13 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`score_quality` predicts to be good, with all their columns."""
+def good_documents(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` that a model as in :func:`score_quality` predicts to be good, with all their columns.
+
+    The model learns from the labelled rows of ``examples``, by default those of ``docs``.
+    """
     ship_package(docs.sparkSession)
-    model = train(_measured(docs), labels)
+    model = train(_measured(docs if examples is None else examples), labels)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,10 +15,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quayside.llm import (
     fingerprints, licences, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, url_filter, web_archives)
 from quayside.llm.components import connected_components
 from quayside.llm.tokens import Encoder
+from quayside.sources.tables import table_path
 from tests.conftest import spark
 
 __all__ = ["spark"]
@@ -289,6 +291,16 @@ def test_classifier_on_held_out_documents(spark, docs):
     assert all(r.score == 0.5 for r in quality_model.score_quality(docs, labels.limit(0)).collect())
 
 
+def test_pipeline_classifier_learns_from_the_whole_table(spark, tmp_path):
+    """Bad documents that an earlier stage let pass are dropped, although it left no labelled bad one."""
+    made, labels = labelled(spark)
+    made.write.parquet(table_path(str(tmp_path), "documents"))
+    labels.where("doc_id < 2000").write.parquet(table_path(str(tmp_path), "labels"))
+    left = made.where("doc_id % 4 > 0 OR doc_id >= 2000")
+    kept = {r.doc_id for r in corpus_pipeline.quality_classifier(spark, left, str(tmp_path)).collect()}
+    assert not any(k % 4 == 0 for k in kept) and len(kept) > 0.98 * 1800
+
+
 def test_rule_counts_equal_plain_python(spark, docs, rows):
     got = collections.defaultdict(set)
     for r in quality_rules.apply_rules(docs, spark.createDataFrame([], LABELS)).collect():
