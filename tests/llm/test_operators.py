@@ -333,4 +333,15 @@ def test_licence_notices(spark):
     texts = ["before\nReleased under the MIT license!\nafter", "All rights\nreserved.", None, "", "nothing here", "---",
              "Licensed under CC BY-SA 4.0\nall rights reserved " + "x " * 50]
     got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r.licences for r in got] == [["MIT"], ["proprietary"], [], [], [], [], ["CC-BY-SA-4.0"]]
+    assert [r.licences for r in got] == [["MIT"], ["proprietary"], [], [], [], [], ["CC-BY-SA-4.0", "proprietary"]]
+
+
+def test_licence_notices_within_other_text(spark):
+    """The texts and the company are made up for the test."""
+    grant = " ".join(licences.TEMPLATES[3][1].split())
+    texts = ["Copyright 2021 Acme Corp. All rights reserved.", "It is one more tool. This one is released under\nthe MIT License. More words follow\nhere.",
+             "MIT License Copyright (c) 2021 Acme " + grant + " the notice above stays. " * 30,
+             "All rights reserved.\n\nCopyright Acme. All rights reserved.\nfoo"]
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[n.licence for n in r.notices] for r in got] == [["proprietary"], ["MIT"], ["MIT"], ["proprietary"] * 2]
+    assert got[0].notices[0].passage == "All rights reserved." and got[1].notices[0].passage == "released under\nthe MIT License."
