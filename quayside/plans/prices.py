@@ -252,8 +252,8 @@ def price_table_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def append_prices(ticks: DataFrame, table: str, checkpoint: str) -> None:
     """Append a stream of ticks to ``table`` up to its end; a restart goes on after the last commit, repeating nothing."""
-    # Rows of a symbol meet in one task per batch, so a batch adds one file per symbol.
-    rows = price_table_rows(ticks).repartition("symbol")
+    # Rows of a symbol and hour meet in one task per batch: few files, and a busy symbol is spread over tasks.
+    rows = price_table_rows(ticks).repartition("symbol", F.substring("timestamp", 1, 13))
     runner.run_to_end(stream_to_table(rows, table, checkpoint, ["symbol"]))
 
 

@@ -294,3 +294,20 @@ def test_topic_folder_round_trip(spark, sf01):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     runner.run_to_end(runner.start_to_files(read_topic(spark, "users", folder=topic), out, ckpt))
     assert spark.read.parquet(out).count() == msgs.count()
+
+
+def test_appending_spreads_a_busy_symbol(spark, tmp_path):
+    from quayside.plans.prices import append_prices
+
+    ticks = spark.range(480).selectExpr(
+        "timestamp_seconds(id * 600) AS event_time", "'AAA' AS ticker", "double(id) AS price", "id AS volume")
+    ticks.coalesce(1).write.parquet(f"{tmp_path}/ticks")
+    stream = spark.readStream.schema(ticks.schema).parquet(f"{tmp_path}/ticks")
+    # So few rows would be merged into one task again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        append_prices(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert table.count() == 480 and len(table.inputFiles()) > 1
