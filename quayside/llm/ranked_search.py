@@ -160,7 +160,7 @@ def _search_block(docs: DataFrame, items: list, top: int) -> DataFrame:
 
     schema = "doc_id long, terms array<int>, impacts array<long>, length double"
     vectors = counted.where("size(terms) > 0").mapInArrow(_impacts(documents, all_terms or 1), schema)
-    vectors = stored(vectors.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")), "impact-vectors")
+    vectors = stored(vectors.repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length")), "impact-vectors")
     texts = [np.array([number[term] for term in terms], np.int64) for terms in texts]
 
     def search(some: DataFrame, least: np.ndarray) -> DataFrame:

@@ -28,7 +28,7 @@ from quayside.sources.tables import table_path
 _SLICE = 1 << 20
 _BYTE = np.random.default_rng(21).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_ENTRY = "key long, context long, doc_id long, copy long, start int, windows int"
+_ENTRY = "key long, context long, doc_id long, copy int, start int, windows int"
 _SAME_TEXT = ["doc_id", "copy"]
 
 
@@ -116,15 +116,15 @@ def _joined(step, rows: int = 1 << 16):
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), "text")
+    return docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text")
 
 
 class SuffixArrays:
     """Suffix arrays of all batches so far, in levels whose sizes double.
 
-    A new batch is scanned together with every level for entries with equal
-    beginnings. Two arrays of one level then merge into the next, so each entry
-    is rewritten only as often as the number of batches doubles.
+    A new batch is scanned together with every level for equal beginnings. Two
+    arrays of one level merge into the next before another batch comes in, so an
+    entry is rewritten only as often as the number of batches doubles.
     """
 
     def __init__(self, length: int = 400):
@@ -132,17 +132,22 @@ class SuffixArrays:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, docs: DataFrame) -> DataFrame:
-        """Take in a batch. Returns the entries, old and new, whose beginning the batch shares with any other place."""
+        """Take in a batch. Returns the keys of the beginnings that it shares with another place, its own or an earlier one."""
         ship_package(docs.sparkSession)
         array = stored(_keyed(docs).mapInArrow(_entries(self.length), _ENTRY).sortWithinPartitions("key"), "suffix-array")
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (level, one), (_, other) = self.levels.pop(), self.levels.pop()
             merged = one.union(other).repartitionByRange("key").sortWithinPartitions("key")
             self.levels.append((level + 1, stored(merged, "suffix-array")))
-        every = reduce(DataFrame.union, [df.withColumn("new", F.lit(False)) for _, df in self.levels], array.withColumn("new", F.lit(True)))
-        shared = every.groupBy("key").agg(F.count("*").alias("places"), F.max("new").alias("new")).where("places > 1 AND new")
+        old = [df.select("key", F.lit(False).alias("new")) for _, df in self.levels]
+        every = reduce(DataFrame.union, old, array.select("key", F.lit(True).alias("new")))
         self.levels.append((0, array))
-        return stored(every.drop("new").join(shared.select("key"), "key", "left_semi").select(*_ENTRY_NAMES), "shared-beginnings")
+        return stored(every.groupBy("key").agg(F.count("*").alias("places"), F.max("new").alias("new")).where(
+            "places > 1 AND new").select("key"), "shared-beginnings")
+
+    def entries(self, keys: DataFrame) -> DataFrame:
+        """All entries with one of these keys."""
+        return reduce(DataFrame.union, [df for _, df in self.levels]).join(keys, "key", "left_semi")
 
 
 def _windows(length: int):
@@ -160,6 +165,31 @@ def _windows(length: int):
     return _joined(list_windows)
 
 
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows ordered by window, those whose window another place has as well.
+
+    Only the first row of the last window is remembered from batch to batch.
+    """
+    last, found = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        window = rows.column("window").to_numpy()
+        first = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
+        sizes = np.diff(first, append=len(window))
+        differs = np.zeros(len(window), bool)
+        for name in ("doc_id", "copy", "start"):
+            values = rows.column(name).fill_null(-1).to_numpy()
+            differs |= values != np.repeat(values[first], sizes)
+        twice = np.logical_or.reduceat(differs, first)
+        twice[0] |= found
+        given = np.repeat(twice, sizes)
+        given[0] &= not found
+        yield from rows.filter(pa.array(given)).select(["doc_id", "copy", "start"]).to_batches()
+        last, found = rows.slice(first[-1], 1).to_batches()[0], bool(twice[-1])
+
+
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,30 +237,38 @@ def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFra
     ship_package(docs.sparkSession)
     arrays = SuffixArrays(length)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    shared = reduce(DataFrame.union, [arrays.add(docs.where(part == number)) for number in range(batches)]).distinct()
-    shared = stored(shared, "shared-beginnings")
-
-    place = F.struct("doc_id", "copy", "start")
-    contexts = shared.groupBy("key", "context").agg(F.count("*").alias("times"), F.min(place).alias("first"))
-    differing = contexts.groupBy("key").agg((F.count("*") > 1).alias("differs"))
-    entries = stored(shared.join(contexts.join(differing, "key"), ["key", "context"]).select(
-        "doc_id", "copy", F.struct("start", "windows").alias("place"), (F.col("times") > 1).alias("repeated"),
-        (F.col("differs") & (F.col("first") == place)).alias("unsettled")), "entries")
+    keys = reduce(DataFrame.union, [arrays.add(docs.where(part == number)) for number in range(batches)]).distinct()
+    entries = _settled(stored(arrays.entries(keys), "shared-entries"))
 
     keyed = _keyed(docs)
-    unsettled = entries.where("unsettled").groupBy(*_SAME_TEXT).agg(F.collect_list("place").alias("places"))
-    windows = stored(_same_text(keyed, unsettled, "inner").mapInArrow(
-        _windows(length), "window long, doc_id long, copy long, start int"), "windows")
-    where = F.xxhash64("doc_id", "copy", "start")
-    twice = windows.groupBy("window").agg(F.min(where).alias("one"), F.max(where).alias("other")).where("one < other")
-    single = windows.join(twice, "window", "left_semi").select(*_SAME_TEXT, F.struct("start", F.lit(1).alias("windows")).alias("place"))
-
-    repeated = entries.where("repeated").select(*_SAME_TEXT, "place").union(single)
+    repeated = entries.where("repeated").select(*_SAME_TEXT, "place").union(_single_windows(keyed, entries, length))
     found = repeated.groupBy(*_SAME_TEXT).agg(F.collect_list("place").alias("places"))
     return _same_text(keyed, found, "left").mapInArrow(
         _cut(length), "doc_id long, kept binary, spans array<struct<start: long, end: long>>")
 
 
+def _settled(entries: DataFrame) -> DataFrame:
+    """Whether all windows of an entry are repeated, and whether they have to be compared with those of other entries."""
+    place = F.struct(*_SAME_TEXT, "start")
+    contexts = entries.groupBy("key", "context").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    differing = contexts.groupBy("key").agg((F.count("*") > 1).alias("differs"))
+    return stored(entries.join(contexts.join(differing, "key"), ["key", "context"]).select(
+        *_SAME_TEXT, F.struct("start", "windows").alias("place"), (F.col("first") != F.col("last")).alias("repeated"),
+        (F.col("differs") & (F.col("first") == place)).alias("unsettled")).where("repeated OR unsettled"), "entries")
+
+
+def _single_windows(keyed: DataFrame, entries: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of the unsettled entries.
+
+    A document has each of its windows in one row, so even one that all documents
+    share is a small part of all rows: ordering them by window burdens no task.
+    """
+    unsettled = entries.where("unsettled").groupBy(*_SAME_TEXT).agg(F.collect_list("place").alias("places"))
+    windows = _same_text(keyed, unsettled, "inner").mapInArrow(_windows(length), "window long, doc_id long, copy int, start int")
+    found = windows.repartition("window").sortWithinPartitions("window").mapInArrow(_repeated, "doc_id long, copy int, start int")
+    return stored(found.select(*_SAME_TEXT, F.struct("start", F.lit(1).alias("windows")).alias("place")), "single-windows")
+
+
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is cut from each text of the whole ``documents`` table because it repeats elsewhere, and a digest of the rest."""
     cut = cut_repeats(spark.read.parquet(table_path(base_dir, "documents")))

@@ -4,7 +4,9 @@ import hashlib
 import random
 from collections import defaultdict
 
-from quayside.llm.repeated_passages import SuffixArrays, cut_repeats, document_repeats
+import pyarrow as pa
+
+from quayside.llm.repeated_passages import SuffixArrays, _repeated, cut_repeats, document_repeats
 from tests.conftest import spark
 
 __all__ = ["spark"]
@@ -63,12 +65,11 @@ def test_equals_a_search_of_all_windows(spark):
     assert not want
 
 
-def test_levels_double_and_old_places_are_reported(spark):
-    arrays = SuffixArrays(40)
-    text = random_text(5, 100)
-    found = [arrays.add(spark.createDataFrame([(k, text if k in (0, 5) else f"{k} {text[::-1]}"[: 20 + k])], "doc_id long, text string")).select(
-        "doc_id").distinct().collect() for k in range(6)]
-    assert [sorted(r.doc_id for r in rows) for rows in found] == [[], [], [], [], [], [0, 5]]
+def test_levels_double_and_old_places_are_found(spark):
+    arrays, text = SuffixArrays(40), random_text(5, 100)
+    keys = [arrays.add(spark.createDataFrame([(k, text if k in (0, 5) else random_text(50 + k, 90))], "doc_id long, text string")) for k in range(6)]
+    assert [df.isEmpty() for df in keys] == [True] * 5 + [False]
+    assert {r.doc_id for r in arrays.entries(keys[5]).collect()} == {0, 5}
     assert [level for level, _ in arrays.levels] == [2, 0, 0]
 
 
@@ -82,3 +83,13 @@ def test_digest_of_what_stays(spark, tmp_path):
     digest = lambda kept: hashlib.sha256(kept).hexdigest()
     assert sorted(tuple(r) for r in document_repeats(spark, str(tmp_path)).collect()) == [
         (1, 451, 450, 1, digest(b"x")), (2, 452, 450, 1, digest(b"yz")), (3, 0, 0, 0, digest(b""))]
+
+
+def test_windows_repeat_across_batches():
+    rows = [(1, 1, 0), (2, 1, 5), (2, 1, 5), (3, 1, 6), (3, 2, 6), (3, None, 6), (4, 1, 7), (5, 1, 8), (5, 1, 9)]
+    for size in (1, 2, 4, 9):
+        batches = [pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*((w, d, 0, s) for w, d, s in rows[k : k + size])), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+            ["window", "doc_id", "copy", "start"]) for k in range(0, len(rows), size)]
+        found = [(r["doc_id"], r["start"]) for batch in _repeated(iter(batches)) for r in batch.to_pylist()]
+        assert found == [(1, 6), (2, 6), (None, 6), (1, 8), (1, 9)]
