@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators import ordered
+
 
 def _windowed(events: DataFrame, time_col: str, size: str) -> DataFrame:
     w = F.window(time_col, size)
@@ -51,3 +53,38 @@ def distinct_warnings(events: DataFrame, time_col: str = "arrival_ts", size: str
     w = _windowed(events, time_col, size)
     exploded = w.select("vin", "window_start", F.explode_outer("warning_lights").alias("light"))
     return exploded.groupBy("vin", "window_start").agg(F.count_distinct("light").cast("int").alias("distinct_warnings"))
+
+
+#: Width of the time segments over which the events of a busy vehicle are spread.
+SEGMENT_MS = 60_000
+
+
+def warning_episodes(events: DataFrame) -> DataFrame:
+    """Unbroken runs of a vehicle's events with a warning light on, per light.
+
+    ``events`` has one row per event. Those without a list are left out, null
+    entries are no light. An event begins an episode of the lights that the
+    vehicle's previous event did not have, and ends one of those that the next
+    does not have. Only these events are expanded into lights, and each end finds
+    the latest beginning before it.
+    """
+    lights = F.array_distinct(F.array_compact("warning_lights"))
+    width = ordered.segment_width(events.sparkSession, SEGMENT_MS)
+    d = events.where(F.col("warning_lights").isNotNull()).select(
+        "vin", "event_id", "event_ms", lights.alias("lights"), F.floor(F.col("event_ms") / width).alias("segment"))
+    order = ["event_ms", "event_id"]
+    d = ordered.scan_earlier(d, ["vin"], order, [("number", "sum", F.lit(1).cast("long")), ("before", "last", F.col("lights"))], "segment")
+    following = F.struct("event_ms", "lights")
+    d = ordered.scan_earlier(d, ["vin"], order, [("after", "last", following)], "segment", descending=True)
+
+    none = F.array().cast("array<string>")
+    first = F.array_except("lights", F.coalesce("before", none))
+    last = F.array_except("lights", F.coalesce("after.lights", none))
+    d = d.select("vin", "event_id", "event_ms", "segment", "number", F.col("after.event_ms").alias("off_ms"),
+                 first.alias("first"), last.alias("last"), F.explode(F.array_union(first, last)).alias("light"))
+    begin = F.when(F.array_contains("first", F.col("light")), F.struct("event_id", "event_ms", "number"))
+    d = ordered.scan_earlier(d.withColumn("begin", begin), ["vin", "light"], order, [("earlier", "last", F.col("begin"))], "segment")
+    begin = F.coalesce("begin", "earlier")
+    return d.where(F.array_contains("last", F.col("light"))).select(
+        "vin", "light", begin["event_id"].alias("first_event_id"), begin["event_ms"].alias("on_ms"),
+        F.col("event_ms").alias("last_on_ms"), "off_ms", (F.col("number") - begin["number"] + 1).alias("events"))

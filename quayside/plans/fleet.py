@@ -66,3 +66,13 @@ def autoscaling_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
         "application", "status", "alarm", "capacity", "new_capacity", "new_parallelism")
     rec.write.parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
+
+
+def autoscaling_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each application would have scaled under the recorded load, with a pause after every change."""
+    return metrics.replay_scaling(threshold_alarms(spark, base_dir), read_table(spark, base_dir, "applications"))
+
+
+def scaling_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settings of a daily scaling schedule for every running application, from its recorded load."""
+    return metrics.scaling_schedule(_samples(spark, base_dir, ALARM_METRIC), read_table(spark, base_dir, "applications"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import driving, envelopes, payloads, telemetry
+from quayside.operators import collisions, driving, envelopes, payloads, telemetry
 from quayside.session import new_run_dir
 from quayside.sinks import delivery, files
 from quayside.sources import streams
@@ -130,3 +130,8 @@ def stream_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_relay")
     relay(spark, table_path(base_dir, "telemetry_records"), f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink").select("payload")
+
+
+def collision_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every collision with the ten seconds of its drive before it."""
+    return collisions.collision_reports(_raw(spark, base_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import json as J
-from quayside.operators import versioned
+from quayside.operators import market, versioned
 from quayside.session import checkpoint_root, new_run_dir
 from quayside.sinks import streams as stream_sinks
 from quayside.sinks import tables
@@ -108,3 +108,32 @@ def reader_schema_projection(spark: SparkSession, base_dir: str) -> DataFrame:
         get("price", "decimal(8,2)").alias("price"),
         get("shares", "int").alias("shares"),
     )
+
+
+def _trades_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid trades, each once."""
+    return decoded_trades(spark, base_dir).where("_valid").dropDuplicates(["shard", "seq"])
+
+
+def _ticks_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "price_ticks").dropDuplicates(["shard", "seq"])
+
+
+def trade_volume_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades, shares and notional per symbol and minute of execution time."""
+    return market.volume_by_symbol(_trades_once(spark, base_dir))
+
+
+def account_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's position in every symbol it traded, valued at the latest market price."""
+    return market.positions(_trades_once(spark, base_dir), _ticks_once(spark, base_dir))
+
+
+def trade_execution_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each trade lost or gained against the market price at the moment of its execution."""
+    return market.execution_quality(_trades_once(spark, base_dir), _ticks_once(spark, base_dir))
+
+
+def price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open, high, low and close price, volume and volume-weighted price per ticker and minute."""
+    return market.price_bars(_ticks_once(spark, base_dir))

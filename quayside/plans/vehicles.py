@@ -24,3 +24,8 @@ def vehicle_sensor_averages(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_warning_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct warning lights per vehicle and 10 s arrival-time window."""
     return vehicles.distinct_warnings(_events(spark, base_dir))
+
+
+def warning_light_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each warning light of a vehicle came on, how long it stayed on and when it went off."""
+    return vehicles.warning_episodes(_events(spark, base_dir).dropDuplicates(["event_id"]))
