@@ -87,17 +87,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epoch
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: float = 3, seed: str = "mix") -> DataFrame:
     """The mix itself: each document as often as :func:`mix_sources` takes it, with the columns of ``docs``.
 
-    A repetition in part holds the first words of the text, and ``n_chars``
-    follows where that column exists.
+    Texts stay whole. A repetition of which the mix takes a part counts if that is
+    at least half of the text, so each source's words come as near their target as
+    its last document allows.
     """
     plan = _plan(stored(_sized(docs, seed).drop("document"), "document-sizes"), weights, max_epochs)
-    copies = _taken(_sized(docs, seed), plan).where("taken > 0").withColumn(
-        "left", F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> taken - i * size)")))
-    text = F.col("document.text")
-    first_words = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, F.col("left").cast("int")), "")
-    copies = copies.withColumn("own_text", F.when(F.col("left") < F.col("size"), first_words).otherwise(text))
-    own = {"text": F.col("own_text"), "n_chars": F.length("own_text").cast("long")}
-    return copies.select(*(own.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns))
+    times = F.expr("(2 * taken + size) div (2 * size)").cast("int")
+    copies = _taken(_sized(docs, seed), plan).where("taken > 0").withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
+    return copies.select(*(F.col(f"document.`{name}`").alias(name) for name in docs.columns))
 
 
 def mixed_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:

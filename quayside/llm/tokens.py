@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 #: Words whose ids a worker remembers; beyond that it forgets all but those just used.
 REMEMBERED_WORDS = 900_000
 
-#: Characters of text whose words are looked up together.
+#: Characters of text whose words are looked up together, unless few words are to be remembered.
 _SLICE_CHARS = 1_000_000
 
 #: A blank with white space on both sides of it, or before it at the end.
@@ -35,17 +35,19 @@ class Encoder:
     Such a tokenizer never merges tokens across the gap between two words, so a
     text's ids are those of its words put together, and words repeat far more
     often than texts: each is encoded once and remembered. Texts with wider
-    gaps than one blank go through the tokenizer as a whole. Strings of special
-    tokens in a text count as ordinary text.
+    gaps than one blank, or with the string of an added token such as an end
+    mark, go through the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer_json: str, remembered_words: int = REMEMBERED_WORDS):
         self.remembered_words = remembered_words
+        self.slice_chars = min(_SLICE_CHARS, 4 * remembered_words)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
         vocabulary = self.tokenizer.get_vocab()
         blank = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -66,7 +68,7 @@ class Encoder:
             at += 500
 
     def _slice(self, texts: list[str]) -> Iterator[bytes]:
-        parts = [None if _WIDE_GAP.search(text) else text.split(" ") for text in texts]
+        parts = [None if _WIDE_GAP.search(text) or self.added.search(text) else text.split(" ") for text in texts]
         needed = set().union(*(x[1:] for x in parts if x)) - {""}
         new = needed.difference(self.words)
         if len(self.words) + len(new) > self.remembered_words:
@@ -82,7 +84,7 @@ class Encoder:
         for text in texts:
             held.append(text or "")
             chars += len(held[-1])
-            if chars >= _SLICE_CHARS:
+            if chars >= self.slice_chars:
                 yield from self._slice(held)
                 held, chars = [], 0
         yield from self._slice(held)

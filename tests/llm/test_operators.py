@@ -146,7 +146,6 @@ def token_ids(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [np.array(x.ids + [2], "<u4") for x in tokenizer.encode_batch([t or "" for t in text], add_special_tokens=False)]
 
 
@@ -154,7 +153,7 @@ def test_encoder_equals_the_tokenizer_on_odd_white_space():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as fh:
         ours = Encoder(fh.read(), remembered_words=200)
     rng = random.Random(4)
-    texts = ["".join(rng.choice(" \n\tab'sé1! ") for _ in range(rng.randrange(14))) for _ in range(4000)] + [prose(3, 900), "<|endoftext|> x"]
+    texts = ["".join(rng.choice(" \n\tab'sé1! ") for _ in range(rng.randrange(14))) for _ in range(4000)] + [prose(3, 900), "x <|endoftext|> y", "a  <|endoftext|>"]
     assert list(ours.encode(texts)) == [x[:-1].tobytes() for x in token_ids(texts)]
 
 
@@ -221,7 +220,10 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs, rows):
         assert abs(taken - target) <= 1
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(WORD.findall(r.text)) for r in mixed.select("text").collect()) == got.taken.sum()
+    copies = collections.Counter(r.text for r in mixed.select("text").collect())
+    words = sum(len(WORD.findall(text)) * n for text, n in copies.items())
+    assert abs(words - got.taken.sum()) <= 4 * got["size"].max()
+    assert set(copies) <= {t for _, t in rows} and max(copies.values()) <= 3 * max(collections.Counter(t for _, t in rows).values())
 
 
 def test_water_filling_equals_the_loop(spark):
