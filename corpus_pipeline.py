@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of the documents into training sequences, with little memory beside the earlier stages' workers."""
-    return pack_documents(docs, remembered_words=250_000)
+    return pack_documents(docs, remembered_words=60_000)
 
 
 STAGES = [
