@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import ordered
@@ -24,28 +24,36 @@ def sensor_averages(events: DataFrame, time_col: str = "arrival_ts", size: str =
     per ``(vin, window)`` over those few rows. No window's events are
     buffered and nothing is joined.
     """
-    w = _windowed(events, time_col, size)
     keys = ["vin", "window_start", "window_end"]
-    event_item = F.array(F.struct(F.lit("e").alias("kind"), F.lit("").alias("name"), F.lit(1).cast("long").alias("v")))
+    items = expand_items(_windowed(events, time_col, size), keys)
+    per_item = items.groupBy(*keys, "kind", "name").agg(F.sum("amount").alias("total"))
+    return with_averages(per_item.groupBy(*keys).agg(*item_totals()), keys)
+
+
+def expand_items(events: DataFrame, keep: list) -> DataFrame:
+    """One row for each event, each of its sensor readings and each of its distinct warning lights."""
+    event_item = F.array(F.struct(F.lit("e").alias("kind"), F.lit("").alias("name"), F.lit(1).cast("long").alias("amount")))
     sensor_items = F.transform(
         F.map_entries(F.coalesce(F.col("sensor_data"), F.create_map().cast("map<string,bigint>"))),
-        lambda kv: F.struct(F.lit("s").alias("kind"), kv["key"].alias("name"), kv["value"].alias("v")))
+        lambda kv: F.struct(F.lit("s").alias("kind"), kv["key"].alias("name"), kv["value"].alias("amount")))
     light_items = F.transform(
-        F.array_distinct(F.coalesce(F.col("warning_lights"), F.array().cast("array<string>"))),
-        lambda x: F.struct(F.lit("w").alias("kind"), x.alias("name"), F.lit(0).cast("long").alias("v")))
-    items = w.select(*keys, F.explode(F.concat(event_item, sensor_items, light_items)).alias("it"))
-    per_item = items.groupBy(*keys, F.col("it.kind").alias("kind"), F.col("it.name").alias("name")).agg(
-        F.sum("it.v").alias("total"))
-    per_window = per_item.groupBy(*keys).agg(
+        F.array_distinct(F.array_compact(F.coalesce(F.col("warning_lights"), F.array().cast("array<string>")))),
+        lambda x: F.struct(F.lit("w").alias("kind"), x.alias("name"), F.lit(0).cast("long").alias("amount")))
+    return events.select(*keep, F.explode(F.concat(event_item, sensor_items, light_items)).alias("item")).select(*keep, "item.*")
+
+
+def item_totals() -> list[Column]:
+    """Aggregates over the totals per item of a window."""
+    return [
         F.sum(F.when(F.col("kind") == "e", F.col("total"))).alias("events"),
         F.map_from_entries(F.collect_list(F.when(F.col("kind") == "s", F.struct("name", "total")))).alias("sums"),
-        F.count_if(F.col("kind") == "w").cast("int").alias("distinct_warnings"),
-    )
-    return per_window.select(
-        *keys, "events",
-        F.transform_values("sums", lambda k, v: F.call_function("div", v, F.col("events"))).alias("average_sensor_data"),
-        "distinct_warnings",
-    )
+        F.count_if(F.col("kind") == "w").cast("int").alias("distinct_warnings")]
+
+
+def with_averages(windows: DataFrame, keep: list) -> DataFrame:
+    """Sums per sensor divided by the number of events, cut to whole numbers."""
+    average = F.transform_values("sums", lambda k, v: F.call_function("div", v, F.col("events")))
+    return windows.select(*keep, "events", average.alias("average_sensor_data"), "distinct_warnings")
 
 
 def distinct_warnings(events: DataFrame, time_col: str = "arrival_ts", size: str = "10 seconds") -> DataFrame:

@@ -9,14 +9,18 @@ every trigger, and a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from quayside.functions.time import utc_format
+from quayside.functions.time import duration_ms, utc_format
 from quayside.operators import payloads
+from quayside.session import ship_package
 from quayside.sinks import files
 from quayside.streaming import runner
 
@@ -43,3 +47,43 @@ def land_time_buckets(records: DataFrame, time_col: str, path: str, checkpoint:
     """Records under ``year=/month=/day=/hour=`` folders of ``time_col`` (UTC)."""
     return land_partitioned(files.time_bucket_columns(records, time_col), path, checkpoint,
                             ["year", "month", "day", "hour"], fmt=fmt, **kw)
+
+
+def ripe_partitions(rows: DataFrame, key: str, delay: str = "1 minute") -> DataFrame:
+    """Each value of ``key`` once, when ``delay`` has passed since its first row came in.
+
+    A partition's age is keyed state, so it goes on across restarts.
+    """
+    ship_package(rows.sparkSession)
+    delay_ms = duration_ms(delay)
+
+    def wait(value: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.update((state.get[0], True))
+            yield pd.DataFrame({key: [value[0]]})
+            return
+        for _ in frames:
+            pass
+        now = state.getCurrentProcessingTimeMs()
+        first, given = state.get if state.exists else (now, False)
+        state.update((first, given))
+        if not given:
+            state.setTimeoutDuration(max(1, first + delay_ms - now))
+
+    return rows.select(key).groupBy(key).applyInPandasWithState(
+        wait, StructType([rows.schema[key]]), "first long, given boolean", "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def commit_partitions(landed: DataFrame, path: str, checkpoint: str, key: str, delay: str = "1 minute",
+                      every: str = "10 seconds") -> StreamingQuery:
+    """Mark each partition under ``path`` with a ``_SUCCESS`` file, ``delay`` after its first rows were landed there.
+
+    ``landed`` is a stream of the files of that folder, so that no marker comes
+    before the rows. A marker is written once; after a failure it may be written
+    again in the same place. The query runs until it is stopped, as partitions
+    also ripen when no rows come in.
+    """
+    def mark(partitions: DataFrame, batch_id: int) -> None:
+        files.mark_success(partitions, path)
+
+    return runner.start_foreach_batch(ripe_partitions(landed, key, delay), mark, checkpoint, available_now=False, every=every)
