@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.shingles import mix
-from quayside.llm.storage import stored
+from quayside.llm.storage import Scratch, stored
 from quayside.session import ship_package
 from quayside.sources.tables import table_path
 
@@ -127,18 +127,21 @@ class SuffixArrays:
     entry is rewritten only as often as the number of batches doubles.
     """
 
-    def __init__(self, length: int = 400):
+    def __init__(self, spark: SparkSession, length: int = 400):
         self.length = length
+        self.scratch = Scratch(spark)
+        ship_package(spark)
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Take in a batch. Returns the keys of the beginnings that it shares with another place, its own or an earlier one."""
-        ship_package(docs.sparkSession)
-        array = stored(_keyed(docs).mapInArrow(_entries(self.length), _ENTRY).sortWithinPartitions("key"), "suffix-array")
+        array = self.scratch.store(_keyed(docs).mapInArrow(_entries(self.length), _ENTRY).sortWithinPartitions("key"), "suffix-array")
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (level, one), (_, other) = self.levels.pop(), self.levels.pop()
             merged = one.union(other).repartitionByRange("key").sortWithinPartitions("key")
-            self.levels.append((level + 1, stored(merged, "suffix-array")))
+            self.levels.append((level + 1, self.scratch.store(merged, "suffix-array")))
+            self.scratch.drop(one)
+            self.scratch.drop(other)
         old = [df.select("key", F.lit(False).alias("new")) for _, df in self.levels]
         every = reduce(DataFrame.union, old, array.select("key", F.lit(True).alias("new")))
         self.levels.append((0, array))
@@ -149,6 +152,11 @@ class SuffixArrays:
         """All entries with one of these keys."""
         return reduce(DataFrame.union, [df for _, df in self.levels]).join(keys, "key", "left_semi")
 
+    def close(self) -> None:
+        """Delete all arrays."""
+        while self.levels:
+            self.scratch.drop(self.levels.pop()[1])
+
 
 def _windows(length: int):
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,10 +243,12 @@ def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFra
     and text are one document, so they don't repeat each other.
     """
     ship_package(docs.sparkSession)
-    arrays = SuffixArrays(length)
+    arrays = SuffixArrays(docs.sparkSession, length)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    keys = reduce(DataFrame.union, [arrays.add(docs.where(part == number)) for number in range(batches)]).distinct()
-    entries = _settled(stored(arrays.entries(keys), "shared-entries"))
+    keys = reduce(DataFrame.union, [arrays.add(docs.where(part == number)) for number in range(batches)])
+    shared = stored(arrays.entries(stored(keys.distinct(), "shared-beginnings")), "shared-entries")
+    arrays.close()
+    entries = _settled(shared)
 
     keyed = _keyed(docs)
     repeated = entries.where("repeated").select(*_SAME_TEXT, "place").union(_single_windows(keyed, entries, length))

@@ -1,6 +1,7 @@
 """Repeated passages against a plain search of all windows. All texts are made up."""
 
 import hashlib
+import os
 import random
 from collections import defaultdict
 
@@ -66,11 +67,15 @@ def test_equals_a_search_of_all_windows(spark):
 
 
 def test_levels_double_and_old_places_are_found(spark):
-    arrays, text = SuffixArrays(40), random_text(5, 100)
+    arrays, text = SuffixArrays(spark, 40), random_text(5, 100)
     keys = [arrays.add(spark.createDataFrame([(k, text if k in (0, 5) else random_text(50 + k, 90))], "doc_id long, text string")) for k in range(6)]
     assert [df.isEmpty() for df in keys] == [True] * 5 + [False]
     assert {r.doc_id for r in arrays.entries(keys[5]).collect()} == {0, 5}
     assert [level for level, _ in arrays.levels] == [2, 0, 0]
+    folders = [df.inputFiles()[0].removeprefix("file://").rpartition("/")[0] for _, df in arrays.levels]
+    assert all(map(os.path.exists, folders))
+    arrays.close()
+    assert not any(map(os.path.exists, folders))
 
 
 def test_empty_table(spark):
