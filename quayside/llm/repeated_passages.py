@@ -138,7 +138,7 @@ class SuffixArrays:
         array = self.scratch.store(_keyed(docs).mapInArrow(_entries(self.length), _ENTRY).sortWithinPartitions("key"), "suffix-array")
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (level, one), (_, other) = self.levels.pop(), self.levels.pop()
-            merged = one.union(other).repartitionByRange("key").sortWithinPartitions("key")
+            merged = one.union(other).repartitionByRange("key", "doc_id", "start").sortWithinPartitions("key")
             self.levels.append((level + 1, self.scratch.store(merged, "suffix-array")))
             self.scratch.drop(one)
             self.scratch.drop(other)
