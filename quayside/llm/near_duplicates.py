@@ -22,12 +22,12 @@ from quayside.sources.tables import table_path
 MISSED = 3e-6
 #: Levels that every document descends before nodes are compared.
 FIRST_LEVELS = 3
-#: Levels after which a node is compared even if it is still very large.
+#: Levels after which a node is compared even if it still has very many strays.
 LAST_LEVEL = 17
-#: Documents that are compared with each other in one task at most.
+#: Documents that are compared with each other in one task at most. A node with more strays than that branches.
 BLOCK_DOCUMENTS = 2000
-#: Pairs of a node are compared one by one up to so many per document.
-FEW_PAIRS = 3
+#: Up to so many strays of a node meet its documents pair by pair, so that a pair that shares several nodes is compared once.
+FEW_STRAYS = 3
 
 _BLOCK = 1024
 
@@ -130,20 +130,25 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _compare_block(percent: int):
     def compare(block: pa.Table) -> pa.Table:
-        """Links that join different components of a block, from the exact overlaps of all its sets."""
+        """Links that join different components of a block, from the exact overlaps of its strays with all its sets."""
+        block = block.take(np.argsort(~block.column("stray").to_numpy(), kind="stable"))
         ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
+        strays = int(block.column("stray").to_numpy().sum())
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
         sizes = np.array([len(x) for x in sets])
         values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = times > 1
+        asked = np.zeros(len(values), bool)
+        asked[column[: sizes[:strays].sum()]] = True
+        shared = asked & (times > 1)
         row, column = np.repeat(np.arange(len(ids)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-        overlap = np.zeros((len(ids), len(ids)), np.float32)
+        overlap = np.zeros((strays, len(ids)), np.float32)
         for start in range(0, int(shared.sum()), 4096):
             part = (column >= start) & (column < start + 4096)
             has = np.zeros((len(ids), 4096), np.float32)
             has[row[part], column[part] - start] = 1
-            overlap += has @ has.T
-        a, b = np.nonzero(np.triu((100 + percent) * overlap >= percent * (sizes[:, None] + sizes), 1) & (component[:, None] != component))
+            overlap += has[:strays] @ has.T
+        a, b = np.nonzero(
+            ((100 + percent) * overlap >= percent * (sizes[:strays, None] + sizes)) & (component[:strays, None] != component))
         root = {c: c for c in component.tolist()}
         links = []
         for x, y in zip(a.tolist(), b.tolist()):
@@ -157,13 +162,23 @@ def _compare_block(percent: int):
 
 
 def _links_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare all documents of each node; those of a very large node meet pair by pair of its blocks."""
+    """Compare the strays of each node with all its documents.
+
+    A large node is split: each block of its strays meets every block, so that a
+    document of the main component is copied once per block of strays, however
+    many documents the component has.
+    """
     half = BLOCK_DOCUMENTS // 2
-    members = members.withColumn("blocks", F.when(F.col("size") <= BLOCK_DOCUMENTS, 1).otherwise(F.ceil(F.col("size") / half)))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    whole = F.col("size") <= BLOCK_DOCUMENTS
+    asking = F.when(whole, 1).otherwise(F.ceil(F.col("strays") / half))
+    blocks = F.when(whole, 1).otherwise(asking + F.ceil((F.col("size") - F.col("strays")) / half))
+    members = members.withColumns({"asking": asking, "blocks": blocks, "draw": F.xxhash64("id")})
+    own = F.when(F.col("stray") | whole, F.pmod("draw", "asking")).otherwise(
+        F.col("asking") + F.pmod("draw", F.col("blocks") - F.col("asking")))
+    others = F.sequence(F.lit(0), F.when(F.col("stray"), F.col("blocks")).otherwise(F.col("asking")) - 1)
+    placed = members.withColumn("own", own).withColumn("other", F.explode(others))
     placed = placed.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
-    full = placed.select("node", "first", "second", "id", "component").join(sets, "id")
+    full = placed.select("node", "first", "second", "id", "component", "stray").join(sets, "id")
     return stored(full.groupBy("node", "first", "second").applyInArrow(
         lambda block: _compare_block(percent)(block), "a long, b long"), "links")
 
@@ -179,8 +194,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     2. Classes descend several independent trees. A node branches by minwise
        hashes of its own, so similar classes keep meeting and others part.
     3. Every class is compared with the smallest and largest id of its nodes.
-       Nodes that this leaves with unconnected classes are compared
-       exhaustively, those with many such pairs after branching further.
+       What this leaves outside the largest component of a node are its strays;
+       they are compared with the whole node, so a group of near copies costs in
+       proportion to its size. Only a node with very many strays branches first.
        Similar classes part more often on a longer way, so classes of nodes that
        branched descend further trees, as many as :func:`trees_needed` tells for
        the level that they reached.
@@ -221,16 +237,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     waiting = list(range(FIRST_LEVELS + 2, LAST_LEVEL + 1, 2))
     while True:
         grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_nodes = grouped.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
-            F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("squares")).where("squares < size * size")
-        members = stored(grouped.join(open_nodes, "node"), "open-nodes")
-        few = F.col("size") * F.col("size") - F.col("squares") <= 2 * FEW_PAIRS * F.col("size")
-        x, y = (members.where(few).select("node", F.col("id").alias(i), F.col("component").alias(c)) for i, c in (("a", "own"), ("b", "other")))
-        pairs = x.join(y, "node").where("a < b AND own != other").select("a", "b").distinct()
+        parts = grouped.groupBy("node", "component").agg(F.count("*").alias("n"))
+        open_nodes = parts.groupBy("node").agg(
+            F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).where("main.n < size").select(
+            "node", "size", (F.col("size") - F.col("main.n")).alias("strays"), F.col("main.component").alias("main"))
+        members = stored(
+            grouped.join(open_nodes, "node").withColumn("stray", F.col("component") != F.col("main")).drop("main"), "open-nodes")
+        few = F.col("strays") <= FEW_STRAYS
+        x = members.where(few & F.col("stray")).select("node", F.col("id").alias("x"), F.col("component").alias("own"))
+        y = members.where(few).select("node", F.col("id").alias("y"), F.col("component").alias("other"))
+        pairs = x.join(y, "node").where("own != other").select(*_pairs("x", "y")).distinct()
         found = _links(pairs.join(compared, ["a", "b"], "left_anti"), sets, percent)
-        branching = ~few & (F.lit(level == FIRST_LEVELS) | ((F.col("size") > BLOCK_DOCUMENTS) & F.lit(level < LAST_LEVEL)))
-        if level > FIRST_LEVELS:
-            found = found.union(_links_in_blocks(members.where(~few & ~branching), sets, percent))
+        branching = (F.col("strays") > BLOCK_DOCUMENTS) & F.lit(level < LAST_LEVEL)
+        found = found.union(_links_in_blocks(members.where(~few & ~branching), sets, percent))
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links)

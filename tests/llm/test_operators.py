@@ -128,12 +128,28 @@ def test_near_duplicates_within_a_large_family(spark, monkeypatch):
     assert got == {k: k - k % 2 for k in range(len(texts))}
 
 
+def test_a_large_group_of_near_copies_never_branches(spark, monkeypatch):
+    """Strays that share much of a group's text are compared with all of it, in blocks, and find their own partners."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
+    monkeypatch.setattr(near_duplicates, "_branch", None)
+    template = [f"t{k}" for k in range(400)]
+    texts = [" ".join([*template, *(f"c{copy}x{k}" for k in range(20))]) for copy in range(150)]
+    for pair in range(6):
+        shared = [f"p{pair}x{k}" for k in range(150)]
+        texts += [" ".join([*template, *shared, *(f"o{pair}{side}x{k}" for k in range(20))]) for side in "ab"]
+    assert 60 * len(shingles(texts[0]) | shingles(texts[-1])) < 100 * len(shingles(texts[0]) & shingles(texts[-1])) < (
+        75 * len(shingles(texts[0]) | shingles(texts[-1])))
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs_of(spark, list(enumerate(texts)))).collect()}
+    assert got == {k: 0 if k < 150 else k - k % 2 for k in range(len(texts))}
+
+
 def test_blocks_find_links_between_components():
     import pyarrow as pa
 
     sets = [np.arange(k, k + 40, dtype=np.uint64) for k in (0, 3, 100, 30)]
-    block = pa.table({"id": [1, 2, 3, 4], "component": [1, 2, 3, 4], "shingles": [x.tobytes() for x in sets]})
-    assert near_duplicates._compare_block(75)(block).to_pylist() == [{"a": 1, "b": 2}]
+    block = pa.table({
+        "id": [1, 2, 3, 4], "component": [1, 2, 3, 4], "stray": [False, True, True, True], "shingles": [x.tobytes() for x in sets]})
+    assert near_duplicates._compare_block(75)(block).to_pylist() == [{"a": 2, "b": 1}]
 
 
 def test_components_of_paths_stars_and_loops(spark):
