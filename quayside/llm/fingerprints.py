@@ -9,30 +9,33 @@ from quayside.llm.storage import stored
 from quayside.llm.text_features import let
 from quayside.sources.tables import table_path
 
-#: Characters of the pieces into which paragraphs are cut to measure likeness.
-PIECE_CHARS = 20
+#: Leaves of the tree: a paragraph is cut after a blank that follows a common last letter of a word, after a mark of
+#: punctuation, and after 64 characters without either. Cuts depend on the text around them alone, not on their place.
+LEAF = r"[^\n]{0,62}?(?:[eosаио][ \t]|[.,;:!?。、，])|[^\n]{1,64}"
 
 
 def merkle_tree(text: str | Column) -> Column:
-    """The tree of a text (null: empty): ``root``, and ``sections`` with their ``digest`` and their ``paragraphs``.
+    """The tree of a text (null: empty): ``root``, ``sections`` with ``digest`` and ``paragraphs``, and ``leaves``.
 
-    Paragraphs are lines, sections are separated by empty lines. A paragraph's
-    digest is the SHA-256 of its text, every other digest that of the digests
-    below it. The cuts lose no character, so roots are equal exactly when texts are.
+    Paragraphs are lines, sections are separated by empty lines. A leaf's digest
+    is the SHA-256 of its text, every other digest that of the digests below it.
+    The cuts lose no character, so roots are equal exactly when texts are.
+    ``leaves`` holds the distinct digests of leaves, shortened to 32 bits.
     """
     sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=\n)")
-    paragraphs = F.transform(sections, lambda section: F.transform(F.split(section, "\n"), lambda line: F.sha2(line, 256)))
-    nodes = F.transform(paragraphs, lambda digests: F.struct(
-        F.sha2(F.array_join(digests, ""), 256).alias("digest"), digests.alias("paragraphs")))
-    return let(nodes, lambda found: F.struct(
-        F.sha2(F.array_join(F.transform(found, lambda node: node["digest"]), ""), 256).alias("root"), found.alias("sections")))
+    below = F.transform(sections, lambda section: F.transform(F.split(section, "\n"), lambda line: F.transform(
+        F.regexp_extract_all(line, F.lit(LEAF), F.lit(0)), lambda leaf: F.sha2(leaf, 256))))
 
+    def above(below: Column) -> Column:
+        paragraphs = F.transform(below, lambda lines: F.transform(lines, lambda leaves: F.sha2(F.array_join(leaves, ""), 256)))
+        nodes = F.transform(paragraphs, lambda digests: F.struct(
+            F.sha2(F.array_join(digests, ""), 256).alias("digest"), digests.alias("paragraphs")))
+        leaves = F.array_distinct(F.transform(F.flatten(F.flatten(below)), lambda digest: F.hash(digest)))
+        return let(nodes, lambda found: F.struct(
+            F.sha2(F.array_join(F.transform(found, lambda node: node["digest"]), ""), 256).alias("root"),
+            found.alias("sections"), leaves.alias("leaves")))
 
-def fingerprint(text: str | Column) -> Column:
-    """The root of :func:`merkle_tree` alone."""
-    sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=\n)")
-    return F.sha2(F.array_join(F.transform(sections, lambda section: F.sha2(F.array_join(
-        F.transform(F.split(section, "\n"), lambda line: F.sha2(line, 256)), ""), 256)), ""), 256)
+    return let(below, above)
 
 
 def changed_paragraphs(old: str | Column, new: str | Column) -> Column:
@@ -54,14 +57,8 @@ def changed_paragraphs(old: str | Column, new: str | Column) -> Column:
         F.flatten(F.transform(F.sequence(F.lit(0), last), in_section)))
 
 
-def pieces(text: str | Column) -> Column:
-    """The leaves below paragraphs: hashes of the distinct pieces of up to 20 characters that a paragraph falls into."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PIECE_CHARS}}}"), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda piece: F.hash(piece)))
-
-
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Share of leaves that two texts have in common, from 0 to 1 (Dice coefficient); 1 if both have none."""
+    """Share of ``leaves`` that two trees have in common, from 0 to 1 (Dice coefficient); 1 if both have none."""
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
         2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b)))
 
@@ -104,18 +101,18 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     order = next_documents(lengths.select("doc_id")).join(lengths, "doc_id").select(
         F.col("doc_id").alias("of"), "next_id", F.expr("longest div 3").cast("int").alias("wanted"))
     following = texts.join(order, F.col("doc_id") == F.col("next_id")).select(
-        "of", F.substring("text", F.lit(1), F.col("wanted")).alias("patch"), pieces("text").alias("next_leaves")).dropDuplicates(["of"])
+        "of", F.substring("text", F.lit(1), F.col("wanted")).alias("patch"), merkle_tree("text")["leaves"].alias("next_leaves")).dropDuplicates(["of"])
     # An inner join reads the same shuffled texts as the one above; every id has a next one.
     paired = texts.join(following, F.col("doc_id") == F.col("of")).drop("of")
     alone = texts.where("doc_id IS NULL").select("*", F.lit("").alias("patch"), F.lit(None).cast("array<int>").alias("next_leaves"))
     removed = F.expr("length(text) div 3").cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - removed), F.substring("patch", F.lit(1), removed))
     both = paired.union(alone).withColumn("edited", edited).withColumns(
-        {"leaves": pieces("text"), "edited_leaves": pieces("edited")})
+        {"tree": merkle_tree("text"), "edited_tree": merkle_tree("edited")})
     return both.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("text").alias("fingerprint"), fingerprint("edited").alias("edited_fingerprint"),
-        likeness("leaves", "edited_leaves").alias("near_edited"), likeness("leaves", "next_leaves").alias("near_next"))
+        F.col("tree.root").alias("fingerprint"), F.col("edited_tree.root").alias("edited_fingerprint"),
+        likeness("tree.leaves", "edited_tree.leaves").alias("near_edited"), likeness("tree.leaves", "next_leaves").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,6 +84,16 @@ def test_fingerprints_and_edits(spark, docs, rows):
     assert len({f for i in ids for _, _, f in got[i]}) == len(set(by_id.values()))
 
 
+def test_likeness_survives_a_shift_and_equals_plain_python(spark):
+    line = " ".join(prose(7, 300).split())
+    pairs = [(line, "x" + line), (line, line), (line, prose(8, 300)), ("", None), ("", "a"), ("漢字" * 90, "漢字" * 90 + "\n\nb")]
+    trees = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.merkle_tree("a").alias("a"), fingerprints.merkle_tree("b").alias("b"))
+    got = [r.near for r in trees.select(fingerprints.likeness("a.leaves", "b.leaves").alias("near")).collect()]
+    leaves = [[{leaf for part in (t or "").split("\n") for leaf in re.findall(fingerprints.LEAF, part)} for t in pair] for pair in pairs]
+    assert got == pytest.approx([2 * len(a & b) / (len(a) + len(b)) if a or b else 1 for a, b in leaves])
+    assert 0.9 < got[0] < 1 == got[1] and got[2] < 0.1
+
+
 def test_differing_branches_locate_edits(spark):
     pairs = [("a\nb\n\nc\nd", "a\nB\n\nc\nd\ne"), ("x", "x"), ("a\n", "a"), (None, "")]
     trees = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.merkle_tree("a").alias("a"), fingerprints.merkle_tree("b").alias("b"))
