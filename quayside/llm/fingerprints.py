@@ -17,25 +17,20 @@ LEAF = r"[^\n]{0,62}?(?:[eosаио][ \t]|[.,;:!?。、，])|[^\n]{1,64}"
 def merkle_tree(text: str | Column) -> Column:
     """The tree of a text (null: empty): ``root``, ``sections`` with ``digest`` and ``paragraphs``, and ``leaves``.
 
-    Paragraphs are lines, sections are separated by empty lines. A leaf's digest
-    is the SHA-256 of its text, every other digest that of the digests below it.
-    The cuts lose no character, so roots are equal exactly when texts are.
-    ``leaves`` holds the distinct digests of leaves, shortened to 32 bits.
+    Paragraphs are lines, sections are separated by empty lines. A paragraph's
+    digest is the SHA-256 of its text, every other digest that of the digests
+    below it. The cuts lose no character, so roots are equal exactly when texts are.
+    ``leaves`` holds 32-bit hashes of the distinct pieces that :data:`LEAF` cuts paragraphs into.
     """
-    sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=\n)")
-    below = F.transform(sections, lambda section: F.transform(F.split(section, "\n"), lambda line: F.transform(
-        F.regexp_extract_all(line, F.lit(LEAF), F.lit(0)), lambda leaf: F.sha2(leaf, 256))))
-
-    def above(below: Column) -> Column:
-        paragraphs = F.transform(below, lambda lines: F.transform(lines, lambda leaves: F.sha2(F.array_join(leaves, ""), 256)))
-        nodes = F.transform(paragraphs, lambda digests: F.struct(
-            F.sha2(F.array_join(digests, ""), 256).alias("digest"), digests.alias("paragraphs")))
-        leaves = F.array_distinct(F.transform(F.flatten(F.flatten(below)), lambda digest: F.hash(digest)))
-        return let(nodes, lambda found: F.struct(
-            F.sha2(F.array_join(F.transform(found, lambda node: node["digest"]), ""), 256).alias("root"),
-            found.alias("sections"), leaves.alias("leaves")))
-
-    return let(below, above)
+    text = F.coalesce(text, F.lit(""))
+    sections = F.split(text, r"(?<=\n)(?=\n)")
+    paragraphs = F.transform(sections, lambda section: F.transform(F.split(section, "\n"), lambda line: F.sha2(line, 256)))
+    nodes = F.transform(paragraphs, lambda digests: F.struct(
+        F.sha2(F.array_join(digests, ""), 256).alias("digest"), digests.alias("paragraphs")))
+    leaves = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), lambda leaf: F.hash(leaf)))
+    return let(nodes, lambda found: F.struct(
+        F.sha2(F.array_join(F.transform(found, lambda node: node["digest"]), ""), 256).alias("root"),
+        found.alias("sections"), leaves.alias("leaves")))
 
 
 def changed_paragraphs(old: str | Column, new: str | Column) -> Column:
