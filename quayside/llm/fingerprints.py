@@ -14,23 +14,27 @@ from quayside.sources.tables import table_path
 LEAF = r"[^\n]{0,62}?(?:[eosаио][ \t]|[.,;:!?。、，])|[^\n]{1,64}"
 
 
+def leaves_of(text: str | Column) -> Column:
+    """32-bit hashes of the distinct pieces that :data:`LEAF` cuts a text's paragraphs into."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), lambda leaf: F.hash(leaf)))
+
+
 def merkle_tree(text: str | Column) -> Column:
     """The tree of a text (null: empty): ``root``, ``sections`` with ``digest`` and ``paragraphs``, and ``leaves``.
 
     Paragraphs are lines, sections are separated by empty lines. A paragraph's
     digest is the SHA-256 of its text, every other digest that of the digests
     below it. The cuts lose no character, so roots are equal exactly when texts are.
-    ``leaves`` holds 32-bit hashes of the distinct pieces that :data:`LEAF` cuts paragraphs into.
+    ``leaves`` are those of :func:`leaves_of`.
     """
     text = F.coalesce(text, F.lit(""))
     sections = F.split(text, r"(?<=\n)(?=\n)")
     paragraphs = F.transform(sections, lambda section: F.transform(F.split(section, "\n"), lambda line: F.sha2(line, 256)))
     nodes = F.transform(paragraphs, lambda digests: F.struct(
         F.sha2(F.array_join(digests, ""), 256).alias("digest"), digests.alias("paragraphs")))
-    leaves = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), lambda leaf: F.hash(leaf)))
     return let(nodes, lambda found: F.struct(
         F.sha2(F.array_join(F.transform(found, lambda node: node["digest"]), ""), 256).alias("root"),
-        found.alias("sections"), leaves.alias("leaves")))
+        found.alias("sections"), leaves_of(text).alias("leaves")))
 
 
 def changed_paragraphs(old: str | Column, new: str | Column) -> Column:
@@ -96,7 +100,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     order = next_documents(lengths.select("doc_id")).join(lengths, "doc_id").select(
         F.col("doc_id").alias("of"), "next_id", F.expr("longest div 3").cast("int").alias("wanted"))
     following = texts.join(order, F.col("doc_id") == F.col("next_id")).select(
-        "of", F.substring("text", F.lit(1), F.col("wanted")).alias("patch"), merkle_tree("text")["leaves"].alias("next_leaves")).dropDuplicates(["of"])
+        "of", F.substring("text", F.lit(1), F.col("wanted")).alias("patch"), leaves_of("text").alias("next_leaves")).dropDuplicates(["of"])
     # An inner join reads the same shuffled texts as the one above; every id has a next one.
     paired = texts.join(following, F.col("doc_id") == F.col("of")).drop("of")
     alone = texts.where("doc_id IS NULL").select("*", F.lit("").alias("patch"), F.lit(None).cast("array<int>").alias("next_leaves"))
