@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.llm.components import connected_components
 from quayside.llm.shingles import mix, shingle_set, similar
 from quayside.llm.storage import stored
+from quayside.llm.workers import tidy
 from quayside.session import ship_package
 from quayside.sources.tables import table_path
 
@@ -125,7 +126,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     with_b = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
     both = with_b.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-    return stored(both.mapInArrow(_confirm(percent), "a long, b long"), "links")
+    return stored(both.mapInArrow(tidy(_confirm(percent)), "a long, b long"), "links")
 
 
 def _compare_block(percent: int):
@@ -215,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     trees = trees_needed(FIRST_LEVELS, percent)
     described = stored(
-        docs.mapInArrow(_describe(trees), "doc_id long, n_shingles long, set_key binary, nodes array<long>"), "shingle-sets")
+        docs.mapInArrow(tidy(_describe(trees)), "doc_id long, n_shingles long, set_key binary, nodes array<long>"), "shingle-sets")
     classes = stored(
         described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "nodes").agg(F.min("doc_id").alias("id")),
         "shingle-classes")
@@ -224,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = stored(members.join(ends, "node"), "tree-nodes")
 
     wanted = members.select("id").distinct()
-    sets = stored(docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"),
+    sets = stored(docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").mapInArrow(tidy(_sets), "id long, shingles binary"),
                   "candidate-sets")
     first = members.where("id != low").select(*_pairs("id", "low")).union(
         members.where("id != high").select(*_pairs("id", "high"))).distinct()
@@ -264,7 +265,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             branches, levels, level = deeper.withColumn("nodes", roots), FIRST_LEVELS, FIRST_LEVELS
         else:
             break
-        members = stored(branches.join(sets, "id").mapInArrow(_branch(levels), "node long, id long"), "tree-nodes")
+        members = stored(branches.join(sets, "id").mapInArrow(tidy(_branch(levels)), "node long, id long"), "tree-nodes")
 
     names = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return described.join(names, "set_key", "left").select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.storage import stored
 from quayside.llm.tokens import encoder, shared_tokenizer
+from quayside.llm.workers import tidy
 from quayside.session import ship_package
 from quayside.sources.tables import table_path
 
@@ -105,7 +106,7 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, token
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"]
     pieces = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, ", ".join(f"{c} long" for c in columns)), "pieces")
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(cut), ", ".join(f"{c} long" for c in columns)), "pieces")
 
     per_task = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
     counts = {row.length: row.n for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}

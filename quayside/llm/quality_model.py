@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.storage import stored
+from quayside.llm.workers import tidy
 from quayside.session import ship_package
 from quayside.sources.tables import table_path
 
@@ -130,7 +131,7 @@ def train(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
 def _measured(docs: DataFrame) -> DataFrame:
     columns = ", ".join(f"{name} double" for name in STATISTICS)
     narrow = docs.select(F.col("doc_id").cast("long"), "text")
-    return stored(narrow.mapInArrow(_measure, f"doc_id long, {columns}"), "document-statistics")
+    return stored(narrow.mapInArrow(tidy(_measure), f"doc_id long, {columns}"), "document-statistics")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, examples: DataFrame | Non
             x = np.array([statistics(text.as_py()) for text in batch.column("text")]).reshape(-1, len(STATISTICS))
             yield batch.filter(pa.array(model.score(x) >= 0.5))
 
-    return docs.mapInArrow(choose, docs.schema)
+    return docs.mapInArrow(tidy(choose), docs.schema)
 
 
 def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

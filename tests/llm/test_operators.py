@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quayside.llm import (
-    fingerprints, licences, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, url_filter, web_archives)
+    fingerprints, licences, mixing, near_duplicates, packing, quality_model, quality_rules, token_files, url_filter, web_archives, workers)
 from quayside.llm.components import connected_components
 from quayside.llm.tokens import Encoder
 from quayside.sources.tables import table_path
@@ -373,3 +373,18 @@ def test_licence_notices_within_other_text(spark):
     got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [[n.licence for n in r.notices] for r in got] == [["proprietary"], ["MIT"], ["MIT"], ["proprietary"] * 2]
     assert got[0].notices[0].passage == "All rights reserved." and got[1].notices[0].passage == "released under\nthe MIT License."
+
+
+def test_memory_is_released_after_the_last_batch(monkeypatch):
+    done = []
+    monkeypatch.setattr(workers, "release_memory", lambda: done.append("released"))
+
+    def double(batches):
+        for batch in batches:
+            done.append(batch)
+            yield 2 * batch
+
+    assert list(workers.tidy(double)([1, 2])) == [2, 4]
+    assert done == [1, 2, "released"]
+    monkeypatch.undo()
+    workers.release_memory()
