@@ -29,7 +29,7 @@ def collision_reports(df: DataFrame, look_back: str = "10 seconds") -> DataFrame
         F.when(hit, F.try_variant_get(collision, "$.other_actor", "string")).alias("other_actor"),
         F.when(hit, F.try_variant_get(collision, "$.intensity", "double")).alias("intensity"),
         F.floor(F.unix_micros("arrival_ts") / width_us).alias("segment")).dropDuplicates(["shard", "seq"])
-    records = ordered.checkpoint_clustered(ordered.cluster_segments(records, ["drive_id"], "segment"))
+    records = ordered.checkpoint_clustered(ordered.cluster_segments(records, ["drive_id"], "segment"), source=df)
 
     place = F.struct("arrival_ts", "seq", "shard")
     report = ["shard", "seq", "drive_id", "arrival_ts", "other_actor", "intensity", "velocity", "gnss_x", "gnss_y"]
@@ -39,7 +39,8 @@ def collision_reports(df: DataFrame, look_back: str = "10 seconds") -> DataFrame
     in_reach = (F.col("place") < F.col("end")) & (
         F.unix_micros("place.arrival_ts") >= F.unix_micros("end.arrival_ts") - width_us)
     same = [hits[name] == earlier[name] for name in ("drive_id", "segment")]
-    found = hits.join(earlier, [*same, in_reach], "left")
+    # The records look small to the optimizer, which would send all of them to every task.
+    found = hits.join(earlier.hint("merge"), [*same, in_reach], "left")
     return found.groupBy("at").agg(
         F.count("place").alias("records_before"), F.max("v").alias("max_velocity"), F.max("b").alias("max_brake")).select(
         "at.*", "records_before", "max_velocity", "max_brake").withColumnRenamed("arrival_ts", "event_ts")

@@ -62,6 +62,12 @@ def test_partitions_follow_the_size_without_a_ceiling(spark, tmp_path):
     assert ordered.partitions_for(df, target_bytes=1) == size > 8 * 8
 
 
+def test_a_checkpoint_is_sized_by_its_source(spark):
+    source = spark.range(2 * 10**9)
+    few = ordered.checkpoint_clustered(spark.range(10).repartition("id"), source=source)
+    assert few.rdd.getNumPartitions() == ordered.partitions_for(source) > 100
+
+
 def test_utc_text_when_clocks_go_back(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -266,6 +266,19 @@ def test_strict_decode_success_and_failure(spark):
         telemetry.decode_strict(bad).collect()
 
 
+def test_collision_reports_do_not_send_all_records_to_every_task(spark, tmp_path):
+    from quayside.operators import collisions
+
+    rows = [(0, 1, ts(0), '{"driveId": 7, "velocity": 30, "Brake": 0.5}'), (0, 2, ts(10), '{"driveId": 7, "velocity": 20, "collision": {"other_actor": "wall"}}'),
+            (0, 3, ts(11), '{"driveId": 8, "collision": {"intensity": 2}}')]
+    # Only rows from files have a size that the optimizer knows and could take for small.
+    spark.createDataFrame(rows, "shard int, seq long, arrival_ts timestamp, payload string").write.parquet(str(tmp_path / "t"))
+    out = collisions.collision_reports(spark.read.parquet(str(tmp_path / "t")))
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.seq, r.other_actor, r.intensity, r.records_before, r.max_velocity, r.max_brake) for r in out.collect()) == [
+        (2, "wall", None, 1, 30.0, 0.5), (3, None, 2.0, 0, None, None)]
+
+
 def test_running_count_example(spark):
     df = spark.createDataFrame([(0, ts(0), "a"), (1, ts(1), "b"), (2, ts(2), "a")],
                                "seq long, record_ts timestamp, device_type string")
