@@ -92,3 +92,28 @@ def test_land_with_commit_on_complete_readings(spark, sf01, tmp_path):
     marked = {int(d.split("=")[1]) for d in os.listdir(out)
               if d.startswith("sensor_id=") and os.path.exists(os.path.join(out, d, "_SUCCESS"))}
     assert marked == ready and ready
+
+
+def test_readings_without_temperature_are_quarantined(spark, tmp_path):
+    import datetime as dt
+    import os
+    from decimal import Decimal
+
+    start = dt.datetime(2026, 5, 4)
+    # Made-up readings: sensor 1 starts with a null, sensor 2 has nothing else, sensor 3 repeats a fault value, sensor 4 is too new.
+    rows = [(1, 1, None, 0), (2, 1, "20.50", 30), (3, 2, None, 0), (3, 2, None, 0), (4, 3, "-99.99", 5), (4, 3, "-99.99", 5),
+            (5, 4, None, 0), (6, 4, "21.00", 50), (7, 2, None, 90)]
+    readings = spark.createDataFrame(
+        [(i, s, t and Decimal(t), start, start + dt.timedelta(seconds=a)) for i, s, t, a in rows],
+        "reading_id long, sensor_id int, temperature decimal(6,2), measurement_time timestamp, arrival_ts timestamp")
+    out = str(tmp_path / "files")
+    back = sensors.land_with_commit(spark, readings, out)
+    assert sorted((r.sensor_id, str(r.temperature)) for r in back.collect()) == [
+        (1, "20.50"), (3, "-99.99"), (3, "-99.99"), (4, "21.00")]
+    assert sorted(r.reading_id for r in spark.read.parquet(f"{out}-quarantine").collect()) == [1, 3, 3, 5, 7]
+    folders = {d for d in os.listdir(out) if d.startswith("sensor_id=")}
+    assert folders == {"sensor_id=1", "sensor_id=3", "sensor_id=4"}
+    assert {d for d in folders if os.path.exists(os.path.join(out, d, "_SUCCESS"))} == {"sensor_id=1", "sensor_id=3"}
+
+    nothing = sensors.land_with_commit(spark, readings.where("sensor_id = 2"), str(tmp_path / "none"))
+    assert nothing.count() == 0 and not [d for d in os.listdir(tmp_path / "none") if d.startswith("sensor_id=")]
